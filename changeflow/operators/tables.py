@@ -44,6 +44,6 @@ def count_current(table: DataFrame, group: str, seen: DataFrame, count_name: str
     reduced to distinct values (a small aggregate) before the join.
     """
     counts = table.where(F.col(group).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias(count_name))
-    groups = seen.where(F.col(group).isNotNull()).groupBy(group).agg()
+    groups = seen.where(F.col(group).isNotNull()).select(group).distinct()
     return (groups.join(counts, group, "left")
                   .select(group, F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name)))
