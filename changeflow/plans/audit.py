@@ -122,3 +122,30 @@ def hot_keys(spark: SparkSession, logs_dir: str, n: int = 10) -> DataFrame:
     return (top.join(totals, "log")
                .select("log", F.col("rank").cast("int").alias("rank"), "key", "records",
                        (F.col("records") / F.col("total")).alias("share")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB formulations over the five raw logs (views under their own names).
+
+LOG_SCAN_SQL = "SELECT DISTINCT log_partition, log_offset, log_time, first_name, item FROM user_purchases"
+
+DELIVERY_DUPLICATES_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{log}' AS log, log_partition, count(*)::BIGINT AS rows, count(DISTINCT log_offset)::BIGINT AS records, "
+    f"(count(*) - count(DISTINCT log_offset))::BIGINT AS replayed FROM {log} GROUP BY log_partition"
+    for log in LOG_FIELDS)
+
+OFFSET_GAP_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{log}' AS log, log_partition, min(log_offset) AS first_offset, max(log_offset) AS last_offset, "
+    f"count(*)::BIGINT AS records, (max(log_offset) - min(log_offset) + 1 - count(*))::BIGINT AS missing, "
+    f"(count(*) FILTER (WHERE log_time < mx))::BIGINT AS late FROM ("
+    f"SELECT *, max(log_time) OVER (PARTITION BY log_partition ORDER BY log_offset "
+    f"ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx "
+    f"FROM (SELECT DISTINCT log_partition, log_offset, log_time FROM {log})) GROUP BY log_partition"
+    for log in LOG_FIELDS)
+
+HOT_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM (SELECT '{log}' AS log, (row_number() OVER (ORDER BY records DESC, key ASC))::INT AS rank, key, "
+    f"records, records / total AS share FROM (SELECT {key} AS key, count(*)::BIGINT AS records, "
+    f"sum(count(*)) OVER () AS total FROM (SELECT DISTINCT log_partition, log_offset, {key} FROM {log}) GROUP BY {key}) "
+    f"WHERE key IS NOT NULL) WHERE rank <= 10"
+    for log, key in KEYED_LOGS.items())

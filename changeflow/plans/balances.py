@@ -22,7 +22,7 @@ from changeflow.functions.txns import parse_variant, payload_fields, seed_time
 from changeflow.operators.running import running
 from changeflow.operators.tables import latest_by_key
 from changeflow.session import work_dir
-from changeflow.sources.logs import ARRIVAL, distinct_records, read_log, write_log
+from changeflow.sources.logs import ARRIVAL, distinct_records, read_log, utc_day, utc_instant, write_log
 
 LOG = "account_txns"
 AS_OF = "2024-03-15 00:00:00"
@@ -125,7 +125,7 @@ def account_latest_transaction(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 def balance_as_of(spark: SparkSession, logs_dir: str, cut: str = AS_OF) -> DataFrame:
     """Balances from the records with ``log_time`` at or before ``cut``."""
-    good = good_transactions(spark, logs_dir).where(F.col("log_time") <= F.to_timestamp(F.lit(cut)))
+    good = good_transactions(spark, logs_dir).where(F.col("log_time") <= utc_instant(cut))
     return fold_balances(good)
 
 
@@ -136,7 +136,7 @@ def daily_closing_balance(spark: SparkSession, logs_dir: str) -> DataFrame:
     over each account's days: at most one row per day and account reaches the
     window, however hot the account.
     """
-    good = good_transactions(spark, logs_dir).withColumn("day", F.to_date("log_time"))
+    good = good_transactions(spark, logs_dir).withColumn("day", utc_day("log_time"))
     daily = good.groupBy("account", "day").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"), F.max("time").alias("t"))
     w = Window.partitionBy("account").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
@@ -169,7 +169,7 @@ def balance_merge(spark: SparkSession, logs_dir: str, out_dir: str | None = None
     """A saved balance table (records before ``cut``) continued with the later records."""
     out_dir = out_dir or work_dir(spark, "balance-merge")
     good = good_transactions(spark, logs_dir)
-    before = F.col("log_time") < F.to_timestamp(F.lit(cut))
+    before = F.col("log_time") < utc_instant(cut)
     fold_balances(good.where(before)).write.mode("overwrite").parquet(f"{out_dir}/saved")
     saved = spark.read.parquet(f"{out_dir}/saved")
     merge_balances(saved, good.where(~before)).write.mode("overwrite").parquet(f"{out_dir}/merged")
@@ -214,7 +214,7 @@ def account_activity_summary(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 def daily_transaction_volume(spark: SparkSession, logs_dir: str) -> DataFrame:
     """Per UTC day: good records, distinct accounts and net amount."""
-    good = good_transactions(spark, logs_dir).withColumn("day", F.to_date("log_time"))
+    good = good_transactions(spark, logs_dir).withColumn("day", utc_day("log_time"))
     per_account = good.groupBy("day", "account").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))
     return per_account.groupBy("day").agg(
         F.sum("n").cast("bigint").alias("records"),
@@ -224,7 +224,7 @@ def daily_transaction_volume(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 def approx_daily_active_accounts(spark: SparkSession, logs_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct accounts with a good record per UTC day."""
-    good = good_transactions(spark, logs_dir).withColumn("day", F.to_date("log_time"))
+    good = good_transactions(spark, logs_dir).withColumn("day", utc_day("log_time"))
     return good.groupBy("day").agg(F.approx_count_distinct("account", rsd).cast("double").alias("accounts"))
 
 
@@ -252,3 +252,113 @@ def run_bank_balance(spark: SparkSession, logs_dir: str, out_dir: str) -> None:
     bad = parsed.where(F.col("payload").isNotNull() & F.col("reason").isNotNull())
     distinct_records(bad, "log_time", "account", "payload", "reason") \
         .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB formulations over the raw log (a view named account_txns).  JSON
+# functions only see payloads already known to be valid objects.
+
+PARSED_TXNS_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM account_txns),
+v AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS pj FROM r WHERE payload IS NOT NULL),
+j AS (SELECT *, CASE WHEN json_type(pj) = 'OBJECT' THEN pj END AS po FROM v),
+k AS (SELECT *, json_extract_string(po, '$.time') AS ttext, json_type(po, '$.balance') AS btype FROM j),
+c AS (SELECT *,
+  CASE WHEN po IS NULL THEN 'not_json'
+       WHEN NOT json_exists(po, '$.balance') OR NOT json_exists(po, '$.time') THEN 'missing_field'
+       WHEN json_type(po, '$.time') <> 'VARCHAR'
+            OR NOT regexp_matches(ttext, '^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}$')
+            THEN 'bad_time' END AS reason
+  FROM k),
+g AS (SELECT log_partition, log_offset, log_time, account, payload,
+  CASE WHEN json_type(po, '$.user') = 'VARCHAR' THEN json_extract_string(po, '$.user') END AS holder,
+  CASE WHEN btype IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(po, '$.balance')::DOUBLE
+       WHEN btype = 'VARCHAR' THEN coalesce(try_cast(json_extract_string(po, '$.balance') AS DOUBLE), 0.0)
+       WHEN btype = 'BOOLEAN' THEN CASE WHEN json_extract(po, '$.balance')::BOOLEAN THEN 1.0 ELSE 0.0 END
+       ELSE 0.0 END AS amount,
+  make_timestamp(substr(ttext, 1, 4)::INT, substr(ttext, 6, 2)::INT,
+      least(substr(ttext, 9, 2)::INT, day(last_day(make_date(substr(ttext, 1, 4)::INT, substr(ttext, 6, 2)::INT, 1)))),
+      substr(ttext, 12, 2)::INT, substr(ttext, 15, 2)::INT, substr(ttext, 18, 6)::DOUBLE) AS time
+  FROM c WHERE reason IS NULL),
+good AS (SELECT * FROM g WHERE account IS NOT NULL)
+"""
+
+BANK_BALANCE_SQL = PARSED_TXNS_SQL + """
+SELECT account, count(*)::BIGINT AS count, sum(amount) AS balance,
+       greatest(max(time), TIMESTAMP '2020-12-01 00:00:00') AS time
+FROM good GROUP BY account
+"""
+
+BALANCE_AS_OF_SQL = BANK_BALANCE_SQL.replace(
+    "FROM good GROUP BY account", "FROM good WHERE log_time <= TIMESTAMPTZ '2024-03-15 00:00:00+00' GROUP BY account")
+
+TRANSACTION_INGEST_SQL = PARSED_TXNS_SQL + """
+SELECT log_partition, log_offset, log_time, account, holder, amount, time FROM g
+"""
+
+TRANSACTION_QUARANTINE_SQL = PARSED_TXNS_SQL + """
+SELECT log_partition, log_offset, account, payload, reason FROM c WHERE reason IS NOT NULL
+"""
+
+TRANSACTION_RUNNING_BALANCE_SQL = PARSED_TXNS_SQL + """
+SELECT log_partition, log_offset, account, (count(*) OVER w)::BIGINT AS count, sum(amount) OVER w AS balance,
+       greatest(max(time) OVER w, TIMESTAMP '2020-12-01 00:00:00') AS time
+FROM good WINDOW w AS (PARTITION BY account ORDER BY log_time, log_partition, log_offset ROWS UNBOUNDED PRECEDING)
+"""
+
+ACCOUNT_LATEST_TRANSACTION_SQL = PARSED_TXNS_SQL + """
+SELECT account, log_partition, log_offset, log_time, amount, time FROM (
+  SELECT *, row_number() OVER (PARTITION BY account ORDER BY log_time DESC, log_partition DESC, log_offset DESC) AS rn
+  FROM good) WHERE rn = 1
+"""
+
+DAILY_CLOSING_BALANCE_SQL = PARSED_TXNS_SQL + """,
+s AS (SELECT *, CAST(timezone('UTC', log_time) AS DATE) AS day,
+        (count(*) OVER w)::BIGINT AS count, sum(amount) OVER w AS balance,
+        greatest(max(time) OVER w, TIMESTAMP '2020-12-01 00:00:00') AS ctime,
+        row_number() OVER (PARTITION BY account, CAST(timezone('UTC', log_time) AS DATE)
+                           ORDER BY log_time DESC, log_partition DESC, log_offset DESC) AS rn
+      FROM good WINDOW w AS (PARTITION BY account ORDER BY log_time, log_partition, log_offset ROWS UNBOUNDED PRECEDING))
+SELECT account, day, count, balance, ctime AS time FROM s WHERE rn = 1
+"""
+
+OVERDRAFT_EVENTS_SQL = PARSED_TXNS_SQL + """,
+s AS (SELECT *, sum(amount) OVER (PARTITION BY account ORDER BY log_time, log_partition, log_offset ROWS UNBOUNDED PRECEDING) AS balance
+      FROM good)
+SELECT account, log_partition, log_offset, log_time, balance FROM s
+WHERE round(balance - amount, 2) >= 0 AND round(balance, 2) < 0
+"""
+
+LATE_TRANSACTIONS_SQL = PARSED_TXNS_SQL + """,
+s AS (SELECT *, greatest(coalesce(max(time) OVER (PARTITION BY account ORDER BY log_time, log_partition, log_offset
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                                  TIMESTAMP '2020-12-01 00:00:00'), TIMESTAMP '2020-12-01 00:00:00') AS account_time
+      FROM good)
+SELECT account, log_partition, log_offset, time, account_time FROM s WHERE time < account_time
+"""
+
+TOP_BALANCES_SQL = """
+SELECT (row_number() OVER (ORDER BY balance DESC, account ASC))::INT AS rank, account, balance
+FROM (""" + BANK_BALANCE_SQL + """) ORDER BY balance DESC, account ASC LIMIT 100
+"""
+
+CONTENT_DUPLICATE_TRANSACTIONS_SQL = PARSED_TXNS_SQL + """
+SELECT account, payload, count(*)::BIGINT AS copies FROM good GROUP BY account, payload HAVING count(*) >= 2
+"""
+
+ACCOUNT_ACTIVITY_SUMMARY_SQL = PARSED_TXNS_SQL + """,
+a AS (SELECT c.log_partition, c.log_offset, c.log_time, c.account, c.reason, g.amount
+      FROM c LEFT JOIN g USING (log_partition, log_offset) WHERE c.account IS NOT NULL)
+SELECT account, count(*) FILTER (WHERE reason IS NULL)::BIGINT AS good,
+       count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS bad,
+       coalesce(sum(amount) FILTER (WHERE reason IS NULL AND amount > 0), 0.0) AS deposits,
+       coalesce(sum(amount) FILTER (WHERE reason IS NULL AND amount < 0), 0.0) AS withdrawals,
+       min(log_time) AS first_seen, max(log_time) AS last_seen
+FROM a GROUP BY account
+"""
+
+DAILY_TRANSACTION_VOLUME_SQL = PARSED_TXNS_SQL + """
+SELECT CAST(timezone('UTC', log_time) AS DATE) AS day, count(*)::BIGINT AS records,
+       count(DISTINCT account)::BIGINT AS accounts, sum(amount) AS amount_sum
+FROM good GROUP BY 1
+"""

@@ -22,7 +22,7 @@ from changeflow.functions.votes import ALLOWED_COLOURS, bad_reason, vote_fields
 from changeflow.operators.running import running
 from changeflow.operators.tables import count_current, latest_by_key
 from changeflow.session import work_dir
-from changeflow.sources.logs import ARRIVAL, arrival_struct, read_records
+from changeflow.sources.logs import ARRIVAL, arrival_struct, read_records, utc_day, utc_instant
 
 LOG = "colour_votes"
 AS_OF = "2024-03-15 00:00:00"
@@ -113,7 +113,7 @@ def colour_count_history(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 def colour_counts_as_of(spark: SparkSession, logs_dir: str, cut: str = AS_OF) -> DataFrame:
     """Colour counts from the records with ``log_time`` at or before ``cut``."""
-    votes = valid_votes(spark, logs_dir).where(F.col("log_time") <= F.to_timestamp(F.lit(cut)))
+    votes = valid_votes(spark, logs_dir).where(F.col("log_time") <= utc_instant(cut))
     return colour_counts(votes)
 
 
@@ -125,7 +125,7 @@ def colour_counts_daily(spark: SparkSession, logs_dir: str) -> DataFrame:
     colour gives the counts.  Every colour gets a row from the day it was first
     seen to the last day with a valid vote.
     """
-    votes = valid_votes(spark, logs_dir).withColumn("day", F.to_date("log_time"))
+    votes = valid_votes(spark, logs_dir).withColumn("day", utc_day("log_time"))
     daily = (votes.groupBy("user", "day")
                   .agg(F.max(arrival_struct("colour")).alias("_last"))
                   .select("user", "day", F.col("_last.colour").alias("colour")))
@@ -185,7 +185,7 @@ def favourite_colour_merge(spark: SparkSession, logs_dir: str, out_dir: str | No
     """Saved per-user colours and counts (votes before ``cut``) updated with the later votes."""
     out_dir = out_dir or work_dir(spark, "favourite-colour-merge")
     votes = valid_votes(spark, logs_dir)
-    before = F.col("log_time") < F.to_timestamp(F.lit(cut))
+    before = F.col("log_time") < utc_instant(cut)
     earlier = votes.where(before)
     latest_by_key(earlier, "user", ["colour"]).write.mode("overwrite").parquet(f"{out_dir}/users")
     colour_counts(earlier).write.mode("overwrite").parquet(f"{out_dir}/counts")
@@ -195,3 +195,57 @@ def favourite_colour_merge(spark: SparkSession, logs_dir: str, out_dir: str | No
     users.write.mode("overwrite").parquet(f"{out_dir}/users_next")
     counts.write.mode("overwrite").parquet(f"{out_dir}/counts_next")
     return spark.read.parquet(f"{out_dir}/counts_next")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB formulations over the raw log (a view named colour_votes).
+
+VALID_VOTES_SQL = """
+WITH r AS (SELECT DISTINCT log_partition, log_offset, log_time, line FROM colour_votes),
+p AS (SELECT log_partition, log_offset, log_time, lower(string_split(line, ',')[1]) AS "user",
+             lower(string_split(line, ',')[2]) AS colour
+      FROM r WHERE line LIKE '%,%'),
+ok AS (SELECT * FROM p WHERE colour IN ('red', 'green', 'blue'))
+"""
+
+VOTE_PARSE_SQL = VALID_VOTES_SQL + "SELECT log_partition, log_offset, log_time, \"user\", colour FROM ok"
+
+VOTE_QUARANTINE_SQL = """
+WITH r AS (SELECT DISTINCT log_partition, log_offset, line FROM colour_votes)
+SELECT log_partition, log_offset, line,
+       CASE WHEN line IS NULL THEN 'null_line' ELSE 'missing_field' END AS reason
+FROM r WHERE line IS NULL OR (line LIKE '%,%' AND regexp_replace(line, ',+$', '') NOT LIKE '%,%')
+"""
+
+VOTE_CURRENT_SQL = VALID_VOTES_SQL + """
+SELECT "user", colour, log_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY log_time DESC, log_partition DESC, log_offset DESC) AS rn
+  FROM ok) WHERE rn = 1
+"""
+
+FAVOURITE_COLOUR_SQL = VALID_VOTES_SQL + """,
+cur AS (SELECT "user", colour FROM (
+  SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY log_time DESC, log_partition DESC, log_offset DESC) AS rn
+  FROM ok) WHERE rn = 1)
+SELECT c.colour, count(cur."user")::BIGINT AS count
+FROM (SELECT DISTINCT colour FROM ok) c LEFT JOIN cur USING (colour) GROUP BY c.colour
+"""
+
+COLOUR_COUNTS_AS_OF_SQL = FAVOURITE_COLOUR_SQL.replace(
+    "FROM r WHERE line LIKE '%,%'",
+    "FROM r WHERE line LIKE '%,%' AND log_time <= TIMESTAMPTZ '2024-03-15 00:00:00+00'")
+
+COLOUR_COUNT_HISTORY_SQL = VALID_VOTES_SQL + """,
+p2 AS (SELECT *, lag(colour) OVER (PARTITION BY "user" ORDER BY log_time, log_partition, log_offset) AS prev FROM ok),
+e AS (SELECT log_partition, log_offset, log_time, 0 AS step, prev AS colour, -1 AS d FROM p2 WHERE prev IS NOT NULL
+      UNION ALL SELECT log_partition, log_offset, log_time, 1, colour, 1 FROM p2)
+SELECT log_partition, log_offset, log_time, step::INT AS step, colour,
+       (sum(d) OVER (PARTITION BY colour ORDER BY log_time, log_partition, log_offset, step ROWS UNBOUNDED PRECEDING))::BIGINT AS count
+FROM e
+"""
+
+COLOUR_FLOW_SQL = VALID_VOTES_SQL + """,
+p2 AS (SELECT *, lag(colour) OVER (PARTITION BY "user" ORDER BY log_time, log_partition, log_offset) AS prev FROM ok)
+SELECT prev AS from_colour, colour AS to_colour, count(*)::BIGINT AS votes
+FROM p2 WHERE prev IS NULL OR prev <> colour GROUP BY 1, 2
+"""

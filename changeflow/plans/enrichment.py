@@ -23,7 +23,7 @@ from changeflow.operators.joins import asof_join, lookup_join
 from changeflow.operators.running import running, time_bucket
 from changeflow.operators.tables import count_current, current_table, latest_by_key
 from changeflow.session import work_dir
-from changeflow.sources.logs import ARRIVAL, compact, read_records, write_log
+from changeflow.sources.logs import ARRIVAL, compact, read_records, utc_instant, write_log
 
 CHANGES = "user_changes"
 PURCHASES = "user_purchases"
@@ -98,7 +98,7 @@ def user_changes_compact(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 def user_table_as_of(spark: SparkSession, logs_dir: str, cut: str = AS_OF) -> DataFrame:
     """The user table from the changes with ``log_time`` at or before ``cut``."""
-    changes = change_records(spark, logs_dir).where(F.col("log_time") <= F.to_timestamp(F.lit(cut)))
+    changes = change_records(spark, logs_dir).where(F.col("log_time") <= utc_instant(cut))
     return user_table(changes)
 
 
@@ -138,7 +138,7 @@ def user_table_merge(spark: SparkSession, logs_dir: str, out_dir: str | None = N
     """A saved user table (changes before ``cut``) updated with the later changes."""
     out_dir = out_dir or work_dir(spark, "user-table-merge")
     changes = change_records(spark, logs_dir)
-    before = F.col("log_time") < F.to_timestamp(F.lit(cut))
+    before = F.col("log_time") < utc_instant(cut)
     user_table(changes.where(before)).write.mode("overwrite").parquet(f"{out_dir}/saved")
     saved = spark.read.parquet(f"{out_dir}/saved")
     merge_user_table(saved, changes.where(~before)).write.mode("overwrite").parquet(f"{out_dir}/merged")
@@ -228,3 +228,83 @@ def run_compaction(spark: SparkSession, logs_dir: str, out_dir: str) -> None:
     """Write the compacted user changelog (last record per key, tombstones kept)."""
     compact(change_records(spark, logs_dir), "first_name").write.mode("overwrite") \
         .parquet(f"{out_dir}/user_changes_compacted")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB formulations over the raw logs (views user_changes, user_purchases).
+# The as-of lookup is an independent formulation: last_value over the union of
+# both logs, changes ordered before purchases at equal log_time.
+
+CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM user_changes WHERE first_name IS NOT NULL),
+p AS (SELECT DISTINCT * FROM user_purchases WHERE first_name IS NOT NULL AND item IS NOT NULL),
+l AS (SELECT *, row_number() OVER (PARTITION BY first_name ORDER BY log_time DESC, log_partition DESC, log_offset DESC) AS rn FROM c),
+cur AS (SELECT first_name, last_name, log_time FROM l WHERE rn = 1 AND last_name IS NOT NULL),
+u AS (SELECT log_time, log_partition, log_offset, first_name, NULL AS item, 0 AS side, {'v': last_name} AS chg FROM c
+      UNION ALL SELECT log_time, log_partition, log_offset, first_name, item, 1, NULL FROM p),
+s AS (SELECT *, last_value(chg IGNORE NULLS) OVER (PARTITION BY first_name ORDER BY log_time, side, log_partition, log_offset
+                                                  ROWS UNBOUNDED PRECEDING) AS w FROM u),
+live AS (SELECT log_partition, log_offset, first_name, item, w.v AS last_name,
+                CASE WHEN w IS NULL THEN 'unknown' WHEN w.v IS NULL THEN 'deleted' END AS reason
+         FROM s WHERE side = 1)
+"""
+
+USER_TABLE_CURRENT_SQL = CHANGES_SQL + "SELECT first_name, last_name, log_time FROM cur"
+
+USER_TABLE_AS_OF_SQL = USER_TABLE_CURRENT_SQL.replace(
+    "WITH c AS (SELECT DISTINCT * FROM user_changes WHERE first_name IS NOT NULL)",
+    "WITH c AS (SELECT DISTINCT * FROM user_changes WHERE first_name IS NOT NULL "
+    "AND log_time <= TIMESTAMPTZ '2024-03-15 00:00:00+00')")
+
+USER_CHANGES_COMPACT_SQL = CHANGES_SQL + """
+SELECT log_partition, log_offset, log_time, first_name, last_name FROM l WHERE rn = 1
+"""
+
+USER_TABLE_HISTORY_SQL = CHANGES_SQL + """,
+h AS (SELECT *, lag(last_name) OVER w AS prev, row_number() OVER w AS k FROM c
+      WINDOW w AS (PARTITION BY first_name ORDER BY log_time, log_partition, log_offset)),
+m AS (SELECT * FROM h WHERE (k = 1 AND last_name IS NOT NULL) OR (k > 1 AND last_name IS DISTINCT FROM prev)),
+n AS (SELECT *, lead(log_time) OVER (PARTITION BY first_name ORDER BY log_time, log_partition, log_offset) AS valid_to FROM m)
+SELECT first_name, last_name, log_partition AS from_partition, log_offset AS from_offset,
+       log_time AS valid_from, valid_to FROM n WHERE last_name IS NOT NULL
+"""
+
+USERS_PER_SURNAME_SQL = CHANGES_SQL + """
+SELECT s.last_name, count(cur.first_name)::BIGINT AS users
+FROM (SELECT DISTINCT last_name FROM c WHERE last_name IS NOT NULL) s LEFT JOIN cur USING (last_name)
+GROUP BY s.last_name
+"""
+
+USER_CHANGE_STATS_SQL = CHANGES_SQL + """
+SELECT first_name, count(*)::BIGINT AS changes, count(*) FILTER (WHERE last_name IS NULL)::BIGINT AS deletes,
+       count(DISTINCT last_name)::BIGINT AS surnames, min(log_time) AS first_seen, max(log_time) AS last_seen
+FROM c GROUP BY first_name
+"""
+
+PURCHASE_ENRICHMENT_SQL = CHANGES_SQL + """
+SELECT p.log_partition, p.log_offset, p.first_name, p.item, cur.last_name,
+       'Item: ' || p.item || ', Lname: ' || coalesce(cur.last_name, 'null') AS enriched
+FROM p LEFT JOIN cur USING (first_name)
+"""
+
+PURCHASE_ENRICHMENT_LIVE_SQL = CHANGES_SQL + """
+SELECT log_partition, log_offset, first_name, item, last_name,
+       'Item: ' || item || ', Lname: ' || coalesce(last_name, 'null') AS enriched
+FROM live
+"""
+
+UNMATCHED_PURCHASES_SQL = CHANGES_SQL + """
+SELECT log_partition, log_offset, first_name, item, reason FROM live WHERE reason IS NOT NULL
+"""
+
+ENRICHMENT_DRIFT_SQL = CHANGES_SQL + """
+SELECT live.log_partition, live.log_offset, live.first_name, live.last_name AS live_last_name,
+       cur.last_name AS final_last_name
+FROM live LEFT JOIN cur USING (first_name) WHERE live.last_name IS DISTINCT FROM cur.last_name
+"""
+
+PURCHASE_BUYER_SUMMARY_SQL = CHANGES_SQL + """
+SELECT live.first_name, count(*)::BIGINT AS purchases, count(live.last_name)::BIGINT AS matched_live,
+       count(cur.last_name)::BIGINT AS matched_final
+FROM live LEFT JOIN cur USING (first_name) GROUP BY live.first_name
+"""

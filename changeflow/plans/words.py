@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.text import words
 from changeflow.session import work_dir
 from changeflow.sources.logs import (distinct_records, long_to_bytes, read_log, read_records,
-                                      write_long_changelog)
+                                      utc_instant, write_long_changelog)
 
 LOG = "text_lines"
 MERGE_CUT = "2024-03-20 00:00:00"
@@ -113,7 +113,7 @@ def word_count_merge(spark: SparkSession, logs_dir: str, out_dir: str | None = N
     """
     out_dir = out_dir or work_dir(spark, "word-count-merge")
     lines = line_records(spark, logs_dir, with_time=True)
-    before = F.col("log_time") < F.to_timestamp(F.lit(cut))
+    before = F.col("log_time") < utc_instant(cut)
     count_words(lines.where(before)).write.mode("overwrite").parquet(f"{out_dir}/saved")
     saved = spark.read.schema("word string, count bigint").parquet(f"{out_dir}/saved")
     merged = merge_counts(saved, count_words(lines.where(~before)))
@@ -141,3 +141,36 @@ def run_word_count(spark: SparkSession, logs_dir: str, out_dir: str) -> dict[str
         F.count(F.when(F.col("line").isNull(), 1)).alias("null_line"))
     write_long_changelog(count_words(lines), f"{out_dir}/word_counts", "word", "count")
     return {k: int(v) for k, v in obs.get.items()}
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB formulations over the raw log (a view named text_lines), used to test
+# the jobs above.  Trailing spaces are trimmed before splitting; an empty line
+# is one empty word and a line of spaces none.
+
+LINE_TOKENS_SQL = """
+WITH r AS (SELECT DISTINCT log_partition, log_offset, line FROM text_lines WHERE line IS NOT NULL),
+t AS (SELECT log_partition, log_offset,
+             CASE WHEN line = '' THEN ['']
+                  WHEN rtrim(lower(line), ' ') = '' THEN []::VARCHAR[]
+                  ELSE string_split(rtrim(lower(line), ' '), ' ') END AS toks
+      FROM r)
+"""
+
+WORD_COUNT_SQL = LINE_TOKENS_SQL + """
+SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest(toks) AS word FROM t) GROUP BY word
+"""
+
+TOKEN_STREAM_SQL = LINE_TOKENS_SQL + """
+SELECT log_partition, log_offset, (generate_subscripts(toks, 1) - 1)::INT AS pos, unnest(toks) AS word FROM t
+"""
+
+TOP_WORDS_SQL = """
+SELECT (row_number() OVER (ORDER BY count DESC, word ASC))::INT AS rank, word, count
+FROM (""" + WORD_COUNT_SQL + """) ORDER BY count DESC, word ASC LIMIT 100
+"""
+
+WORD_LINE_FREQUENCY_SQL = LINE_TOKENS_SQL + """
+SELECT word, count(*)::BIGINT AS lines FROM (SELECT DISTINCT log_partition, log_offset, unnest(toks) AS word FROM t)
+GROUP BY word
+"""

@@ -152,3 +152,14 @@ def compact(df: DataFrame, key: str, keep_tombstones: bool = True,
     if not keep_tombstones and value is not None:
         out = out.where(F.col(value).isNotNull())
     return out
+
+
+def utc_day(col: str | Column = "log_time") -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_instant(text: str) -> Column:
+    """A ``yyyy-MM-dd HH:mm:ss`` wall time in UTC as a timestamp literal."""
+    return F.lit(text.replace(" ", "T") + "Z").cast("timestamp")
