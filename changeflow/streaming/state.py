@@ -1,0 +1,131 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each function receives one key's rows of a micro-batch (possibly in several
+chunks, in no particular order), sorts them by arrival order, applies them to
+the key's state and emits output rows.  State never expires: as in the
+logs' semantics, a key's table row lives until it is deleted.
+
+These are the only places where Python runs per row, and only for streaming
+forms whose output depends on every earlier record of a key across batches.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+# Ship these functions to executors by value, so Python workers need not
+# have this package installed to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ARRIVAL = ["log_time", "log_partition", "log_offset"]
+
+# --- colour moves: a user's previous and new colour for every valid vote ---
+
+MOVE_SCHEMA = ("log_partition int, log_offset bigint, log_time timestamp, user string, "
+               "old_colour string, new_colour string")
+MOVE_STATE = "colour string, time_us bigint, log_partition int, log_offset bigint"
+
+
+def _micros(times: pd.Series) -> pd.Series:
+    return times.astype("datetime64[us]").astype("int64")
+
+
+def _newer(pdf: pd.DataFrame, state: GroupState) -> tuple[pd.DataFrame, tuple | None]:
+    """The rows after the stored arrival position, sorted; and the stored state."""
+    pdf = pdf.sort_values(ARRIVAL, kind="stable")
+    if not state.exists:
+        return pdf, None
+    saved = state.get
+    t, p, o = saved[1], saved[2], saved[3]
+    us = _micros(pdf["log_time"])
+    newer = ((us > t) | ((us == t) & ((pdf["log_partition"] > p)
+                                      | ((pdf["log_partition"] == p) & (pdf["log_offset"] > o)))))
+    return pdf[newer], saved
+
+
+def colour_moves(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit ``(old_colour, new_colour)`` per valid vote; keep the user's colour as state.
+
+    A vote older than the stored one is stale and ignored.
+    """
+    pdf, saved = _newer(pd.concat(list(chunks), ignore_index=True), state)
+    if pdf.empty:
+        return
+    old = pdf["colour"].shift(1)
+    old.iloc[0] = saved[0] if saved is not None else None
+    last = pdf.iloc[-1]
+    last_us = int(_micros(pdf["log_time"]).iloc[-1])
+    state.update((last["colour"], last_us, int(last["log_partition"]), int(last["log_offset"])))
+    yield pd.DataFrame({
+        "log_partition": pdf["log_partition"].astype("int32"), "log_offset": pdf["log_offset"],
+        "log_time": pdf["log_time"], "user": pdf["user"],
+        "old_colour": old.astype(object), "new_colour": pdf["colour"]})
+
+
+# --- running balance: an account's state after every good record ---
+
+RUNNING_SCHEMA = ("log_partition int, log_offset bigint, account string, count bigint, "
+                  "balance double, max_time timestamp_ntz")
+RUNNING_STATE = "count bigint, balance double, max_time timestamp_ntz"
+
+
+def running_balance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold an account's records in arrival order, emitting the state after each."""
+    pdf = pd.concat(list(chunks), ignore_index=True).sort_values(ARRIVAL, kind="stable")
+    count0, balance0, max0 = state.get if state.exists else (0, 0.0, None)
+    count = count0 + pd.Series(range(1, len(pdf) + 1), index=pdf.index, dtype="int64")
+    balance = balance0 + pdf["amount"].cumsum()
+    times = pdf["time"].cummax()
+    if max0 is not None:
+        times = times.where(times > pd.Timestamp(max0), pd.Timestamp(max0))
+    state.update((int(count.iloc[-1]), float(balance.iloc[-1]), times.iloc[-1].to_pydatetime()))
+    yield pd.DataFrame({
+        "log_partition": pdf["log_partition"].astype("int32"), "log_offset": pdf["log_offset"],
+        "account": pdf["account"], "count": count, "balance": balance, "max_time": times})
+
+
+# --- live enrichment: the user table as state, purchases looked up on arrival ---
+
+ENRICH_INPUT = ("first_name string, log_time timestamp, log_partition int, log_offset bigint, "
+                "side int, item string, last_name string")
+ENRICH_SCHEMA = ("log_partition int, log_offset bigint, log_time timestamp, first_name string, "
+                 "item string, last_name string, known boolean")
+ENRICH_STATE = "last_name string, time_us bigint, log_partition int, log_offset bigint"
+
+
+def enrich_on_arrival(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply a key's changes and look up its purchases in arrival order.
+
+    Changes (``side`` 0) come before purchases (``side`` 1) at equal
+    ``log_time``.  A change older than the stored one is ignored, so a stale
+    upsert never overwrites a newer value or undoes a delete.
+    """
+    pdf = pd.concat(list(chunks), ignore_index=True).sort_values(
+        ["log_time", "side", "log_partition", "log_offset"], kind="stable")
+    if state.exists:
+        value, t, p, o = state.get
+        current = (t, p, o)
+        known = True
+    else:
+        value, current, known = None, None, False
+    pdf = pdf.assign(us=_micros(pdf["log_time"]))
+    out = []
+    for row in pdf.itertuples(index=False):
+        if row.side == 0:
+            order = (row.us, row.log_partition, row.log_offset)
+            if current is None or order > current:
+                value, current, known = row.last_name, order, True
+        else:
+            out.append((row.log_partition, row.log_offset, row.log_time, row.first_name, row.item,
+                        value if known else None, known))
+    if current is not None:
+        state.update((value, int(current[0]), int(current[1]), int(current[2])))
+    if out:
+        yield pd.DataFrame(out, columns=["log_partition", "log_offset", "log_time", "first_name",
+                                         "item", "last_name", "known"]).astype(
+            {"log_partition": "int32", "log_offset": "int64"})
