@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from changeflow.functions import votes as V
 from changeflow.operators.running import running
-from changeflow.plans.balances import parsed_log
+from changeflow.plans.balances import parsed_log, records_where
 from changeflow.session import work_dir
-from changeflow.sources.logs import LOG_FIELDS, distinct_records, log_schema, read_log, read_records
+from changeflow.sources.logs import LOG_FIELDS, log_schema, read_log, read_records
 
 # Offsets per range in the running max of ``offset_gap_report``.
 OFFSET_RANGE = 100_000
@@ -96,8 +96,8 @@ def bad_record_summary(spark: SparkSession, logs_dir: str) -> DataFrame:
             .where(F.col("line").isNull()).select(F.lit("null_line").alias("reason")))
     votes = (read_records(spark, logs_dir, "colour_votes", "line")
              .select(V.bad_reason("line").alias("reason")).where(F.col("reason").isNotNull()))
-    txns = distinct_records(parsed_log(spark, logs_dir)
-                            .where(F.col("payload").isNotNull() & F.col("reason").isNotNull()), "reason")
+    txns = records_where(parsed_log(spark, logs_dir).where(F.col("payload").isNotNull()),
+                         F.col("reason").isNotNull(), "reason")
     parts = [text.select(F.lit("text_lines").alias("log"), "reason"),
              votes.select(F.lit("colour_votes").alias("log"), "reason"),
              txns.select(F.lit("account_txns").alias("log"), "reason")]

@@ -22,7 +22,8 @@ from changeflow.functions.txns import parse_variant, payload_fields, seed_time
 from changeflow.operators.running import running
 from changeflow.operators.tables import latest_by_key
 from changeflow.session import work_dir
-from changeflow.sources.logs import ARRIVAL, distinct_records, read_log, utc_day, utc_instant, write_log
+from changeflow.sources.logs import (ARRIVAL, RECORD_ID, distinct_records, read_log, utc_day, utc_instant, widen,
+                                      write_log)
 
 LOG = "account_txns"
 AS_OF = "2024-03-15 00:00:00"
@@ -32,22 +33,35 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 def parsed_log(spark: SparkSession, logs_dir: str) -> DataFrame:
     """Stored transaction rows (copies included) with ``reason, amount, time, holder``."""
-    raw = read_log(spark, logs_dir, LOG).withColumn("_v", parse_variant("payload"))
+    raw = widen(read_log(spark, logs_dir, LOG)).withColumn("_v", parse_variant("payload"))
     fields = payload_fields(F.col("_v"))
     return raw.select("log_partition", "log_offset", "log_time", "account", "payload",
                       *[c.alias(n) for n, c in fields.items()])
 
 
+def records_where(parsed: DataFrame, condition: Column, *columns: str) -> DataFrame:
+    """Distinct records (record id plus ``columns``) for which ``condition`` holds.
+
+    The condition is carried as an aggregate flag of the de-duplication and
+    tested after it.  A plain filter on the parsed fields would be pushed
+    below the parsing projection into the scan, re-parsing the payload once
+    per reference; as a flag each payload is parsed exactly once.  Copies
+    agree in every derived column, so grouping typed rows drops exactly the
+    replays, and only typed columns are shuffled.
+    """
+    keys = list(dict.fromkeys(RECORD_ID + list(columns)))
+    return (parsed.groupBy(*keys).agg(F.max(condition).alias("_keep"))
+                  .where(F.col("_keep")).drop("_keep"))
+
+
 def good_records(parsed: DataFrame, *extra: str) -> DataFrame:
     """Distinct good records: non-null account and payload, readable payload.
 
-    Columns: ``log_partition, log_offset, log_time, account, amount, time`` and
-    ``extra``.  Filters run before the shuffle; copies agree in every derived
-    column, so de-duplicating typed rows drops exactly the replays.
+    Columns: ``log_partition, log_offset, log_time, account, amount, time`` and ``extra``.
     """
-    ok = parsed.where(F.col("account").isNotNull() & F.col("payload").isNotNull()
-                      & F.col("reason").isNull())
-    return distinct_records(ok, "log_time", "account", "amount", "time", *extra)
+    present = parsed.where(F.col("account").isNotNull() & F.col("payload").isNotNull())
+    return records_where(present, F.col("reason").isNull(),
+                         "log_time", "account", "amount", "time", *extra)
 
 
 def good_transactions(spark: SparkSession, logs_dir: str) -> DataFrame:
@@ -100,14 +114,15 @@ def bank_balance(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 def transaction_ingest(spark: SparkSession, logs_dir: str) -> DataFrame:
     """Typed rows of the readable payloads (null payloads skipped, null accounts kept)."""
-    parsed = parsed_log(spark, logs_dir).where(F.col("payload").isNotNull() & F.col("reason").isNull())
-    return distinct_records(parsed, "log_time", "account", "holder", "amount", "time")
+    parsed = parsed_log(spark, logs_dir).where(F.col("payload").isNotNull())
+    return records_where(parsed, F.col("reason").isNull(),
+                         "log_time", "account", "holder", "amount", "time")
 
 
 def transaction_quarantine(spark: SparkSession, logs_dir: str) -> DataFrame:
     """Transaction records whose payload cannot be read, with the reason."""
-    bad = parsed_log(spark, logs_dir).where(F.col("payload").isNotNull() & F.col("reason").isNotNull())
-    return distinct_records(bad, "account", "payload", "reason")
+    parsed = parsed_log(spark, logs_dir).where(F.col("payload").isNotNull())
+    return records_where(parsed, F.col("reason").isNotNull(), "account", "payload", "reason")
 
 
 def transaction_running_balance(spark: SparkSession, logs_dir: str) -> DataFrame:
@@ -249,8 +264,8 @@ def run_bank_balance(spark: SparkSession, logs_dir: str, out_dir: str) -> None:
     balances = fold_balances(good_records(parsed))
     write_log(balances, f"{out_dir}/balances", "account",
               balance_json(F.col("count"), F.col("balance"), F.col("time")))
-    bad = parsed.where(F.col("payload").isNotNull() & F.col("reason").isNotNull())
-    distinct_records(bad, "log_time", "account", "payload", "reason") \
+    records_where(parsed.where(F.col("payload").isNotNull()), F.col("reason").isNotNull(),
+                  "log_time", "account", "payload", "reason") \
         .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
 
