@@ -124,6 +124,12 @@ def hot_keys(spark: SparkSession, logs_dir: str, n: int = 10) -> DataFrame:
                        (F.col("records") / F.col("total")).alias("share")))
 
 
+# Queries of this module: functions of (spark, logs_dir) returning a DataFrame.
+QUERIES = (
+    "log_scan", "delivery_duplicates_report", "offset_gap_report", "bad_record_summary", "hot_keys",
+)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB formulations over the five raw logs (views under their own names).
 

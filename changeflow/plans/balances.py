@@ -269,6 +269,16 @@ def run_bank_balance(spark: SparkSession, logs_dir: str, out_dir: str) -> None:
         .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
 
+# Queries of this module: functions of (spark, logs_dir) returning a DataFrame.
+QUERIES = (
+    "bank_balance", "transaction_ingest", "transaction_quarantine", "transaction_running_balance",
+    "account_latest_transaction", "balance_as_of", "daily_closing_balance", "overdraft_events",
+    "late_transactions", "balance_merge", "top_balances", "content_duplicate_transactions",
+    "balance_publish", "account_activity_summary", "daily_transaction_volume",
+    "approx_daily_active_accounts", "approx_balance_quantiles",
+)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB formulations over the raw log (a view named account_txns).  JSON
 # functions only see payloads already known to be valid objects.

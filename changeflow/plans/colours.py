@@ -197,6 +197,14 @@ def favourite_colour_merge(spark: SparkSession, logs_dir: str, out_dir: str | No
     return spark.read.parquet(f"{out_dir}/counts_next")
 
 
+# Queries of this module: functions of (spark, logs_dir) returning a DataFrame.
+QUERIES = (
+    "favourite_colour", "vote_parse", "vote_quarantine", "vote_current", "colour_count_history",
+    "colour_counts_as_of", "colour_counts_daily", "colour_flow", "approx_voters_per_colour",
+    "favourite_colour_merge",
+)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB formulations over the raw log (a view named colour_votes).
 

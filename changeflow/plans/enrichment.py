@@ -230,6 +230,14 @@ def run_compaction(spark: SparkSession, logs_dir: str, out_dir: str) -> None:
         .parquet(f"{out_dir}/user_changes_compacted")
 
 
+# Queries of this module: functions of (spark, logs_dir) returning a DataFrame.
+QUERIES = (
+    "user_table_current", "user_changes_compact", "user_table_as_of", "user_table_history",
+    "users_per_surname", "user_table_merge", "user_change_stats", "purchase_enrichment",
+    "purchase_enrichment_live", "unmatched_purchases", "enrichment_drift", "purchase_buyer_summary",
+)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB formulations over the raw logs (views user_changes, user_purchases).
 # The as-of lookup is an independent formulation: last_value over the union of

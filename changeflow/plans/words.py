@@ -143,6 +143,13 @@ def run_word_count(spark: SparkSession, logs_dir: str, out_dir: str) -> dict[str
     return {k: int(v) for k, v in obs.get.items()}
 
 
+# Queries of this module: functions of (spark, logs_dir) returning a DataFrame.
+QUERIES = (
+    "word_count", "token_stream", "top_words", "word_line_frequency", "approx_distinct_words",
+    "approx_heavy_hitter_words", "word_count_merge", "word_count_changelog",
+)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB formulations over the raw log (a view named text_lines), used to test
 # the jobs above.  Trailing spaces are trimmed before splitting; an empty line
