@@ -167,6 +167,16 @@ def purchase_enrichment_live(spark: SparkSession, logs_dir: str) -> DataFrame:
     return _live_output(enrich_live(purchase_records(spark, logs_dir), change_records(spark, logs_dir)))
 
 
+def purchase_enrichment_inner(spark: SparkSession, logs_dir: str) -> DataFrame:
+    """The inner-join log of the replay: purchases whose buyer is in the final table."""
+    return purchase_enrichment(spark, logs_dir).where(F.col("last_name").isNotNull())
+
+
+def purchase_enrichment_live_inner(spark: SparkSession, logs_dir: str) -> DataFrame:
+    """The inner-join log of the live enrichment: purchases with a surname at arrival."""
+    return purchase_enrichment_live(spark, logs_dir).where(F.col("last_name").isNotNull())
+
+
 def unmatched_purchases(spark: SparkSession, logs_dir: str) -> DataFrame:
     """Purchases without a surname at arrival: buyer ``unknown`` or ``deleted``."""
     live = enrich_live(purchase_records(spark, logs_dir), change_records(spark, logs_dir))
@@ -234,7 +244,8 @@ def run_compaction(spark: SparkSession, logs_dir: str, out_dir: str) -> None:
 QUERIES = (
     "user_table_current", "user_changes_compact", "user_table_as_of", "user_table_history",
     "users_per_surname", "user_table_merge", "user_change_stats", "purchase_enrichment",
-    "purchase_enrichment_live", "unmatched_purchases", "enrichment_drift", "purchase_buyer_summary",
+    "purchase_enrichment_live", "purchase_enrichment_inner",
+    "purchase_enrichment_live_inner", "unmatched_purchases", "enrichment_drift", "purchase_buyer_summary",
 )
 
 
@@ -316,3 +327,8 @@ SELECT live.first_name, count(*)::BIGINT AS purchases, count(live.last_name)::BI
        count(cur.last_name)::BIGINT AS matched_final
 FROM live LEFT JOIN cur USING (first_name) GROUP BY live.first_name
 """
+
+PURCHASE_ENRICHMENT_INNER_SQL = PURCHASE_ENRICHMENT_SQL.replace(
+    "FROM p LEFT JOIN cur USING (first_name)", "FROM p JOIN cur USING (first_name)")
+
+PURCHASE_ENRICHMENT_LIVE_INNER_SQL = PURCHASE_ENRICHMENT_LIVE_SQL.replace("FROM live", "FROM live WHERE last_name IS NOT NULL")

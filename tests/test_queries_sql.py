@@ -48,6 +48,8 @@ CASES = [
     (enrichment.user_change_stats, enrichment.USER_CHANGE_STATS_SQL, ["first_name"]),
     (enrichment.purchase_enrichment, enrichment.PURCHASE_ENRICHMENT_SQL, P_O),
     (enrichment.purchase_enrichment_live, enrichment.PURCHASE_ENRICHMENT_LIVE_SQL, P_O),
+    (enrichment.purchase_enrichment_inner, enrichment.PURCHASE_ENRICHMENT_INNER_SQL, P_O),
+    (enrichment.purchase_enrichment_live_inner, enrichment.PURCHASE_ENRICHMENT_LIVE_INNER_SQL, P_O),
     (enrichment.unmatched_purchases, enrichment.UNMATCHED_PURCHASES_SQL, P_O),
     (enrichment.enrichment_drift, enrichment.ENRICHMENT_DRIFT_SQL, P_O),
     (enrichment.purchase_buyer_summary, enrichment.PURCHASE_BUYER_SUMMARY_SQL, ["first_name"]),
