@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.session import materialize
+
 DEFAULT_BUCKET_SECONDS = 60
 
 _AGG = {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}
@@ -48,7 +50,7 @@ def _combine(kind: str, carried: Column, within: Column) -> Column:
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
             measures: dict[str, tuple[str, Column]], bucket: Column | None = None,
-            inclusive: bool = True) -> DataFrame:
+            inclusive: bool = True, reuse_input: bool = True) -> DataFrame:
     """Add running aggregates over each key's rows in ``order``.
 
     ``measures`` maps an output column name to ``(kind, expression)``.  With
@@ -56,6 +58,10 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     the rows strictly before it (counts and sums then start at 0, max/min at
     null).  ``bucket`` must be non-decreasing along ``order`` within a key;
     it defaults to one-minute slices of ``log_time``.  Keys must not be null.
+
+    The input feeds both the bucket totals and the rows.  With
+    ``reuse_input`` it is written once to the checkpoint folder and both
+    branches read it, instead of computing it twice.
     """
     keys = list(keys)
     bucket = time_bucket() if bucket is None else bucket
@@ -65,6 +71,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     base = df.withColumn("_bucket", bucket)
     for name, (_, expr) in measures.items():
         base = base.withColumn(names[name], expr)
+    if reuse_input:
+        base = materialize(base)
 
     totals = base.groupBy(*keys, "_bucket").agg(
         *[_AGG[kind](F.col(names[n])).alias(f"_t{names[n]}") for n, (kind, _) in measures.items()])
