@@ -7,16 +7,17 @@
 * :func:`current_table` - a changelog reduced to its current table: latest per
   key, then deleted keys (null value) removed.  Filtering nulls *before*
   choosing the latest row would bring deleted keys back.
-* :func:`count_current` - a table regrouped and counted (how many keys hold
-  each value now), keeping every value ever seen with count 0 when it has
-  been left.
+* :func:`regroup_count` - a changelog regrouped and counted (how many keys hold
+  each value now), keeping every value ever chosen with count 0 when it has
+  been left.  One pass: one row per (key, value) with its last arrival, the
+  latest row of each key marked, marked rows counted per value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.sources.logs import ARRIVAL, arrival_struct
@@ -37,13 +38,18 @@ def current_table(changes: DataFrame, key: str, value: str) -> DataFrame:
     return latest.where(F.col(value).isNotNull())
 
 
-def count_current(table: DataFrame, group: str, seen: DataFrame, count_name: str = "count") -> DataFrame:
-    """Count keys per ``group`` value in ``table``; values in ``seen`` but held by nobody get 0.
+def regroup_count(changes: DataFrame, key: str, group: str, count_name: str = "count") -> DataFrame:
+    """Keys per ``group`` value by each key's last record; values left by all keys get 0.
 
-    ``seen`` is a one-column frame of every group value ever chosen; it is
-    reduced to distinct values (a small aggregate) before the join.
+    ``changes`` carries the arrival columns, ``key`` and ``group`` (a null
+    group is a delete: the key then counts nowhere).  The first aggregate
+    reduces hot keys map-side to one row per value they ever chose; the window
+    per key therefore holds at most that many rows; every value ever chosen
+    survives to the final count, so abandoned values come out as 0.
     """
-    counts = table.where(F.col(group).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias(count_name))
-    groups = seen.where(F.col(group).isNotNull()).select(group).distinct()
-    return (groups.join(counts, group, "left")
-                  .select(group, F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name)))
+    per_value = changes.groupBy(key, group).agg(F.max(F.struct(*ARRIVAL)).alias("_last"))
+    latest = F.max("_last").over(Window.partitionBy(key))
+    marked = per_value.withColumn("_current", F.col("_last") == latest)
+    return (marked.where(F.col(group).isNotNull())
+                  .groupBy(group)
+                  .agg(F.count(F.when(F.col("_current"), 1)).alias(count_name)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from changeflow.functions import votes as V
 from changeflow.operators.running import running
 from changeflow.plans.balances import parsed_log, records_where
-from changeflow.session import work_dir
+from changeflow.session import materialize, work_dir
 from changeflow.sources.logs import LOG_FIELDS, log_schema, read_log, read_records
 
 # Offsets per range in the running max of ``offset_gap_report``.
@@ -109,13 +109,15 @@ def hot_keys(spark: SparkSession, logs_dir: str, n: int = 10) -> DataFrame:
 
     Keys are counted with partial aggregation; ``row_number() <= n`` per log
     plans a per-task group limit, so only ``n`` rows per log and task reach
-    the final ranking.  Totals (null keys included) are one row per log.
+    the final ranking.  Totals (null keys included) are one row per log.  The
+    per-key counts (one row per key, far fewer than records) are written once
+    and feed both the ranking and the totals.
     """
-    per_key = _union([
+    per_key = materialize(_union([
         read_records(spark, logs_dir, log, key)
         .groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("records"))
         .select(F.lit(log).alias("log"), "key", "records")
-        for log, key in KEYED_LOGS.items()])
+        for log, key in KEYED_LOGS.items()]))
     totals = per_key.groupBy("log").agg(F.sum("records").alias("total"))
     rank = F.row_number().over(Window.partitionBy("log").orderBy(F.desc("records"), F.asc("key")))
     top = per_key.where(F.col("key").isNotNull()).withColumn("rank", rank).where(F.col("rank") <= n)

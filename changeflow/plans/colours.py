@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.votes import ALLOWED_COLOURS, bad_reason, vote_fields
 from changeflow.operators.running import running
-from changeflow.operators.tables import count_current, latest_by_key
+from changeflow.operators.tables import latest_by_key, regroup_count
 from changeflow.session import work_dir
 from changeflow.sources.logs import ARRIVAL, arrival_struct, read_records, utc_day, utc_instant
 
@@ -56,7 +56,7 @@ def current_votes(votes: DataFrame) -> DataFrame:
 
 def colour_counts(votes: DataFrame) -> DataFrame:
     """Users per colour by their current vote; colours that were left stay at 0."""
-    return count_current(current_votes(votes), "colour", votes.select("colour"))
+    return regroup_count(votes, "user", "colour")
 
 
 def valid_votes(spark: SparkSession, logs_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators.joins import asof_join, lookup_join
 from changeflow.operators.running import running, time_bucket
-from changeflow.operators.tables import count_current, current_table, latest_by_key
+from changeflow.operators.tables import current_table, latest_by_key, regroup_count
 from changeflow.session import work_dir
 from changeflow.sources.logs import ARRIVAL, compact, read_records, utc_instant, write_log
 
@@ -129,8 +129,7 @@ def user_table_history(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 def users_per_surname(spark: SparkSession, logs_dir: str) -> DataFrame:
     """Users currently holding each surname ever set; surnames nobody holds now are 0."""
-    changes = change_records(spark, logs_dir)
-    return count_current(user_table(changes), "last_name", changes.select("last_name"), "users")
+    return regroup_count(change_records(spark, logs_dir), "first_name", "last_name", "users")
 
 
 def user_table_merge(spark: SparkSession, logs_dir: str, out_dir: str | None = None,
