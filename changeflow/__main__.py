@@ -1,7 +1,10 @@
 """Run a job from the command line.
 
-    spark-submit -m changeflow word-count --logs IN --out OUT
+    python -m changeflow word-count --logs IN --out OUT
+    python -m changeflow favourite-colour --logs IN --out OUT
+    python -m changeflow parse-votes --logs IN --out OUT
     python -m changeflow bank-balance --logs IN --out OUT
+    python -m changeflow ingest-transactions --logs IN --out OUT
     python -m changeflow enrich --logs IN --out OUT [--live]
     python -m changeflow compact-users --logs IN --out OUT
     python -m changeflow copy-log --logs IN --out OUT --log user_purchases
@@ -44,7 +47,8 @@ STREAMS = {
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="changeflow")
     sub = parser.add_subparsers(dest="cmd", required=True)
-    for cmd in ("word-count", "bank-balance", "enrich", "compact-users", "copy-log"):
+    for cmd in ("word-count", "favourite-colour", "parse-votes", "bank-balance", "ingest-transactions",
+                "enrich", "compact-users", "copy-log"):
         p = sub.add_parser(cmd)
         p.add_argument("--logs", required=True)
         p.add_argument("--out", required=True)
@@ -68,8 +72,14 @@ def main(argv: list[str] | None = None) -> None:
     result: object = None
     if args.cmd == "word-count":
         result = words.run_word_count(spark, args.logs, args.out)
+    elif args.cmd == "favourite-colour":
+        result = colours.run_favourite_colour(spark, args.logs, args.out)
+    elif args.cmd == "parse-votes":
+        result = colours.run_vote_parse(spark, args.logs, args.out)
     elif args.cmd == "bank-balance":
         balances.run_bank_balance(spark, args.logs, args.out)
+    elif args.cmd == "ingest-transactions":
+        result = balances.run_transaction_ingest(spark, args.logs, args.out)
     elif args.cmd == "enrich":
         enrichment.run_enrichment(spark, args.logs, args.out, live=args.live)
     elif args.cmd == "compact-users":

@@ -254,6 +254,21 @@ def approx_balance_quantiles(spark: SparkSession, logs_dir: str, accuracy: int =
 
 # ---------------------------------------------------------------- job
 
+def run_transaction_ingest(spark: SparkSession, logs_dir: str, out_dir: str) -> dict[str, int]:
+    """Write typed transactions to ``out_dir/transactions`` and bad ones to ``out_dir/quarantine``.
+
+    Payloads are read with the declared fields ``user`` (text), ``balance``
+    (amount) and ``time`` (local date-time text).  Returns bad records per reason.
+    """
+    parsed = parsed_log(spark, logs_dir).where(F.col("payload").isNotNull())
+    records_where(parsed, F.col("reason").isNull(), "log_time", "account", "holder", "amount", "time") \
+        .write.mode("overwrite").parquet(f"{out_dir}/transactions")
+    records_where(parsed, F.col("reason").isNotNull(), "account", "payload", "reason") \
+        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    bad = spark.read.parquet(f"{out_dir}/quarantine").groupBy("reason").count().collect()
+    return {r["reason"]: int(r["count"]) for r in bad}
+
+
 def run_bank_balance(spark: SparkSession, logs_dir: str, out_dir: str) -> None:
     """Fold ``account_txns`` into balances; publish JSON values and a quarantine.
 

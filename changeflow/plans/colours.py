@@ -22,7 +22,8 @@ from changeflow.functions.votes import ALLOWED_COLOURS, bad_reason, vote_fields
 from changeflow.operators.running import running
 from changeflow.operators.tables import latest_by_key, regroup_count
 from changeflow.session import work_dir
-from changeflow.sources.logs import ARRIVAL, arrival_struct, read_records, utc_day, utc_instant
+from changeflow.sources.logs import (ARRIVAL, arrival_struct, read_records, utc_day, utc_instant,
+                                      write_long_changelog)
 
 LOG = "colour_votes"
 AS_OF = "2024-03-15 00:00:00"
@@ -197,6 +198,32 @@ def favourite_colour_merge(spark: SparkSession, logs_dir: str, out_dir: str | No
     return spark.read.parquet(f"{out_dir}/counts_next")
 
 
+
+# ---------------------------------------------------------------- jobs
+
+def run_vote_parse(spark: SparkSession, logs_dir: str, out_dir: str) -> dict[str, int]:
+    """Write valid votes to ``out_dir/votes`` and bad records to ``out_dir/quarantine``.
+
+    Returns the number of bad records per reason.
+    """
+    records = vote_records(spark, logs_dir)
+    parse_votes(records).write.mode("overwrite").parquet(f"{out_dir}/votes")
+    quarantine_votes(records).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    bad = spark.read.parquet(f"{out_dir}/quarantine").groupBy("reason").count().collect()
+    return {r["reason"]: int(r["count"]) for r in bad}
+
+
+def run_favourite_colour(spark: SparkSession, logs_dir: str, out_dir: str) -> dict[str, int]:
+    """Publish colour counts as a changelog keyed by colour with 8-byte long values.
+
+    Bad vote records go to ``out_dir/quarantine``; returns their count per reason.
+    """
+    records = vote_records(spark, logs_dir)
+    write_long_changelog(colour_counts(parse_votes(records)), f"{out_dir}/colour_counts", "colour", "count")
+    quarantine_votes(records).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    bad = spark.read.parquet(f"{out_dir}/quarantine").groupBy("reason").count().collect()
+    return {r["reason"]: int(r["count"]) for r in bad}
+
 # Queries of this module: functions of (spark, logs_dir) returning a DataFrame.
 QUERIES = (
     "favourite_colour", "vote_parse", "vote_quarantine", "vote_current", "colour_count_history",
