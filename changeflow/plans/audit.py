@@ -71,7 +71,7 @@ def log_scan(spark: SparkSession, logs_dir: str, out_dir: str | None = None,
 
 def run_log_copy(spark: SparkSession, logs_dir: str, out_dir: str, log: str) -> None:
     """Write the distinct records of ``log`` to ``out_dir/<log>``, partitioned by log partition."""
-    recs = read_records(spark, logs_dir, log)
+    recs = read_records(spark, logs_dir, log).sortWithinPartitions("log_partition", "log_offset")
     recs.write.mode("overwrite").partitionBy("log_partition").parquet(f"{out_dir}/{log}")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.votes import ALLOWED_COLOURS, bad_reason, vote_fields
 from changeflow.operators.running import running
 from changeflow.operators.tables import latest_by_key, regroup_count
-from changeflow.session import work_dir
+from changeflow.session import materialize, work_dir
 from changeflow.sources.logs import (ARRIVAL, arrival_struct, read_records, utc_day, utc_instant,
                                       write_long_changelog)
 
@@ -121,24 +121,29 @@ def colour_counts_as_of(spark: SparkSession, logs_dir: str, cut: str = AS_OF) ->
 def colour_counts_daily(spark: SparkSession, logs_dir: str) -> DataFrame:
     """Colour counts at the end of each UTC day.
 
-    Per user and day only the day's last vote matters; a change from the
-    previous day's colour becomes -1/+1 deltas, and a running sum over days per
-    colour gives the counts.  Every colour gets a row from the day it was first
-    seen to the last day with a valid vote.
+    Votes are first reduced to one row per (user, day, colour) with its last
+    arrival; that table (far smaller than the votes) is written once and feeds
+    everything else.  The day's last colour of each user is the row with the
+    latest arrival among at most three; a change from the user's previous
+    active day becomes -1/+1 deltas, and a running sum over days per colour
+    gives the counts.  Each colour has a row from the day it was first chosen
+    to the last day with a valid vote.
     """
     votes = valid_votes(spark, logs_dir).withColumn("day", utc_day("log_time"))
-    daily = (votes.groupBy("user", "day")
-                  .agg(F.max(arrival_struct("colour")).alias("_last"))
-                  .select("user", "day", F.col("_last.colour").alias("colour")))
+    per_colour = materialize(votes.groupBy("user", "day", "colour")
+                             .agg(F.max(F.struct(*ARRIVAL)).alias("_last")))
+    latest = F.max("_last").over(Window.partitionBy("user", "day"))
+    daily = (per_colour.withColumn("_current", F.col("_last") == latest)
+                       .where(F.col("_current")).select("user", "day", "colour"))
     prev = F.lag("colour").over(Window.partitionBy("user").orderBy("day"))
     moves = daily.withColumn("prev", prev).where(F.col("prev").isNull() | (F.col("prev") != F.col("colour")))
     deltas = (moves.select("day", "colour", F.lit(1).alias("delta"))
                    .unionByName(moves.where(F.col("prev").isNotNull())
                                      .select("day", F.col("prev").alias("colour"), F.lit(-1).alias("delta")))
                    .groupBy("colour", "day").agg(F.sum("delta").alias("delta")))
-    last_day = votes.select(F.max("day")).scalar()
-    grid = (votes.groupBy("colour").agg(F.min("day").alias("first_day"))
-                 .select("colour", F.explode(F.sequence("first_day", last_day)).alias("day")))
+    last_day = per_colour.select(F.max("day")).scalar()
+    grid = (per_colour.groupBy("colour").agg(F.min("day").alias("first_day"))
+                      .select("colour", F.explode(F.sequence("first_day", last_day)).alias("day")))
     by_day = Window.partitionBy("colour").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return (grid.join(deltas, ["colour", "day"], "left")
                 .select("day", "colour",
