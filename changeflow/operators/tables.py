@@ -9,17 +9,18 @@
   choosing the latest row would bring deleted keys back.
 * :func:`regroup_count` - a changelog regrouped and counted (how many keys hold
   each value now), keeping every value ever chosen with count 0 when it has
-  been left.  One pass: one row per (key, value) with its last arrival, the
-  latest row of each key marked, marked rows counted per value.
+  been left: one row per (key, value) with its last arrival, the latest row
+  of each key marked, marked rows counted per value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.session import materialize
 from changeflow.sources.logs import ARRIVAL, arrival_struct
 
 
@@ -42,14 +43,17 @@ def regroup_count(changes: DataFrame, key: str, group: str, count_name: str = "c
     """Keys per ``group`` value by each key's last record; values left by all keys get 0.
 
     ``changes`` carries the arrival columns, ``key`` and ``group`` (a null
-    group is a delete: the key then counts nowhere).  The first aggregate
-    reduces hot keys map-side to one row per value they ever chose; the window
-    per key therefore holds at most that many rows; every value ever chosen
-    survives to the final count, so abandoned values come out as 0.
+    group is a delete: the key then counts nowhere).  One row per (key,
+    value) with its last arrival is built with partial aggregation (a hot key
+    is reduced map-side) and written once; each key's latest arrival is
+    joined back to mark its current value.  Every value ever chosen survives
+    to the final count, so abandoned values come out as 0.  No step gathers
+    all rows of one key in one task: the join is an equi-join whose skewed
+    partitions adaptive execution splits.
     """
-    per_value = changes.groupBy(key, group).agg(F.max(F.struct(*ARRIVAL)).alias("_last"))
-    latest = F.max("_last").over(Window.partitionBy(key))
-    marked = per_value.withColumn("_current", F.col("_last") == latest)
+    per_value = materialize(changes.groupBy(key, group).agg(F.max(F.struct(*ARRIVAL)).alias("_last")))
+    latest = per_value.groupBy(key).agg(F.max("_last").alias("_latest"))
+    marked = per_value.join(latest, key).withColumn("_current", F.col("_last") == F.col("_latest"))
     return (marked.where(F.col(group).isNotNull())
                   .groupBy(group)
                   .agg(F.count(F.when(F.col("_current"), 1)).alias(count_name)))

@@ -14,7 +14,8 @@ key).  That is the precondition for a repeatable result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from changeflow.functions.txns import parse_variant, payload_fields, seed_time
@@ -141,10 +142,9 @@ def run_colour_count_history_stream(spark: SparkSession, source: str, out: str,
         history = history.persist()
         try:
             write_batch(history, f"{out}/colour_history", batch_id)
-            last = Window.partitionBy("colour").orderBy(F.desc("log_time"), F.desc("log_partition"),
-                                                        F.desc("log_offset"), F.desc("step"))
-            ends = (history.withColumn("_r", F.row_number().over(last)).where("_r = 1")
-                    .select("colour", F.col("count").alias("carried")))
+            ends = (history.groupBy("colour")
+                    .agg(F.max(F.struct(*ARRIVAL, "step", "count")).alias("_e"))
+                    .select("colour", F.col("_e.count").alias("carried")))
             state = (carried.join(ends.select("colour"), "colour", "left_anti").unionByName(ends))
             write_batch(state, f"{out}/colour_state", batch_id)
         finally:
@@ -162,7 +162,7 @@ def _carried_counts(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     empty = spark.createDataFrame([], "colour string, carried bigint")
     try:
         saved = read_batches(spark, path, "colour string, carried bigint")
-    except Exception:
+    except AnalysisException:  # no batch has been committed yet
         return empty
     earlier = saved.where(F.col("batch_id") < batch_id)
     return latest_updates(earlier, ["colour"], ["batch_id"], ["carried"])
