@@ -178,3 +178,19 @@ def widen(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def write_kafka(df: DataFrame, servers: str, topic: str, key: str | Column, value: str | Column,
+                options: dict[str, str] | None = None) -> None:
+    """Append keyed records to a Kafka topic (null values are sent as tombstones).
+
+    Needs the Spark Kafka connector on the classpath.  Producer settings such
+    as ``kafka.acks`` or ``kafka.linger.ms`` pass through ``options``.
+    """
+    k = F.col(key) if isinstance(key, str) else key
+    v = F.col(value) if isinstance(value, str) else value
+    writer = (df.select(k.cast("string").alias("key"), v.cast("string").alias("value"))
+                .write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic))
+    for name, setting in (options or {}).items():
+        writer = writer.option(name, setting)
+    writer.save()

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from changeflow.functions.text import words
 from changeflow.plans import balances, colours, enrichment, words as W
