@@ -39,18 +39,22 @@ def delivery_duplicates(spark: SparkSession, logs_dir: str, log: str) -> DataFra
                 (F.col("rows") - F.col("records")).alias("replayed"))
 
 
-def offset_gaps(spark: SparkSession, logs_dir: str, log: str,
-                offset_range: int = OFFSET_RANGE) -> DataFrame:
-    """Offset range, missing offsets and late records per partition of one log."""
-    recs = read_records(spark, logs_dir, log, "log_time")
-    scanned = running(recs, ["log_partition"], ["log_offset"],
+def offset_gaps(records: DataFrame, offset_range: int = OFFSET_RANGE) -> DataFrame:
+    """Offset range, missing offsets and late records per ``(log, log_partition)``.
+
+    ``records`` holds distinct ``log, log_partition, log_offset, log_time``.  A
+    record is late when some smaller offset of its partition has a later
+    time: a running max of ``log_time`` in offset order, split into offset
+    ranges so a large partition is not one task.
+    """
+    scanned = running(records, ["log", "log_partition"], ["log_offset"],
                       {"_before": ("max", F.col("log_time"))},
                       bucket=F.floor(F.col("log_offset") / F.lit(offset_range)), inclusive=False)
-    return scanned.groupBy("log_partition").agg(
+    return scanned.groupBy("log", "log_partition").agg(
         F.min("log_offset").alias("first_offset"), F.max("log_offset").alias("last_offset"),
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("log_time") < F.col("_before"), 1)).alias("late")) \
-        .select(F.lit(log).alias("log"), "log_partition", "first_offset", "last_offset", "records",
+        .select("log", "log_partition", "first_offset", "last_offset", "records",
                 (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")).alias("missing"),
                 "late")
 
@@ -87,7 +91,9 @@ def delivery_duplicates_report(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 def offset_gap_report(spark: SparkSession, logs_dir: str) -> DataFrame:
     """Per log and partition: offset range, missing offsets and records whose time runs backwards."""
-    return _union([offset_gaps(spark, logs_dir, log) for log in LOG_FIELDS])
+    records = _union([read_records(spark, logs_dir, log, "log_time").withColumn("log", F.lit(log))
+                      for log in LOG_FIELDS])
+    return offset_gaps(records)
 
 
 def bad_record_summary(spark: SparkSession, logs_dir: str) -> DataFrame:
