@@ -66,6 +66,8 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--out", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--max-files", type=int, default=None)
+    s.add_argument("--replay-horizon", default=None,
+                   help="let de-duplication state expire this far behind log_time, e.g. '1 day'")
     args = parser.parse_args(argv)
 
     spark = get_session()
@@ -90,12 +92,12 @@ def main(argv: list[str] | None = None) -> None:
         BATCH_QUERIES[args.name](spark, args.logs).write.mode("overwrite").parquet(args.out)
     elif args.job == "enrich":
         jobs.run_purchase_enrichment_stream(spark, args.changes, args.purchases, args.out,
-                                            args.checkpoint, args.max_files)
+                                            args.checkpoint, args.max_files, args.replay_horizon)
     elif args.job == "enrich-snapshot":
         jobs.run_purchase_enrichment_snapshot_stream(spark, args.changes, args.purchases, args.out,
-                                                     args.checkpoint, args.max_files)
+                                                     args.checkpoint, args.max_files, args.replay_horizon)
     else:
-        STREAMS[args.job](spark, args.source, args.out, args.checkpoint, args.max_files)
+        STREAMS[args.job](spark, args.source, args.out, args.checkpoint, args.max_files, args.replay_horizon)
     if result is not None:
         print(json.dumps(result))
 

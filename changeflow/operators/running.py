@@ -28,7 +28,10 @@ from pyspark.sql import functions as F
 
 from changeflow.session import materialize
 
-DEFAULT_BUCKET_SECONDS = 60
+# Width of the default time buckets.  Finer buckets split a hot key into
+# smaller tasks; the bucket totals never exceed the number of records, and a
+# month of buckets is a small window for the hottest key.
+DEFAULT_BUCKET_SECONDS = 10
 
 _AGG = {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}
 _CARRY = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
@@ -57,7 +60,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     ``inclusive`` the value includes the row itself, otherwise it covers only
     the rows strictly before it (counts and sums then start at 0, max/min at
     null).  ``bucket`` must be non-decreasing along ``order`` within a key;
-    it defaults to one-minute slices of ``log_time``.  Keys must not be null.
+    it defaults to ten-second slices of ``log_time``.  Keys must not be null.
 
     The input feeds both the bucket totals and the rows.  With
     ``reuse_input`` it is written once to the checkpoint folder and both

@@ -50,9 +50,18 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, log: str,
         F.col("key").cast("string").alias(key), F.col("value").cast("string").alias(value))
 
 
-def distinct_stream(df: DataFrame) -> DataFrame:
-    """Drop replayed deliveries across micro-batches (state keeps seen record ids)."""
-    return df.dropDuplicates(RECORD_ID)
+def distinct_stream(df: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+    """Drop replayed deliveries across micro-batches.
+
+    Without ``replay_horizon`` every record id seen is kept in state, which is
+    exact whatever the delay of a replay.  With a horizon such as
+    ``"1 day"``, ids expire once ``log_time`` has moved that far past them;
+    records later than the horizon would then be dropped as late, so choose
+    it above both the replay delay and the lateness of ``log_time``.
+    """
+    if replay_horizon is None:
+        return df.dropDuplicates(RECORD_ID)
+    return df.withWatermark("log_time", replay_horizon).dropDuplicatesWithinWatermark(RECORD_ID)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -10,6 +10,9 @@ back into the table a consumer sees.
 Order-sensitive jobs assume the stream delivers each log in arrival order
 across batches (within a batch rows may come in any order and are sorted per
 key).  That is the precondition for a repeatable result.
+
+``replay_horizon`` (see :func:`changeflow.streaming.io.distinct_stream`) lets
+the de-duplication state expire; by default it is exact and unbounded.
 """
 
 from __future__ import annotations
@@ -35,13 +38,13 @@ ONE_FILE = 1
 # ---------------------------------------------------------------- words
 
 def run_word_count_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          max_files: int | None = ONE_FILE):
+                          max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
     """Maintain word counts; publish each batch's changed words as a long-valued changelog.
 
     Null lines are bad records, counted per batch in the query's observed
     metrics (``text_lines_bad``).
     """
-    lines = distinct_stream(read_log_stream(spark, source, "text_lines", max_files))
+    lines = distinct_stream(read_log_stream(spark, source, "text_lines", max_files), replay_horizon)
     lines = lines.observe("text_lines_bad", F.count(F.when(F.col("line").isNull(), 1)).alias("null_line"))
     counts = count_words(lines)
 
@@ -60,21 +63,22 @@ def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- colours
 
-def _vote_moves(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    votes = parse_votes(distinct_stream(read_log_stream(spark, source, "colour_votes", max_files)))
+def _vote_moves(spark: SparkSession, source: str, max_files: int | None,
+                replay_horizon: str | None = None) -> DataFrame:
+    votes = parse_votes(distinct_stream(read_log_stream(spark, source, "colour_votes", max_files), replay_horizon))
     return votes.groupBy("user").applyInPandasWithState(
         S.colour_moves, S.MOVE_SCHEMA, S.MOVE_STATE, "append", "NoTimeout")
 
 
 def run_favourite_colour_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                max_files: int | None = ONE_FILE):
+                                max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
     """Maintain colour counts with retractions; publish changed colours per batch.
 
     Per-user state holds the current colour; each vote emits -1 for the old
     colour and +1 for the new one, and a streaming sum per colour (update
     mode) publishes the counts, 0 included.
     """
-    moves = _vote_moves(spark, source, max_files)
+    moves = _vote_moves(spark, source, max_files, replay_horizon)
     deltas = moves.select(F.explode(F.array(
         F.struct(F.col("old_colour").alias("colour"), F.lit(-1).alias("delta")),
         F.struct(F.col("new_colour").alias("colour"), F.lit(1).alias("delta")))).alias("d")) \
@@ -95,13 +99,13 @@ def read_colour_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_vote_current_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                            max_files: int | None = ONE_FILE):
+                            max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
     """Upsert each user's latest valid vote into the target table, batch by batch.
 
     A streaming ``max`` over an arrival-ordered struct keeps each user's
     latest vote in the state store; a stale vote never replaces a newer one.
     """
-    votes = parse_votes(distinct_stream(read_log_stream(spark, source, "colour_votes", max_files)))
+    votes = parse_votes(distinct_stream(read_log_stream(spark, source, "colour_votes", max_files), replay_horizon))
     latest = votes.groupBy("user").agg(F.max(F.struct(*ARRIVAL, "colour")).alias("_l"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -116,7 +120,7 @@ def read_vote_current(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_colour_count_history_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                    max_files: int | None = ONE_FILE):
+                                    max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
     """Emit every colour count change (departure, then arrival) while votes stream in.
 
     User colours live in the state store.  Colour counts are carried from
@@ -124,7 +128,7 @@ def run_colour_count_history_stream(spark: SparkSession, source: str, out: str,
     output under the same batch id, so a re-run batch reads the counts of the
     batches before it and rewrites its own output identically.
     """
-    moves = _vote_moves(spark, source, max_files)
+    moves = _vote_moves(spark, source, max_files, replay_horizon)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         keys = ["log_partition", "log_offset", "log_time"]
@@ -174,26 +178,27 @@ def read_colour_history(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- balances
 
-def _parsed_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+def _parsed_stream(spark: SparkSession, source: str, max_files: int | None,
+                   replay_horizon: str | None = None) -> DataFrame:
     raw = read_log_stream(spark, source, "account_txns", max_files).where(F.col("payload").isNotNull())
-    raw = distinct_stream(raw).withColumn("_v", parse_variant("payload"))
+    raw = distinct_stream(raw, replay_horizon).withColumn("_v", parse_variant("payload"))
     fields = payload_fields(F.col("_v"))
     return raw.select(*RECORD_ID, "log_time", "account", "payload", *[c.alias(n) for n, c in fields.items()])
 
 
 def run_transaction_quarantine_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                      max_files: int | None = ONE_FILE):
+                                      max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
     """Write unreadable transaction payloads, with the reason, per batch."""
-    bad = _parsed_stream(spark, source, max_files).where(F.col("reason").isNotNull()) \
+    bad = _parsed_stream(spark, source, max_files, replay_horizon).where(F.col("reason").isNotNull()) \
         .select(*RECORD_ID, "account", "payload", "reason")
     return run_until_done(bad.writeStream.foreachBatch(
         lambda b, i: write_batch(b, f"{out}/quarantine", i)), checkpoint)
 
 
 def run_bank_balance_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                            max_files: int | None = ONE_FILE):
+                            max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
     """Keep balances in the state store; publish JSON updates per changed account."""
-    good = _parsed_stream(spark, source, max_files).where(
+    good = _parsed_stream(spark, source, max_files, replay_horizon).where(
         F.col("account").isNotNull() & F.col("reason").isNull())
     balances = good.groupBy("account").agg(
         F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"), F.max("time").alias("time"))
@@ -216,9 +221,9 @@ def read_balances(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_running_balance_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                               max_files: int | None = ONE_FILE):
+                               max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
     """Emit each account's count, balance and time after every good record."""
-    good = _parsed_stream(spark, source, max_files).where(
+    good = _parsed_stream(spark, source, max_files, replay_horizon).where(
         F.col("account").isNotNull() & F.col("reason").isNull()) \
         .select(*RECORD_ID, "log_time", "account", "amount", "time")
     folded = good.groupBy("account").applyInPandasWithState(
@@ -234,9 +239,9 @@ def read_running_balance(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_transaction_ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                  max_files: int | None = ONE_FILE):
+                                  max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
     """Typed rows and quarantine from one read of each batch."""
-    parsed = _parsed_stream(spark, source, max_files).select(
+    parsed = _parsed_stream(spark, source, max_files, replay_horizon).select(
         *RECORD_ID, "log_time", "account", "payload", "holder", "amount", "time", "reason")
 
     def split(batch: DataFrame, batch_id: int) -> None:
@@ -261,9 +266,9 @@ def read_typed_transactions(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- user table and enrichment
 
 def run_user_table_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          max_files: int | None = ONE_FILE):
+                          max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
     """Merge each batch of user changes into the target table as upserts and deletes."""
-    changes = distinct_stream(read_log_stream(spark, source, "user_changes", max_files)) \
+    changes = distinct_stream(read_log_stream(spark, source, "user_changes", max_files), replay_horizon) \
         .where(F.col("first_name").isNotNull())
     latest = changes.groupBy("first_name").agg(F.max(F.struct(*ARRIVAL, "last_name")).alias("_l"))
     return run_until_done(latest.writeStream.outputMode("update").foreachBatch(
@@ -277,18 +282,18 @@ def read_user_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_purchase_enrichment_stream(spark: SparkSession, changes_source: str, purchases_source: str,
-                                   out: str, checkpoint: str, max_files: int | None = ONE_FILE):
+                                   out: str, checkpoint: str, max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
     """Enrich purchases as of arrival, with the user table kept as keyed state.
 
     Both logs are read in the same micro-batches and grouped by first name;
     each batch's output is written once and feeds both the left and the
     inner log (matches chosen by the joined column).
     """
-    changes = distinct_stream(read_log_stream(spark, changes_source, "user_changes", max_files)) \
+    changes = distinct_stream(read_log_stream(spark, changes_source, "user_changes", max_files), replay_horizon) \
         .where(F.col("first_name").isNotNull()) \
         .select("first_name", *ARRIVAL, F.lit(0).alias("side"), F.lit(None).cast("string").alias("item"),
                 "last_name")
-    purchases = distinct_stream(read_log_stream(spark, purchases_source, "user_purchases", max_files)) \
+    purchases = distinct_stream(read_log_stream(spark, purchases_source, "user_purchases", max_files), replay_horizon) \
         .where(F.col("first_name").isNotNull() & F.col("item").isNotNull()) \
         .select("first_name", *ARRIVAL, F.lit(1).alias("side"), "item",
                 F.lit(None).cast("string").alias("last_name"))
@@ -315,14 +320,14 @@ def read_enriched(spark: SparkSession, out: str, how: str = "left") -> DataFrame
 
 def run_purchase_enrichment_snapshot_stream(spark: SparkSession, changes_source: str,
                                             purchases_source: str, out: str, checkpoint: str,
-                                            max_files: int | None = ONE_FILE):
+                                            max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
     """Enrich each purchase batch against the user table re-read at that batch.
 
     The user changelog folder is read again inside every batch, so changes
     appended since the query started are seen.  This costs a table scan per
     batch; compact the changelog when it grows.
     """
-    purchases = distinct_stream(read_log_stream(spark, purchases_source, "user_purchases", max_files)) \
+    purchases = distinct_stream(read_log_stream(spark, purchases_source, "user_purchases", max_files), replay_horizon) \
         .where(F.col("first_name").isNotNull() & F.col("item").isNotNull()) \
         .select(*RECORD_ID, "log_time", "first_name", "item")
 

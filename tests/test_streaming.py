@@ -34,6 +34,16 @@ def test_word_count_stream_survives_restart_and_late_replay(spark):
     assert got == {"a": 1, "b": 2, "": 1}
 
 
+def test_word_count_stream_with_replay_horizon(spark):
+    base = tempfile.mkdtemp(prefix="wc-horizon-")
+    src, out, ckpt = f"{base}/src", f"{base}/out", f"{base}/ckpt"
+    _append(spark, src, "text_lines", 0, [(0, 1, at(1), None, "a b"), (0, 2, at(2), None, "a")])
+    _append(spark, src, "text_lines", 1, [(0, 1, at(1), None, "a b"), (0, 3, at(3), None, "b")])
+    jobs.run_word_count_stream(spark, f"{src}/*", out, ckpt, replay_horizon="1 day")
+    got = {r.word: r["count"] for r in jobs.read_word_counts(spark, out).collect()}
+    assert got == {"a": 2, "b": 2}
+
+
 def test_colour_stream_retracts_across_batches(spark):
     base = tempfile.mkdtemp(prefix="colour-stream-")
     src, out = f"{base}/src", f"{base}/out"
