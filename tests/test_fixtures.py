@@ -148,13 +148,13 @@ def test_enrichment_final_and_as_of_arrival(spark):
 
 
 def test_purchase_enrichment_job_writes_both_logs(spark):
-    users = [(0, 1, at(1), "piyush", "vaishnav")]
-    buys = [(0, 2, at(2), "piyush", "kafka-streams course"), (0, 3, at(3), "other", "x")]
+    users = [(0, 1, at(1), "alex", "rivera")]
+    buys = [(0, 2, at(2), "alex", "stream course"), (0, 3, at(3), "other", "x")]
     d = write_logs(spark, {"user_changes": users, "user_purchases": buys})
     enrichment.run_enrichment(spark, d, d + "/out")
     inner = spark.read.parquet(d + "/out/enriched_inner").collect()
     left = spark.read.parquet(d + "/out/enriched_left").collect()
-    assert [(r.key, r.value) for r in inner] == [("piyush", "Item: kafka-streams course, Lname: vaishnav")]
+    assert [(r.key, r.value) for r in inner] == [("alex", "Item: stream course, Lname: rivera")]
     assert len(left) == 2
 
 
