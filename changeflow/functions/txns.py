@@ -9,9 +9,9 @@ boolean, null, absent), so the amount and time rules below are exact:
   number its value, ``true`` 1.0, anything else (null, other text, false,
   objects) 0.0.
 * ``time`` must be text ``yyyy-MM-dd HH:mm:ss.SSS`` (three fraction digits,
-  hour 00-23, minute and second 00-59, month 01-12, day 01-31).  A day past the
-  month's end moves to the month's last day, as a lenient local date-time
-  parser does.  Anything else makes the record bad.
+  hour 00-23, minute and second 00-59, month 01-12, day 01-31, year from
+  0001).  A day past the month's end moves to the month's last day, as a
+  lenient local date-time parser does.  Anything else makes the record bad.
 
 Bad records carry a reason, checked in this order: ``not_json`` (not a JSON
 object), ``missing_field`` (no ``balance`` or no ``time``), ``bad_time``.
@@ -26,8 +26,8 @@ NOT_JSON = "not_json"
 MISSING_FIELD = "missing_field"
 BAD_TIME = "bad_time"
 
-# Local date-time text the producer writes: yyyy-MM-dd HH:mm:ss.SSS.
-TIME_PATTERN = (r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) "
+# Local date-time text the producer writes: yyyy-MM-dd HH:mm:ss.SSS (year 0001-9999).
+TIME_PATTERN = (r"^(?!0000)[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) "
                 r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}\z")
 
 # The fold's seed time: an account's time is never before this.
@@ -61,9 +61,9 @@ def local_time(text: Column) -> Column:
     day = F.substring(text, 9, 2).cast("int")
     last_day = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
     secs = F.substring(text, 18, 6).cast("decimal(8,6)")
-    ts = F.make_timestamp_ntz(year, month, F.least(day, last_day),
-                              F.substring(text, 12, 2).cast("int"),
-                              F.substring(text, 15, 2).cast("int"), secs)
+    ts = F.try_make_timestamp_ntz(year, month, F.least(day, last_day),
+                                  F.substring(text, 12, 2).cast("int"),
+                                  F.substring(text, 15, 2).cast("int"), secs)
     return F.when(ok, ts)
 
 

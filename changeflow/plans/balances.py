@@ -308,6 +308,7 @@ c AS (SELECT *,
        WHEN NOT json_exists(po, '$.balance') OR NOT json_exists(po, '$.time') THEN 'missing_field'
        WHEN json_type(po, '$.time') <> 'VARCHAR'
             OR NOT regexp_matches(ttext, '^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}$')
+            OR substr(ttext, 1, 4) = '0000'
             THEN 'bad_time' END AS reason
   FROM k),
 g AS (SELECT log_partition, log_offset, log_time, account, payload,

@@ -92,6 +92,7 @@ TXNS = [  # (offset, minutes, account, payload)
     (15, 15, "c", "[1, 2]"),
     (16, 16, "c", None),
     (17, 17, "A", _txn("A", "1.0", "2024-03-02 00:00:00.000")),
+    (18, 18, "c", _txn("c", "1.0", "0000-01-01 00:00:00.000")),
 ]
 
 
@@ -107,7 +108,7 @@ def test_bank_balance_fold_and_bad_records(spark):
     }
     bad = {r.log_offset: r.reason for r in balances.transaction_quarantine(spark, d).collect()}
     assert bad == {10: "bad_time", 11: "bad_time", 12: "bad_time", 13: "missing_field",
-                   14: "not_json", 15: "not_json"}
+                   14: "not_json", 15: "not_json", 18: "bad_time"}
     ingest = {r.log_offset: (r.holder, r.amount, r.time) for r in balances.transaction_ingest(spark, d).collect()}
     assert ingest[6] == ("c", 12.5, dt.datetime(2024, 2, 29, 10))
     assert ingest[5][1] == 7.0 and sorted(ingest) == [1, 2, 3, 4, 5, 6, 7, 8, 9, 17]
