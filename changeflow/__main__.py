@@ -47,8 +47,8 @@ STREAMS = {
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="changeflow")
     sub = parser.add_subparsers(dest="cmd", required=True)
-    for cmd in ("word-count", "favourite-colour", "parse-votes", "bank-balance", "ingest-transactions",
-                "enrich", "compact-users", "copy-log"):
+    for cmd in ("word-count", "favourite-colour", "parse-votes", "bank-balance",
+                "ingest-transactions", "enrich", "compact-users", "copy-log"):
         p = sub.add_parser(cmd)
         p.add_argument("--logs", required=True)
         p.add_argument("--out", required=True)
@@ -90,14 +90,14 @@ def main(argv: list[str] | None = None) -> None:
         audit.run_log_copy(spark, args.logs, args.out, args.log)
     elif args.cmd == "query":
         BATCH_QUERIES[args.name](spark, args.logs).write.mode("overwrite").parquet(args.out)
-    elif args.job == "enrich":
-        jobs.run_purchase_enrichment_stream(spark, args.changes, args.purchases, args.out,
-                                            args.checkpoint, args.max_files, args.replay_horizon)
-    elif args.job == "enrich-snapshot":
-        jobs.run_purchase_enrichment_snapshot_stream(spark, args.changes, args.purchases, args.out,
-                                                     args.checkpoint, args.max_files, args.replay_horizon)
     else:
-        STREAMS[args.job](spark, args.source, args.out, args.checkpoint, args.max_files, args.replay_horizon)
+        run = (args.checkpoint, args.max_files, args.replay_horizon)
+        if args.job == "enrich":
+            jobs.run_purchase_enrichment_stream(spark, args.changes, args.purchases, args.out, *run)
+        elif args.job == "enrich-snapshot":
+            jobs.run_purchase_enrichment_snapshot_stream(spark, args.changes, args.purchases, args.out, *run)
+        else:
+            STREAMS[args.job](spark, args.source, args.out, *run)
     if result is not None:
         print(json.dumps(result))
 

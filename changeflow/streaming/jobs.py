@@ -17,8 +17,8 @@ the de-duplication state expire; by default it is exact and unbounded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.txns import parse_variant, payload_fields, seed_time
@@ -33,19 +33,28 @@ from changeflow.streaming.io import (distinct_stream, latest_updates, read_batch
                                      run_until_done, write_batch)
 
 ONE_FILE = 1
+Horizon = str | None
+
+
+def _records(spark: SparkSession, source: str, log: str, max_files: int | None,
+             replay_horizon: Horizon) -> DataFrame:
+    """The log's records as a stream, each once."""
+    return distinct_stream(read_log_stream(spark, source, log, max_files), replay_horizon)
 
 
 # ---------------------------------------------------------------- words
 
 def run_word_count_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
+                          max_files: int | None = ONE_FILE,
+                          replay_horizon: Horizon = None):
     """Maintain word counts; publish each batch's changed words as a long-valued changelog.
 
     Null lines are bad records, counted per batch in the query's observed
     metrics (``text_lines_bad``).
     """
-    lines = distinct_stream(read_log_stream(spark, source, "text_lines", max_files), replay_horizon)
-    lines = lines.observe("text_lines_bad", F.count(F.when(F.col("line").isNull(), 1)).alias("null_line"))
+    lines = _records(spark, source, "text_lines", max_files, replay_horizon)
+    bad_lines = F.count(F.when(F.col("line").isNull(), 1)).alias("null_line")
+    lines = lines.observe("text_lines_bad", bad_lines)
     counts = count_words(lines)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -64,14 +73,15 @@ def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- colours
 
 def _vote_moves(spark: SparkSession, source: str, max_files: int | None,
-                replay_horizon: str | None = None) -> DataFrame:
-    votes = parse_votes(distinct_stream(read_log_stream(spark, source, "colour_votes", max_files), replay_horizon))
+                replay_horizon: Horizon = None) -> DataFrame:
+    votes = parse_votes(_records(spark, source, "colour_votes", max_files, replay_horizon))
     return votes.groupBy("user").applyInPandasWithState(
         S.colour_moves, S.MOVE_SCHEMA, S.MOVE_STATE, "append", "NoTimeout")
 
 
 def run_favourite_colour_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
+                                max_files: int | None = ONE_FILE,
+                                replay_horizon: Horizon = None):
     """Maintain colour counts with retractions; publish changed colours per batch.
 
     Per-user state holds the current colour; each vote emits -1 for the old
@@ -86,8 +96,8 @@ def run_favourite_colour_stream(spark: SparkSession, source: str, out: str, chec
     counts = deltas.groupBy("colour").agg(F.sum("delta").cast("bigint").alias("count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(F.col("colour").alias("key"), long_to_bytes("count").alias("value")),
-                    f"{out}/colour_counts", batch_id)
+        changed = batch.select(F.col("colour").alias("key"), long_to_bytes("count").alias("value"))
+        write_batch(changed, f"{out}/colour_counts", batch_id)
 
     return run_until_done(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
 
@@ -99,13 +109,14 @@ def read_colour_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_vote_current_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                            max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
+                            max_files: int | None = ONE_FILE,
+                            replay_horizon: Horizon = None):
     """Upsert each user's latest valid vote into the target table, batch by batch.
 
     A streaming ``max`` over an arrival-ordered struct keeps each user's
     latest vote in the state store; a stale vote never replaces a newer one.
     """
-    votes = parse_votes(distinct_stream(read_log_stream(spark, source, "colour_votes", max_files), replay_horizon))
+    votes = parse_votes(_records(spark, source, "colour_votes", max_files, replay_horizon))
     latest = votes.groupBy("user").agg(F.max(F.struct(*ARRIVAL, "colour")).alias("_l"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -116,11 +127,13 @@ def run_vote_current_stream(spark: SparkSession, source: str, out: str, checkpoi
 
 def read_vote_current(spark: SparkSession, out: str) -> DataFrame:
     rows = read_batches(spark, f"{out}/vote_current")
-    return latest_updates(rows, ["user"], ARRIVAL, ["colour", "log_time"]).select("user", "colour", "log_time")
+    table = latest_updates(rows, ["user"], ARRIVAL, ["colour", "log_time"])
+    return table.select("user", "colour", "log_time")
 
 
 def run_colour_count_history_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                    max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
+                                    max_files: int | None = ONE_FILE,
+                                    replay_horizon: Horizon = None):
     """Emit every colour count change (departure, then arrival) while votes stream in.
 
     User colours live in the state store.  Colour counts are carried from
@@ -136,13 +149,15 @@ def run_colour_count_history_stream(spark: SparkSession, source: str, out: str,
                        .select(*keys, F.lit(0).alias("step"), F.col("old_colour").alias("colour"),
                                F.lit(-1).alias("delta"))
                        .unionByName(batch.select(*keys, F.lit(1).alias("step"),
-                                                 F.col("new_colour").alias("colour"), F.lit(1).alias("delta"))))
+                                                 F.col("new_colour").alias("colour"),
+                                                 F.lit(1).alias("delta"))))
         carried = _carried_counts(spark, f"{out}/colour_state", batch_id)
         within = running(events, ["colour"], ["log_time", "log_partition", "log_offset", "step"],
                          {"within": ("sum", F.col("delta"))})
         history = (within.join(F.broadcast(carried), "colour", "left")
                    .select(*keys, F.col("step").cast("int").alias("step"), "colour",
-                           (F.coalesce("carried", F.lit(0)) + F.col("within")).cast("bigint").alias("count")))
+                           (F.coalesce("carried", F.lit(0)) + F.col("within"))
+                           .cast("bigint").alias("count")))
         history = history.persist()
         try:
             write_batch(history, f"{out}/colour_history", batch_id)
@@ -179,36 +194,39 @@ def read_colour_history(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- balances
 
 def _parsed_stream(spark: SparkSession, source: str, max_files: int | None,
-                   replay_horizon: str | None = None) -> DataFrame:
+                   replay_horizon: Horizon = None) -> DataFrame:
     raw = read_log_stream(spark, source, "account_txns", max_files).where(F.col("payload").isNotNull())
     raw = distinct_stream(raw, replay_horizon).withColumn("_v", parse_variant("payload"))
-    fields = payload_fields(F.col("_v"))
-    return raw.select(*RECORD_ID, "log_time", "account", "payload", *[c.alias(n) for n, c in fields.items()])
+    fields = [c.alias(n) for n, c in payload_fields(F.col("_v")).items()]
+    return raw.select(*RECORD_ID, "log_time", "account", "payload", *fields)
 
 
 def run_transaction_quarantine_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                      max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
+                                      max_files: int | None = ONE_FILE,
+                                      replay_horizon: Horizon = None):
     """Write unreadable transaction payloads, with the reason, per batch."""
-    bad = _parsed_stream(spark, source, max_files, replay_horizon).where(F.col("reason").isNotNull()) \
-        .select(*RECORD_ID, "account", "payload", "reason")
+    parsed = _parsed_stream(spark, source, max_files, replay_horizon)
+    bad = parsed.where(F.col("reason").isNotNull()).select(*RECORD_ID, "account", "payload", "reason")
     return run_until_done(bad.writeStream.foreachBatch(
         lambda b, i: write_batch(b, f"{out}/quarantine", i)), checkpoint)
 
 
 def run_bank_balance_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                            max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
+                            max_files: int | None = ONE_FILE,
+                            replay_horizon: Horizon = None):
     """Keep balances in the state store; publish JSON updates per changed account."""
     good = _parsed_stream(spark, source, max_files, replay_horizon).where(
         F.col("account").isNotNull() & F.col("reason").isNull())
-    balances = good.groupBy("account").agg(
-        F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"), F.max("time").alias("time"))
+    balances = good.groupBy("account").agg(F.count(F.lit(1)).alias("count"),
+                                           F.sum("amount").alias("balance"), F.max("time").alias("time"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         value = balance_json(F.col("count"), F.col("balance"), F.greatest("time", seed_time()))
         write_batch(batch.select(F.col("account").alias("key"), value.alias("value")),
                     f"{out}/balances", batch_id)
 
-    return run_until_done(balances.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    writer = balances.writeStream.outputMode("update").foreachBatch(publish)
+    return run_until_done(writer, checkpoint)
 
 
 def read_balances(spark: SparkSession, out: str) -> DataFrame:
@@ -221,7 +239,8 @@ def read_balances(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_running_balance_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                               max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
+                               max_files: int | None = ONE_FILE,
+                               replay_horizon: Horizon = None):
     """Emit each account's count, balance and time after every good record."""
     good = _parsed_stream(spark, source, max_files, replay_horizon).where(
         F.col("account").isNotNull() & F.col("reason").isNull()) \
@@ -239,7 +258,8 @@ def read_running_balance(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_transaction_ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                  max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
+                                  max_files: int | None = ONE_FILE,
+                                  replay_horizon: Horizon = None):
     """Typed rows and quarantine from one read of each batch."""
     parsed = _parsed_stream(spark, source, max_files, replay_horizon).select(
         *RECORD_ID, "log_time", "account", "payload", "holder", "amount", "time", "reason")
@@ -266,13 +286,16 @@ def read_typed_transactions(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- user table and enrichment
 
 def run_user_table_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
+                          max_files: int | None = ONE_FILE,
+                          replay_horizon: Horizon = None):
     """Merge each batch of user changes into the target table as upserts and deletes."""
-    changes = distinct_stream(read_log_stream(spark, source, "user_changes", max_files), replay_horizon) \
+    changes = _records(spark, source, "user_changes", max_files, replay_horizon) \
         .where(F.col("first_name").isNotNull())
     latest = changes.groupBy("first_name").agg(F.max(F.struct(*ARRIVAL, "last_name")).alias("_l"))
-    return run_until_done(latest.writeStream.outputMode("update").foreachBatch(
-        lambda b, i: write_batch(b.select("first_name", "_l.*"), f"{out}/user_table", i)), checkpoint)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("first_name", "_l.*"), f"{out}/user_table", batch_id)
+
+    return run_until_done(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
 def read_user_table(spark: SparkSession, out: str) -> DataFrame:
@@ -282,18 +305,19 @@ def read_user_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_purchase_enrichment_stream(spark: SparkSession, changes_source: str, purchases_source: str,
-                                   out: str, checkpoint: str, max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
+                                   out: str, checkpoint: str, max_files: int | None = ONE_FILE,
+                                   replay_horizon: Horizon = None):
     """Enrich purchases as of arrival, with the user table kept as keyed state.
 
     Both logs are read in the same micro-batches and grouped by first name;
     each batch's output is written once and feeds both the left and the
     inner log (matches chosen by the joined column).
     """
-    changes = distinct_stream(read_log_stream(spark, changes_source, "user_changes", max_files), replay_horizon) \
+    changes = _records(spark, changes_source, "user_changes", max_files, replay_horizon) \
         .where(F.col("first_name").isNotNull()) \
-        .select("first_name", *ARRIVAL, F.lit(0).alias("side"), F.lit(None).cast("string").alias("item"),
-                "last_name")
-    purchases = distinct_stream(read_log_stream(spark, purchases_source, "user_purchases", max_files), replay_horizon) \
+        .select("first_name", *ARRIVAL, F.lit(0).alias("side"),
+                F.lit(None).cast("string").alias("item"), "last_name")
+    purchases = _records(spark, purchases_source, "user_purchases", max_files, replay_horizon) \
         .where(F.col("first_name").isNotNull() & F.col("item").isNotNull()) \
         .select("first_name", *ARRIVAL, F.lit(1).alias("side"), "item",
                 F.lit(None).cast("string").alias("last_name"))
@@ -320,14 +344,15 @@ def read_enriched(spark: SparkSession, out: str, how: str = "left") -> DataFrame
 
 def run_purchase_enrichment_snapshot_stream(spark: SparkSession, changes_source: str,
                                             purchases_source: str, out: str, checkpoint: str,
-                                            max_files: int | None = ONE_FILE, replay_horizon: str | None = None):
+                                            max_files: int | None = ONE_FILE,
+        replay_horizon: Horizon = None):
     """Enrich each purchase batch against the user table re-read at that batch.
 
     The user changelog folder is read again inside every batch, so changes
     appended since the query started are seen.  This costs a table scan per
     batch; compact the changelog when it grows.
     """
-    purchases = distinct_stream(read_log_stream(spark, purchases_source, "user_purchases", max_files), replay_horizon) \
+    purchases = _records(spark, purchases_source, "user_purchases", max_files, replay_horizon) \
         .where(F.col("first_name").isNotNull() & F.col("item").isNotNull()) \
         .select(*RECORD_ID, "log_time", "first_name", "item")
 

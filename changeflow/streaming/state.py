@@ -48,7 +48,8 @@ def _newer(pdf: pd.DataFrame, state: GroupState) -> tuple[pd.DataFrame, tuple |
     return pdf[newer], saved
 
 
-def colour_moves(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def colour_moves(key: tuple, chunks: Iterator[pd.DataFrame],
+                 state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit ``(old_colour, new_colour)`` per valid vote; keep the user's colour as state.
 
     A vote older than the stored one is stale and ignored.
@@ -74,7 +75,8 @@ RUNNING_SCHEMA = ("log_partition int, log_offset bigint, account string, count b
 RUNNING_STATE = "count bigint, balance double, max_time timestamp_ntz"
 
 
-def running_balance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def running_balance(key: tuple, chunks: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold an account's records in arrival order, emitting the state after each."""
     pdf = pd.concat(list(chunks), ignore_index=True).sort_values(ARRIVAL, kind="stable")
     count0, balance0, max0 = state.get if state.exists else (0, 0.0, None)
@@ -98,7 +100,8 @@ ENRICH_SCHEMA = ("log_partition int, log_offset bigint, log_time timestamp, firs
 ENRICH_STATE = "last_name string, time_us bigint, log_partition int, log_offset bigint"
 
 
-def enrich_on_arrival(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def enrich_on_arrival(key: tuple, chunks: Iterator[pd.DataFrame],
+                      state: GroupState) -> Iterator[pd.DataFrame]:
     """Apply a key's changes and look up its purchases in arrival order.
 
     Changes (``side`` 0) come before purchases (``side`` 1) at equal
