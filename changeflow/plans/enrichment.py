@@ -90,6 +90,16 @@ def user_table_current(spark: SparkSession, logs_dir: str) -> DataFrame:
     return user_table(change_records(spark, logs_dir))
 
 
+def deleted_users(spark: SparkSession, logs_dir: str) -> DataFrame:
+    """Users whose last change is a delete: ``first_name`` and the delete's ``log_time``.
+
+    The complement of the current table among all keys ever seen; a user who
+    was deleted and came back is not here.
+    """
+    latest = latest_by_key(change_records(spark, logs_dir), "first_name", ["last_name"])
+    return latest.where(F.col("last_name").isNull()).select("first_name", F.col("log_time").alias("deleted_at"))
+
+
 def user_changes_compact(spark: SparkSession, logs_dir: str) -> DataFrame:
     """Only each key's last change, tombstones and original offsets kept."""
     c = compact(change_records(spark, logs_dir), "first_name")
@@ -241,7 +251,7 @@ def run_compaction(spark: SparkSession, logs_dir: str, out_dir: str) -> None:
 
 # Queries of this module: functions of (spark, logs_dir) returning a DataFrame.
 QUERIES = (
-    "user_table_current", "user_changes_compact", "user_table_as_of", "user_table_history",
+    "user_table_current", "deleted_users", "user_changes_compact", "user_table_as_of", "user_table_history",
     "users_per_surname", "user_table_merge", "user_change_stats", "purchase_enrichment",
     "purchase_enrichment_live", "purchase_enrichment_inner",
     "purchase_enrichment_live_inner", "unmatched_purchases", "enrichment_drift", "purchase_buyer_summary",
@@ -331,3 +341,7 @@ PURCHASE_ENRICHMENT_INNER_SQL = PURCHASE_ENRICHMENT_SQL.replace(
     "FROM p LEFT JOIN cur USING (first_name)", "FROM p JOIN cur USING (first_name)")
 
 PURCHASE_ENRICHMENT_LIVE_INNER_SQL = PURCHASE_ENRICHMENT_LIVE_SQL.replace("FROM live", "FROM live WHERE last_name IS NOT NULL")
+
+DELETED_USERS_SQL = CHANGES_SQL + """
+SELECT first_name, log_time AS deleted_at FROM l WHERE rn = 1 AND last_name IS NULL
+"""

@@ -42,6 +42,7 @@ CASES = [
     (enrichment.user_table_current, enrichment.USER_TABLE_CURRENT_SQL, ["first_name"]),
     (enrichment.user_table_merge, enrichment.USER_TABLE_CURRENT_SQL, ["first_name"]),
     (enrichment.user_table_as_of, enrichment.USER_TABLE_AS_OF_SQL, ["first_name"]),
+    (enrichment.deleted_users, enrichment.DELETED_USERS_SQL, ["first_name"]),
     (enrichment.user_changes_compact, enrichment.USER_CHANGES_COMPACT_SQL, ["first_name"]),
     (enrichment.user_table_history, enrichment.USER_TABLE_HISTORY_SQL, ["from_partition", "from_offset"]),
     (enrichment.users_per_surname, enrichment.USERS_PER_SURNAME_SQL, ["last_name"]),
