@@ -3,17 +3,23 @@
 A plain ``Window.partitionBy(key).orderBy(order)`` puts every row of a key in
 one task.  When one account, user or colour holds a large share of all
 records, that task holds the same share of the data.  :func:`running` splits
-each key's rows into ordered *buckets* (by default fixed slices of
-``log_time``) and computes the prefix in two levels:
+each key's rows into ordered *buckets* and computes the prefix in two levels:
 
 1. per (key, bucket) totals, aggregated partially on the map side;
-2. the carried-in value of every bucket: a window over the few bucket rows of
-   each key (a month of one-minute buckets is at most 44,640 rows for even the
-   hottest key);
+2. the carried-in value of every bucket: a window over the bucket rows of
+   each key (at most one row per bucket);
 3. the rows joined to their bucket's carried value, and a window partitioned
    by (key, bucket) adds the running value inside the bucket.  The join and
    this window share one hash partitioning, so the rows are shuffled once.
 
+By default the buckets adapt to the data: rows are range-partitioned by
+``(key, order)`` - Spark samples the input to cut balanced ranges - and the
+range number is the bucket.  It rises with ``order`` inside a key, a small key
+sits in one range, and a key holding a third of all rows spans about a third
+of the ranges, whether its records are spread over a month or packed into a
+burst.  A fixed bucket column (for example :func:`time_bucket`) can be given
+instead.
+
 Only associative aggregates are allowed: ``count``, ``sum``, ``max``, ``min``.
 ``max`` over a struct that starts with the order columns gives "the latest
 value so far", which is how as-of lookups and "previous value" use this.
@@ -28,9 +34,7 @@ from pyspark.sql import functions as F
 
 from changeflow.session import materialize
 
-# Width of the default time buckets.  Finer buckets split a hot key into
-# smaller tasks; the bucket totals never exceed the number of records, and a
-# month of buckets is a small window for the hottest key.
+# Width of time buckets built by :func:`time_bucket`.
 DEFAULT_BUCKET_SECONDS = 10
 
 _AGG = {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}
@@ -53,25 +57,35 @@ def _combine(kind: str, carried: Column, within: Column) -> Column:
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
             measures: dict[str, tuple[str, Column]], bucket: Column | None = None,
-            inclusive: bool = True, reuse_input: bool = True) -> DataFrame:
+            inclusive: bool = True, reuse_input: bool = True, ranges: int | None = None) -> DataFrame:
     """Add running aggregates over each key's rows in ``order``.
 
     ``measures`` maps an output column name to ``(kind, expression)``.  With
     ``inclusive`` the value includes the row itself, otherwise it covers only
     the rows strictly before it (counts and sums then start at 0, max/min at
-    null).  ``bucket`` must be non-decreasing along ``order`` within a key;
-    it defaults to ten-second slices of ``log_time``.  Keys must not be null.
+    null).  ``bucket``, when given, must be non-decreasing along ``order``
+    within a key; by default buckets are balanced ranges of ``(key, order)``
+    (``ranges`` of them, default the session's shuffle partitions).  Keys
+    must not be null.
 
     The input feeds both the bucket totals and the rows.  With
     ``reuse_input`` it is written once to the checkpoint folder and both
-    branches read it, instead of computing it twice.
+    branches read it, instead of computing it twice; range buckets are always
+    written once, so that every branch sees the same ranges.
     """
     keys = list(keys)
-    bucket = time_bucket() if bucket is None else bucket
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     names = {name: f"_m_{i}" for i, name in enumerate(measures)}
 
-    base = df.withColumn("_bucket", bucket)
+    if bucket is None:
+        spark = df.sparkSession
+        ranges = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                               spark.sparkContext.defaultParallelism)
+        base = (df.repartitionByRange(ranges, *[F.col(k) for k in keys], *order_cols)
+                  .withColumn("_bucket", F.spark_partition_id()))
+        reuse_input = True
+    else:
+        base = df.withColumn("_bucket", bucket)
     for name, (_, expr) in measures.items():
         base = base.withColumn(names[name], expr)
     if reuse_input:

@@ -19,8 +19,6 @@ from changeflow.plans.balances import parsed_log, records_where
 from changeflow.session import materialize, work_dir
 from changeflow.sources.logs import LOG_FIELDS, log_schema, read_log, read_records
 
-# Offsets per range in the running max of ``offset_gap_report``.
-OFFSET_RANGE = 100_000
 # Logs whose key column is a real key (the other two carry producer tags).
 KEYED_LOGS = {"account_txns": "account", "user_changes": "first_name", "user_purchases": "first_name"}
 
@@ -39,17 +37,16 @@ def delivery_duplicates(spark: SparkSession, logs_dir: str, log: str) -> DataFra
                 (F.col("rows") - F.col("records")).alias("replayed"))
 
 
-def offset_gaps(records: DataFrame, offset_range: int = OFFSET_RANGE) -> DataFrame:
+def offset_gaps(records: DataFrame) -> DataFrame:
     """Offset range, missing offsets and late records per ``(log, log_partition)``.
 
     ``records`` holds distinct ``log, log_partition, log_offset, log_time``.  A
     record is late when some smaller offset of its partition has a later
-    time: a running max of ``log_time`` in offset order, split into offset
-    ranges so a large partition is not one task.
+    time: a running max of ``log_time`` in offset order, split into balanced
+    offset ranges so a large partition is not one task.
     """
     scanned = running(records, ["log", "log_partition"], ["log_offset"],
-                      {"_before": ("max", F.col("log_time"))},
-                      bucket=F.floor(F.col("log_offset") / F.lit(offset_range)), inclusive=False)
+                      {"_before": ("max", F.col("log_time"))}, inclusive=False)
     return scanned.groupBy("log", "log_partition").agg(
         F.min("log_offset").alias("first_offset"), F.max("log_offset").alias("last_offset"),
         F.count(F.lit(1)).alias("records"),

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.operators.joins import asof_join, lookup_join
-from changeflow.operators.running import running, time_bucket
+from changeflow.operators.running import running
 from changeflow.operators.tables import current_table, latest_by_key, regroup_count
 from changeflow.session import work_dir
 from changeflow.sources.logs import ARRIVAL, compact, read_records, utc_instant, write_log
@@ -130,7 +130,7 @@ def user_table_history(spark: SparkSession, logs_dir: str) -> DataFrame:
     reverse = [F.col(c).desc() for c in ARRIVAL]
     nxt = running(marks, ["first_name"], reverse,
                   {"_next": ("min", F.struct(*[F.col(c) for c in ARRIVAL]))},
-                  bucket=-time_bucket(), inclusive=False)
+                  inclusive=False)
     return nxt.where(F.col("last_name").isNotNull()).select(
         "first_name", "last_name",
         F.col("log_partition").alias("from_partition"), F.col("log_offset").alias("from_offset"),

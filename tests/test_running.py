@@ -16,10 +16,11 @@ def test_running_matches_brute_force(spark):
         key = "hot" if rnd.random() < 0.5 else f"k{rnd.randrange(12)}"
         rows.append((key, rnd.randrange(50), i, rnd.choice([None, rnd.randrange(-5, 9)])))
     df = spark.createDataFrame(rows, "k string, b long, seq long, v long")
-    for inclusive in (True, False):
-        got = running(df, ["k"], ["b", "seq"], {
-            "n": ("count", F.lit(1)), "s": ("sum", F.col("v")), "mx": ("max", F.col("v")),
-            "mn": ("min", F.col("seq"))}, bucket=F.floor(F.col("b") / 7), inclusive=inclusive).collect()
+    measures = {"n": ("count", F.lit(1)), "s": ("sum", F.col("v")), "mx": ("max", F.col("v")),
+                "mn": ("min", F.col("seq"))}
+    cases = [dict(bucket=F.floor(F.col("b") / 7)), dict(ranges=7), dict()]
+    for inclusive, how in [(inc, how) for inc in (True, False) for how in cases]:
+        got = running(df, ["k"], ["b", "seq"], measures, inclusive=inclusive, **how).collect()
         by_key = {}
         for r in sorted(rows, key=lambda r: (r[1], r[2])):
             by_key.setdefault(r[0], []).append(r)
@@ -31,3 +32,12 @@ def test_running_matches_brute_force(spark):
                 expect[r[2]] = (len(part), sum(vals), max(vals) if vals else None,
                                 min((x[2] for x in part), default=None))
         assert {r.seq: (r.n, r.s, r.mx, r.mn) for r in got} == expect
+
+
+def test_reverse_order_with_range_buckets(spark):
+    rows = [("hot", i) for i in range(300)] + [("cold", i) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, seq long")
+    got = running(df, ["k"], [F.col("seq").desc()], {"after": ("min", F.col("seq"))},
+                  inclusive=False, ranges=9).collect()
+    expect = {(k, s): (s + 1 if s + 1 < (300 if k == "hot" else 5) else None) for k, s in rows}
+    assert {(r.k, r.seq): r.after for r in got} == expect
