@@ -14,6 +14,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
@@ -106,29 +107,34 @@ def enrich_on_arrival(key: tuple, chunks: Iterator[pd.DataFrame],
 
     Changes (``side`` 0) come before purchases (``side`` 1) at equal
     ``log_time``.  A change older than the stored one is ignored, so a stale
-    upsert never overwrites a newer value or undoes a delete.
+    upsert never overwrites a newer value or undoes a delete.  Each purchase
+    takes the value of the last applied change at or before it, found with a
+    running maximum of change positions rather than a loop over rows.
     """
     pdf = pd.concat(list(chunks), ignore_index=True).sort_values(
-        ["log_time", "side", "log_partition", "log_offset"], kind="stable")
+        ["log_time", "side", "log_partition", "log_offset"], kind="stable").reset_index(drop=True)
+    us = _micros(pdf["log_time"]).to_numpy()
+    part = pdf["log_partition"].to_numpy()
+    off = pdf["log_offset"].to_numpy()
+    applied = (pdf["side"] == 0).to_numpy()
     if state.exists:
-        value, t, p, o = state.get
-        current = (t, p, o)
-        known = True
-    else:
-        value, current, known = None, None, False
-    pdf = pdf.assign(us=_micros(pdf["log_time"]))
-    out = []
-    for row in pdf.itertuples(index=False):
-        if row.side == 0:
-            order = (row.us, row.log_partition, row.log_offset)
-            if current is None or order > current:
-                value, current, known = row.last_name, order, True
-        else:
-            out.append((row.log_partition, row.log_offset, row.log_time, row.first_name, row.item,
-                        value if known else None, known))
-    if current is not None:
-        state.update((value, int(current[0]), int(current[1]), int(current[2])))
-    if out:
-        yield pd.DataFrame(out, columns=["log_partition", "log_offset", "log_time", "first_name",
-                                         "item", "last_name", "known"]).astype(
-            {"log_partition": "int32", "log_offset": "int64"})
+        saved_value, t, p, o = state.get
+        applied &= (us > t) | ((us == t) & ((part > p) | ((part == p) & (off > o))))
+    positions = np.where(applied, np.arange(len(pdf)), -1)
+    last = np.maximum.accumulate(positions) if len(pdf) else positions
+    names = pdf["last_name"].to_numpy(dtype=object)
+    from_batch = last >= 0
+    value = np.where(from_batch, names[np.maximum(last, 0)], saved_value if state.exists else None)
+    known = from_batch | state.exists
+    if applied.any():
+        i = int(np.flatnonzero(applied)[-1])
+        state.update((names[i], int(us[i]), int(part[i]), int(off[i])))
+    buys = (pdf["side"] == 1).to_numpy()
+    if buys.any():
+        yield pd.DataFrame({
+            "log_partition": pdf["log_partition"][buys].astype("int32"),
+            "log_offset": pdf["log_offset"][buys].astype("int64"),
+            "log_time": pdf["log_time"][buys], "first_name": pdf["first_name"][buys],
+            "item": pdf["item"][buys],
+            "last_name": pd.Series(value[buys], dtype=object, index=pdf.index[buys]).where(known[buys], None),
+            "known": known[buys]})
