@@ -131,10 +131,9 @@ def enrich_on_arrival(key: tuple, chunks: Iterator[pd.DataFrame],
         state.update((names[i], int(us[i]), int(part[i]), int(off[i])))
     buys = (pdf["side"] == 1).to_numpy()
     if buys.any():
+        surname = pd.Series(value[buys], dtype=object, index=pdf.index[buys]).where(known[buys], None)
         yield pd.DataFrame({
             "log_partition": pdf["log_partition"][buys].astype("int32"),
             "log_offset": pdf["log_offset"][buys].astype("int64"),
             "log_time": pdf["log_time"][buys], "first_name": pdf["first_name"][buys],
-            "item": pdf["item"][buys],
-            "last_name": pd.Series(value[buys], dtype=object, index=pdf.index[buys]).where(known[buys], None),
-            "known": known[buys]})
+            "item": pdf["item"][buys], "last_name": surname, "known": known[buys]})
