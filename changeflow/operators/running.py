@@ -64,9 +64,11 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     ``inclusive`` the value includes the row itself, otherwise it covers only
     the rows strictly before it (counts and sums then start at 0, max/min at
     null).  ``bucket``, when given, must be non-decreasing along ``order``
-    within a key; by default buckets are balanced ranges of ``(key, order)``
-    (``ranges`` of them, default the session's shuffle partitions).  Keys
-    must not be null.
+    within a key; by default buckets are balanced ranges of ``(key, order)``:
+    ``ranges`` of them, or by default as many as the shuffle partitions, with
+    adaptive execution merging adjacent small ranges up to its advisory
+    partition size (merged ranges stay contiguous, so the bucket still rises
+    with ``order``).  Keys must not be null.
 
     The input feeds both the bucket totals and the rows.  With
     ``reuse_input`` it is written once to the checkpoint folder and both
@@ -78,11 +80,10 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     names = {name: f"_m_{i}" for i, name in enumerate(measures)}
 
     if bucket is None:
-        spark = df.sparkSession
-        ranges = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                               spark.sparkContext.defaultParallelism)
-        base = (df.repartitionByRange(ranges, *[F.col(k) for k in keys], *order_cols)
-                  .withColumn("_bucket", F.spark_partition_id()))
+        sort_keys = [F.col(k) for k in keys] + order_cols
+        ranged = (df.repartitionByRange(ranges, *sort_keys) if ranges
+                  else df.repartitionByRange(*sort_keys))
+        base = ranged.withColumn("_bucket", F.spark_partition_id())
         reuse_input = True
     else:
         base = df.withColumn("_bucket", bucket)

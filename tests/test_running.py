@@ -41,3 +41,27 @@ def test_reverse_order_with_range_buckets(spark):
                   inclusive=False, ranges=9).collect()
     expect = {(k, s): (s + 1 if s + 1 < (300 if k == "hot" else 5) else None) for k, s in rows}
     assert {(r.k, r.seq): r.after for r in got} == expect
+
+
+def test_adaptive_ranges_match_brute_force(spark):
+    rows = [("hot", i % 37, i, i % 5) for i in range(2000)] + [(f"k{i % 9}", i % 11, 5000 + i, 1) for i in range(90)]
+    df = spark.createDataFrame(rows, "k string, b long, seq long, v long")
+    conf = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8kb",
+            "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}
+    old = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        got = running(df, ["k"], ["b", "seq"], {"s": ("sum", F.col("v"))}).collect()
+        ranged = df.repartitionByRange("k", "b", "seq").select(F.spark_partition_id().alias("r"), "k")
+        buckets = {r.k: r.n for r in ranged.groupBy("k").agg(F.countDistinct("r").alias("n")).collect()}
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert buckets["hot"] > 1  # the hot key is split over several ranges
+    expect, total = {}, {}
+    for k, b, seq, v in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        total[k] = total.get(k, 0) + v
+        expect[seq] = total[k]
+    assert {r.seq: r.s for r in got} == expect
