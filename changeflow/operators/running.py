@@ -57,7 +57,8 @@ def _combine(kind: str, carried: Column, within: Column) -> Column:
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
             measures: dict[str, tuple[str, Column]], bucket: Column | None = None,
-            inclusive: bool = True, reuse_input: bool = True, ranges: int | None = None) -> DataFrame:
+            inclusive: bool = True, reuse_input: bool = True,
+            ranges: int | None = None) -> DataFrame:
     """Add running aggregates over each key's rows in ``order``.
 
     ``measures`` maps an output column name to ``(kind, expression)``.  With
