@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions import votes as V
 from changeflow.operators.running import running
+from changeflow.plans import balances, colours
 from changeflow.plans.balances import parsed_log, records_where
 from changeflow.session import materialize, work_dir
 from changeflow.sources.logs import LOG_FIELDS, log_schema, read_log, read_records
@@ -160,3 +161,11 @@ HOT_KEYS_SQL = "\nUNION ALL\n".join(
     f"sum(count(*)) OVER () AS total FROM (SELECT DISTINCT log_partition, log_offset, {key} FROM {log}) GROUP BY {key}) "
     f"WHERE key IS NOT NULL) WHERE rank <= 10"
     for log, key in KEYED_LOGS.items())
+
+BAD_RECORD_SUMMARY_SQL = (
+    "SELECT 'text_lines' AS log, 'null_line' AS reason, count(*)::BIGINT AS records "
+    "FROM (SELECT DISTINCT log_partition, log_offset FROM text_lines WHERE line IS NULL) HAVING count(*) > 0"
+    "\nUNION ALL\nSELECT 'colour_votes', reason, count(*)::BIGINT FROM ("
+    + colours.VOTE_QUARANTINE_SQL + ") GROUP BY reason"
+    "\nUNION ALL\nSELECT 'account_txns', reason, count(*)::BIGINT FROM ("
+    + balances.TRANSACTION_QUARANTINE_SQL + ") GROUP BY reason")

@@ -289,3 +289,18 @@ p2 AS (SELECT *, lag(colour) OVER (PARTITION BY "user" ORDER BY log_time, log_pa
 SELECT prev AS from_colour, colour AS to_colour, count(*)::BIGINT AS votes
 FROM p2 WHERE prev IS NULL OR prev <> colour GROUP BY 1, 2
 """
+
+COLOUR_COUNTS_DAILY_SQL = VALID_VOTES_SQL + """,
+v AS (SELECT *, CAST(timezone('UTC', log_time) AS DATE) AS day FROM ok),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM (SELECT min(day) AS lo, max(day) AS hi FROM v)),
+state AS (SELECT d.day, v."user", v.colour,
+                 row_number() OVER (PARTITION BY d.day, v."user"
+                                    ORDER BY v.log_time DESC, v.log_partition DESC, v.log_offset DESC) AS rn
+          FROM days d JOIN v ON v.day <= d.day),
+seen AS (SELECT d.day, c.colour FROM days d
+         JOIN (SELECT colour, min(day) AS first_day FROM v GROUP BY colour) c ON c.first_day <= d.day)
+SELECT seen.day, seen.colour, count(state."user")::BIGINT AS count
+FROM seen LEFT JOIN state ON state.day = seen.day AND state.colour = seen.colour AND state.rn = 1
+GROUP BY seen.day, seen.colour
+"""

@@ -168,6 +168,10 @@ WORD_COUNT_SQL = LINE_TOKENS_SQL + """
 SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest(toks) AS word FROM t) GROUP BY word
 """
 
+WORD_COUNT_CHANGELOG_SQL = """
+SELECT word AS key, unhex(lpad(hex(count), 16, '0')) AS value FROM (""" + WORD_COUNT_SQL + """)
+"""
+
 TOKEN_STREAM_SQL = LINE_TOKENS_SQL + """
 SELECT log_partition, log_offset, (generate_subscripts(toks, 1) - 1)::INT AS pos, unnest(toks) AS word FROM t
 """

@@ -14,6 +14,7 @@ P_O = ["log_partition", "log_offset"]
 CASES = [
     (words.word_count, words.WORD_COUNT_SQL, ["word"]),
     (words.token_stream, words.TOKEN_STREAM_SQL, P_O + ["pos"]),
+    (words.word_count_changelog, words.WORD_COUNT_CHANGELOG_SQL, ["key"]),
     (words.top_words, words.TOP_WORDS_SQL, ["rank"]),
     (words.word_line_frequency, words.WORD_LINE_FREQUENCY_SQL, ["word"]),
     (words.word_count_merge, words.WORD_COUNT_SQL, ["word"]),
@@ -25,6 +26,7 @@ CASES = [
     (colours.colour_count_history, colours.COLOUR_COUNT_HISTORY_SQL, P_O + ["step"]),
     (colours.colour_counts_as_of, colours.COLOUR_COUNTS_AS_OF_SQL, ["colour"]),
     (colours.colour_flow, colours.COLOUR_FLOW_SQL, ["from_colour", "to_colour"]),
+    (colours.colour_counts_daily, colours.COLOUR_COUNTS_DAILY_SQL, ["day", "colour"]),
     (balances.bank_balance, balances.BANK_BALANCE_SQL, ["account"]),
     (balances.balance_merge, balances.BANK_BALANCE_SQL, ["account"]),
     (balances.balance_as_of, balances.BALANCE_AS_OF_SQL, ["account"]),
@@ -58,6 +60,7 @@ CASES = [
     (audit.delivery_duplicates_report, audit.DELIVERY_DUPLICATES_REPORT_SQL, ["log", "log_partition"]),
     (audit.offset_gap_report, audit.OFFSET_GAP_REPORT_SQL, ["log", "log_partition"]),
     (audit.hot_keys, audit.HOT_KEYS_SQL, ["log", "rank"]),
+    (audit.bad_record_summary, audit.BAD_RECORD_SUMMARY_SQL, ["log", "reason"]),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
