@@ -22,8 +22,8 @@ from changeflow.functions.txns import parse_variant, payload_fields, seed_time
 from changeflow.operators.running import running
 from changeflow.operators.tables import latest_by_key
 from changeflow.session import work_dir
-from changeflow.sources.logs import (ARRIVAL, RECORD_ID, distinct_records, read_log, utc_day, utc_instant, widen,
-                                      write_log)
+from changeflow.sources.logs import (ARRIVAL, RECORD_ID, distinct_records, read_log, utc_day,
+                                      utc_instant, widen, write_log)
 
 LOG = "account_txns"
 AS_OF = "2024-03-15 00:00:00"

@@ -164,7 +164,8 @@ def approx_voters_per_colour(spark: SparkSession, logs_dir: str, rsd: float = 0.
             .agg(F.approx_count_distinct("user", rsd).cast("double").alias("voters")))
 
 
-def merge_votes(saved_users: DataFrame, saved_counts: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_votes(saved_users: DataFrame, saved_counts: DataFrame,
+                batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fold a batch of valid votes into saved per-user colours and colour counts.
 
     ``saved_users``: ``user, colour, log_time`` (plus arrival columns); the
