@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import contamination, simhash
+from changeflow.llm import contamination, quality, secrets, simhash
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +25,19 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"),
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold credentials: counts of the known forms, and all spans as text."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    known = "filter(spans, s -> s.kind != 'random')"
+    joined = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    counts = [F.expr(f"CAST(size(filter(spans, s -> s.kind = '{kind}')) AS BIGINT)").alias(f"n_{kind}")
+              for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(F.expr(joined.format(known)), 256).alias("base_sha256"),
+                        F.expr(joined.format("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of each document and whether the quality rules keep it."""
+    return quality.judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
