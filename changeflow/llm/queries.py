@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import contamination, quality, secrets, simhash
+from changeflow.llm import contamination, language, pii, quality, secrets, simhash
+
+#: Set a key of your own to keep pseudonyms secret.
+PSEUDONYM_KEY = "example key"
+
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +46,21 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of each document and whether the quality rules keep it."""
     return quality.judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced by linked pseudonyms."""
+    return pii.pseudonymise(read_table(spark, folder, "documents"), PSEUDONYM_KEY)
+
+
+def _for_learning(df: DataFrame) -> DataFrame:
+    """The rows that models may learn from; the others are held out to measure them."""
+    return df.where(f"NOT ({HELD_OUT})")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the documents that name theirs."""
+    documents = read_table(spark, folder, "documents")
+    model = language.learn_languages(_for_learning(documents))
+    found = language.predict_language(documents, model, keep=["doc_id"])
+    return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score")
