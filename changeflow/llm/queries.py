@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import contamination, language, pii, quality, secrets, simhash
+from changeflow.llm import contamination, language, pii, quality, secrets, simhash, toxicity
 
 #: Set a key of your own to keep pseudonyms secret.
 PSEUDONYM_KEY = "example key"
@@ -64,3 +64,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.learn_languages(_for_learning(documents))
     found = language.predict_language(documents, model, keep=["doc_id"])
     return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document, learned from two thirds of the labels."""
+    documents = read_table(spark, folder, "documents")
+    model = toxicity.learn_toxicity(documents, _for_learning(read_table(spark, folder, "labels")))
+    found = toxicity.score_toxicity(documents, model, keep=["doc_id"])
+    return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score",
+                        F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
