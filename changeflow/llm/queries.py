@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import contamination, language, pii, quality, secrets, simhash, toxicity
+from changeflow.llm import contamination, language, pieces, pii, quality, secrets, simhash, toxicity, urls
 
 #: Set a key of your own to keep pseudonyms secret.
 PSEUDONYM_KEY = "example key"
 
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/")]
+
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
 
 
@@ -73,3 +76,24 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     found = toxicity.score_toxicity(documents, model, keep=["doc_id"])
     return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score",
                         F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+def read_model(path: str | None = None) -> bytes:
+    """A SentencePiece model file; by default the one in the folder TOKENIZER_DIR."""
+    with open(path or pieces.default_model(), "rb") as file:
+        return file.read()
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of each document under unigram scores."""
+    return pieces.count_tokens(read_table(spark, folder, "documents"), read_model(), keep=["doc_id"])
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as piece ids, with a tenth of the merges left out at random."""
+    return pieces.encode_texts(read_table(spark, folder, "documents"), pieces.Encoder(read_model()), keep=["doc_id"])
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by its URL."""
+    return urls.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
