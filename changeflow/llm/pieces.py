@@ -10,6 +10,7 @@ import heapq
 import os
 import re
 from itertools import chain
+from operator import add
 
 import ahocorasick
 import numpy as np
@@ -24,7 +25,9 @@ SPACE = "▁"
 #: Stands for a space character of the vocabulary that the text itself holds; no piece looks like it.
 LITERAL = f"<{SPACE}>"
 WORDS = re.compile(" *[^ ]+| +")
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
+#: Longer words (with their space) are too rare to repay several segmentations under one seed.
+VARIED_LENGTH = 8
 
 
 def default_model() -> str:
@@ -42,6 +45,7 @@ class Vocabulary:
         special = {*self.bytes, *(i for i in ids if source.is_control(i) or source.is_unknown(i))}
         self.ids = {source.id_to_piece(i): i for i in ids if i not in special}
         self.scores = {piece: source.get_score(i) for piece, i in self.ids.items()}
+        self.costs = {piece: -score for piece, score in self.scores.items()}
         self.text = [b""] * len(ids)
         for piece, i in self.ids.items():
             self.text[i] = piece.replace(SPACE, " ").encode()
@@ -68,8 +72,9 @@ class Encoder:
 
     Candidates wait in an agenda, the best score first and the leftmost of
     equals.  Each one is skipped for good with probability ``dropout``, by a
-    hash of the seed, the word, the variant and its place.  Words take turns
-    among ``variants``, so frequent words are cut in several ways.
+    hash of the seed, the word, the variant and its place.  Short words take
+    turns among ``variants``, so frequent words are cut in several ways; longer
+    ones are cut in one way per seed.
     """
 
     def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 3):
@@ -82,43 +87,39 @@ class Encoder:
     def _ready(self) -> Vocabulary:
         if self.vocabulary is None:
             self.vocabulary = Vocabulary(self.model)
-            self.kept = [_Kept(lambda word, v=v: self.segment(word, v)) for v in range(self.variants)]
+            self.kept = [_Kept(lambda word, v=v: self.segment(word, v) if not v or len(word) <= VARIED_LENGTH
+                               else self.kept[0][word]) for v in range(self.variants)]
         return self.vocabulary
 
     def segment(self, word: str, variant: int = 0) -> tuple[int, ...]:
         """Piece ids of one word with the spaces before it."""
         vocabulary = self._ready()
-        scores = vocabulary.scores
+        cost = vocabulary.costs.get
         parts = [SPACE if c == " " else LITERAL if c == SPACE else c for c in word]
-        end = list(range(1, len(parts) + 1))  # where the part that begins here ends
-        start = list(range(-1, len(parts)))   # where the part that ends here begins
-        key = xxhash.xxh64_intdigest(word.encode(), self.seed * 1009 + variant)
+        size = len(parts)
+        end = list(range(1, size + 1))   # where the part that begins here ends
+        start = list(range(-1, size))    # where the part that ends here begins
+        key = xxhash.xxh64_intdigest(word, self.seed * 1009 + variant)
         skipped = int(self.dropout * (1 << 24))
-        agenda: list[tuple[float, int, int, int]] = []
-
-        def propose(left: int, right: int) -> None:
-            score = scores.get(parts[left] + parts[right])
-            if score is not None:
-                heapq.heappush(agenda, (-score, left, right, end[right]))
-
-        for i in range(len(parts) - 1):
-            propose(i, i + 1)
+        agenda = [(c, i, i + 1, i + 2) for i, pair in enumerate(map(add, parts, parts[1:])) if (c := cost(pair)) is not None]
+        heapq.heapify(agenda)
         while agenda:
             _, left, right, stop = heapq.heappop(agenda)
-            if not parts[left] or not parts[right] or end[left] != right or end[right] != stop:
+            if end[left] != right or end[right] != stop:
                 continue  # one of the two has been merged since
-            if skipped:
-                draw = (key ^ (left * 0x9E3779B97F4A7C15 + right * 0xC2B2AE3D27D4EB4F + stop * 0x165667B19E3779F9))
-                if ((draw ^ draw >> 29) * 0xBF58476D1CE4E5B9 >> 40) & 0xFFFFFF < skipped:
-                    continue
-            parts[left] += parts[right]
+            # Hashes of integers are the same in every process.
+            if skipped and hash((key, left, right, stop)) & 0xFFFFFF < skipped:
+                continue
+            merged = parts[left] = parts[left] + parts[right]
             parts[right] = ""
-            end[left] = stop
-            start[stop] = left
+            end[right] = 0
+            end[left], start[stop] = stop, left
             if left:
-                propose(start[left], left)
-            if stop < len(parts):
-                propose(left, stop)
+                before = start[left]
+                if (c := cost(parts[before] + merged)) is not None:
+                    heapq.heappush(agenda, (c, before, left, stop))
+            if stop < size and (c := cost(merged + parts[stop])) is not None:
+                heapq.heappush(agenda, (c, left, stop, end[stop]))
         ids: list[int] = []
         for part in parts:
             if part in vocabulary.ids:
