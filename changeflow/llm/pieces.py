@@ -24,7 +24,6 @@ from changeflow.llm.texts import map_texts
 SPACE = "▁"
 #: Stands for a space character of the vocabulary that the text itself holds; no piece looks like it.
 LITERAL = f"<{SPACE}>"
-WORDS = re.compile(" *[^ ]+| +")
 KEPT_WORDS = 500_000
 #: Longer words (with their space) are too rare to repay several segmentations under one seed.
 VARIED_LENGTH = 8
@@ -45,6 +44,9 @@ class Vocabulary:
         special = {*self.bytes, *(i for i in ids if source.is_control(i) or source.is_unknown(i))}
         self.ids = {source.id_to_piece(i): i for i in ids if i not in special}
         self.scores = {piece: source.get_score(i) for piece, i in self.ids.items()}
+        # A line end that is in no piece also separates words, so more of them are alike.
+        ends = "" if any("\n" in piece for piece in self.ids) else "\n"
+        self.words = re.compile(f" *[^ {ends}]+| +|\n")
         self.costs = {piece: -score for piece, score in self.scores.items()}
         self.text = [b""] * len(ids)
         for piece, i in self.ids.items():
@@ -130,8 +132,8 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text; a space is put before it, as the vocabulary expects."""
-        self._ready()
-        words = WORDS.findall(" " + text) if text else []
+        vocabulary = self._ready()
+        words = vocabulary.words.findall(" " + text) if text else []
         n = self.variants
         cut: list = [None] * len(words)
         for v in range(n):
@@ -183,7 +185,8 @@ class Counter:
 
     def _ready(self) -> None:
         if self.pieces is None:
-            scores = Vocabulary(self.model).scores
+            vocabulary = Vocabulary(self.model)
+            scores, self.words = vocabulary.scores, vocabulary.words
             self.pieces = ahocorasick.Automaton()
             for piece, score in scores.items():
                 self.pieces.add_word(piece, (len(piece), score))
@@ -208,7 +211,7 @@ class Counter:
 
     def count(self, text: str) -> int:
         self._ready()
-        return sum(map(self.kept.__getitem__, WORDS.findall(" " + text.replace(SPACE, " ")))) if text else 0
+        return sum(map(self.kept.__getitem__, self.words.findall(" " + text.replace(SPACE, " ")))) if text else 0
 
 
 def count_tokens(df: DataFrame, model: bytes, text: str = "text", keep: list[str] | None = None) -> DataFrame:
