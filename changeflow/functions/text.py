@@ -18,14 +18,10 @@ SEPARATOR = " "
 
 
 def words(line: str | Column) -> Column:
-    """Array of tokens of a line (null for a null line).
-
-    ``\\z`` anchors the trailing-space trim at the very end of the text;
-    ``$`` would also match before a final line break.
-    """
+    """Array of tokens of a line (null for a null line)."""
     c = F.col(line) if isinstance(line, str) else line
     lowered = F.lower(c)
-    trimmed = F.regexp_replace(lowered, " +\\z", "")
+    trimmed = F.rtrim(lowered)
     return (F.when(c.isNull(), F.lit(None))
              .when(c == "", F.array(F.lit("")))
              .when(trimmed == "", F.array().cast("array<string>"))

@@ -30,6 +30,9 @@ BAD_TIME = "bad_time"
 TIME_PATTERN = (r"^(?!0000)[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) "
                 r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}\z")
 
+# Text that counts as an amount; a cast would also take "NaN", "Infinity" and "12d".
+AMOUNT_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
 # The fold's seed time: an account's time is never before this.
 SEED_TIME = "2020-12-01 00:00:00"
 
@@ -39,9 +42,13 @@ def seed_time() -> Column:
 
 
 def parse_variant(payload: str | Column) -> Column:
-    """Parse payload text into a VARIANT; null when it is not valid JSON."""
+    """Parse payload text into a VARIANT; null when it is not valid JSON.
+
+    The JSON parser stops at the end of the first value, so the payload is
+    parsed as a field of an object: text after it then makes the whole invalid.
+    """
     c = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_parse_json(c)
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"p":'), c, F.lit("}"))), "$.p", "variant")
 
 
 def _get(v: Column, path: str, typ: str | None = None) -> Column:
@@ -83,5 +90,7 @@ def payload_fields(v: Column) -> dict[str, Column]:
                .when(parsed_time.isNull(), F.lit(BAD_TIME)))
     user = _get(v, "$.user")
     holder = F.when(F.schema_of_variant(user) == "STRING", F.try_variant_get(user, "$", "string"))
-    amount = F.coalesce(_get(v, "$.balance", "double"), F.lit(0.0))
+    balance = _get(v, "$.balance", "string")
+    number = (F.schema_of_variant(_get(v, "$.balance")) != "STRING") | balance.rlike(AMOUNT_PATTERN)
+    amount = F.coalesce(F.when(number, _get(v, "$.balance", "double")), F.lit(0.0))
     return {"reason": reason, "amount": amount, "time": parsed_time, "holder": holder}

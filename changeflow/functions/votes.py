@@ -26,7 +26,7 @@ def _c(col: str | Column) -> Column:
 def bad_reason(line: str | Column) -> Column:
     """Reason a vote line is bad input, or null if it is not bad."""
     c = _c(line)
-    no_trailing = F.regexp_replace(c, ",+\\z", "")
+    no_trailing = F.rtrim(c, F.lit(","))
     return (F.when(c.isNull(), F.lit(NULL_LINE))
              .when(c.contains(",") & ~no_trailing.contains(","), F.lit(MISSING_FIELD)))
 
