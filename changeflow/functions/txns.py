@@ -30,6 +30,9 @@ BAD_TIME = "bad_time"
 TIME_PATTERN = (r"^(?!0000)[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) "
                 r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}\z")
 
+# Session setting under which an object may repeat a field, and the last value counts.
+LAST_FIELD_WINS = ("spark.sql.variant.allowDuplicateKeys", "true")
+
 # Text that counts as an amount; a cast would also take "NaN", "Infinity" and "12d".
 AMOUNT_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 

@@ -6,8 +6,9 @@ records, that task holds the same share of the data.  :func:`running` splits
 each key's rows into ordered *buckets* and computes the prefix in two levels:
 
 1. per (key, bucket) totals, aggregated partially on the map side;
-2. the carried-in value of every bucket: a window over the bucket rows of
-   each key (at most one row per bucket);
+2. the carried-in value of every bucket that continues a key: a window over
+   the bucket rows of each key (at most one row per bucket).  A range of rows
+   continues at most one key, so there are fewer such values than ranges;
 3. the rows joined to their bucket's carried value, and a window partitioned
    by (key, bucket) adds the running value inside the bucket.  The join and
    this window share one hash partitioning, so the rows are shuffled once.
@@ -78,7 +79,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     """
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    names = {name: f"_m_{i}" for i, name in enumerate(measures)}
+    carry = {name: f"_c_{i}" for i, name in enumerate(measures)}
 
     if bucket is None:
         sort_keys = [F.col(k) for k in keys] + order_cols
@@ -88,27 +89,23 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
         reuse_input = True
     else:
         base = df.withColumn("_bucket", bucket)
-    for name, (_, expr) in measures.items():
-        base = base.withColumn(names[name], expr)
     if reuse_input:
         base = materialize(base)
 
     totals = base.groupBy(*keys, "_bucket").agg(
-        *[_AGG[kind](F.col(names[n])).alias(f"_t{names[n]}") for n, (kind, _) in measures.items()])
+        *[_AGG[kind](expr).alias(carry[n]) for n, (kind, expr) in measures.items()])
     before = (Window.partitionBy(*keys).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
     carried = totals.select(
-        *keys, "_bucket",
-        *[_CARRY[kind](F.col(f"_t{names[n]}")).over(before).alias(f"_c{names[n]}")
-          for n, (kind, _) in measures.items()])
+        *keys, "_bucket", F.max("_bucket").over(before).alias("_earlier"),
+        *[_CARRY[kind](F.col(carry[n])).over(before).alias(carry[n]) for n, (kind, _) in measures.items()]) \
+        .where(F.col("_earlier").isNotNull()).drop("_earlier")
 
-    joined = base.join(carried, keys + ["_bucket"], "inner")
     end = 0 if inclusive else -1
     inside = (Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, end))
-    out = joined
-    for name, (kind, _) in measures.items():
-        within = _AGG[kind](F.col(names[name])).over(inside)
-        out = out.withColumn(name, _combine(kind, F.col(f"_c{names[name]}"), within))
-    drop = ["_bucket"] + [names[n] for n in measures] + [f"_c{names[n]}" for n in measures]
-    return out.drop(*drop)
+    joined = base.join(carried, keys + ["_bucket"], "left")
+    # All at once, as a measure may have the name of a column that another one reads.
+    found = {name: _combine(kind, F.col(carry[name]), _AGG[kind](expr).over(inside))
+             for name, (kind, expr) in measures.items()}
+    return joined.withColumns(found).drop("_bucket", *carry.values())

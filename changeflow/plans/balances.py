@@ -18,12 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.txns import parse_variant, payload_fields, seed_time
+from changeflow.functions.txns import LAST_FIELD_WINS, parse_variant, payload_fields, seed_time
 from changeflow.operators.running import running
 from changeflow.operators.tables import latest_by_key
 from changeflow.session import work_dir
 from changeflow.sources.logs import (ARRIVAL, RECORD_ID, distinct_records, read_log, utc_day,
-                                      utc_instant, widen, write_log)
+                                      utc_instant, write_log)
 
 LOG = "account_txns"
 AS_OF = "2024-03-15 00:00:00"
@@ -32,8 +32,13 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
 def parsed_log(spark: SparkSession, logs_dir: str) -> DataFrame:
-    """Stored transaction rows (copies included) with ``reason, amount, time, holder``."""
-    raw = widen(read_log(spark, logs_dir, LOG)).withColumn("_v", parse_variant("payload"))
+    """Stored transaction rows (copies included) with ``reason, amount, time, holder``.
+
+    The one shuffle, by record id, comes first: parsing is then spread evenly,
+    and records are de-duplicated where they are.
+    """
+    spark.conf.set(*LAST_FIELD_WINS)
+    raw = read_log(spark, logs_dir, LOG).repartition(*RECORD_ID).withColumn("_v", parse_variant("payload"))
     fields = payload_fields(F.col("_v"))
     return raw.select("log_partition", "log_offset", "log_time", "account", "payload",
                       *[c.alias(n) for n, c in fields.items()])
@@ -163,11 +168,10 @@ def daily_closing_balance(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 def overdraft_events(spark: SparkSession, logs_dir: str) -> DataFrame:
     """Records that take an account from a balance of 0 or more to below 0 (in cents)."""
-    s = running_state(good_transactions(spark, logs_dir))
-    after = F.round("balance", 2)
-    before = F.round(F.col("balance") - F.col("amount"), 2)
-    return (s.where((before >= 0) & (after < 0))
-             .select("account", "log_partition", "log_offset", "log_time", "balance"))
+    s = running_state(good_transactions(spark, logs_dir), inclusive=False)
+    after = F.col("balance") + F.col("amount")
+    return (s.where((F.round("balance", 2) >= 0) & (F.round(after, 2) < 0))
+             .select("account", "log_partition", "log_offset", "log_time", after.alias("balance")))
 
 
 def late_transactions(spark: SparkSession, logs_dir: str) -> DataFrame:

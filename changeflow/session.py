@@ -48,8 +48,9 @@ def get_session(app: str = "changeflow", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, as the cluster configures it.
 
-    Reads ``spark.checkpoint.dir``; only when it is unset (a single-machine
-    run) a fresh local folder is created and registered.
+    Reads ``spark.checkpoint.dir``.  When it is unset, a run in one local
+    process gets a fresh local folder; on a cluster that is an error, as
+    executors would not see each other's files.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
@@ -57,6 +58,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="changeflow-")
         spark.sparkContext.setCheckpointDir(configured)
         spark.conf.set("spark.checkpoint.dir", configured)
@@ -71,19 +75,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: register the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it from there.
 
     Used where one intermediate result feeds two branches of a plan that
     Spark cannot share (for example a table joined with an aggregate of
-    itself): the input is computed once instead of twice, and the lineage is
-    cut, so a lost executor does not force the whole input to be recomputed.
+    itself): the input is computed once instead of twice, each branch reads
+    only its columns, and a lost executor does not force the whole input to be
+    recomputed.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "stored")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -165,21 +165,6 @@ def utc_instant(text: str) -> Column:
     return F.lit(text.replace(" ", "T") + "Z").cast("timestamp")
 
 
-def widen(df: DataFrame) -> DataFrame:
-    """Spread a narrow scan over the cluster before expensive per-row work.
-
-    A log stored as a few large row groups is scanned by a few tasks; when the
-    scan has fewer partitions than the default parallelism, the rows are dealt
-    round-robin over that many partitions first.  Large inputs already have
-    that many splits and are left alone, so their per-row work stays before
-    the first shuffle and the shuffle carries only its (smaller) result.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def write_kafka(df: DataFrame, servers: str, topic: str, key: str | Column, value: str | Column,
                 options: dict[str, str] | None = None) -> None:
     """Append keyed records to a Kafka topic (null values are sent as tombstones).

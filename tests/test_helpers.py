@@ -1,4 +1,4 @@
-"""Small helpers: the 8-byte long codec, UTC days and instants, widening narrow scans."""
+"""Small helpers: the 8-byte long codec, UTC days and instants."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import struct
 
 from pyspark.sql import functions as F
 
-from changeflow.sources.logs import bytes_to_long, long_to_bytes, utc_day, utc_instant, widen
+from changeflow.sources.logs import bytes_to_long, long_to_bytes, utc_day, utc_instant
 
 
 def test_long_codec_is_big_endian_twos_complement(spark):
@@ -29,11 +29,3 @@ def test_utc_day_and_instant_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert row.d == dt.date(2024, 3, 15)
     assert row.us == int(dt.datetime(2024, 3, 15, 23, 30, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-
-
-def test_widen_spreads_only_narrow_inputs(spark):
-    narrow = spark.range(100).coalesce(1)
-    assert widen(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert widen(wide).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism * 2
-    assert widen(narrow).count() == 100
