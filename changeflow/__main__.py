@@ -12,8 +12,8 @@
     python -m changeflow stream JOB --source DIR --out OUT --checkpoint DIR
 
 ``--logs`` is a folder holding ``<log>.parquet`` topic mirrors.  Streaming
-jobs process what is available and stop; run them again with the same
-checkpoint to continue.
+jobs process what is available and stop, or keep running with ``--every``; run
+them again with the same checkpoint to continue.
 """
 
 from __future__ import annotations
@@ -65,9 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--purchases", help="user_purchases mirror folder (enrich jobs)")
     s.add_argument("--out", required=True)
     s.add_argument("--checkpoint", required=True)
-    s.add_argument("--max-files", type=int, default=None)
-    s.add_argument("--replay-horizon", default=None,
-                   help="let de-duplication state expire this far behind log_time, e.g. '1 day'")
+    s.add_argument("--every", help="keep running and take a batch at this interval, e.g. '1 minute'")
     args = parser.parse_args(argv)
 
     spark = get_session()
@@ -91,13 +89,14 @@ def main(argv: list[str] | None = None) -> None:
     elif args.cmd == "query":
         BATCH_QUERIES[args.name](spark, args.logs).write.mode("overwrite").parquet(args.out)
     else:
-        run = (args.checkpoint, args.max_files, args.replay_horizon)
+        run = (args.checkpoint, args.every)
         if args.job == "enrich":
-            jobs.run_purchase_enrichment_stream(spark, args.changes, args.purchases, args.out, *run)
+            query = jobs.run_purchase_enrichment_stream(spark, args.changes, args.purchases, args.out, *run)
         elif args.job == "enrich-snapshot":
-            jobs.run_purchase_enrichment_snapshot_stream(spark, args.changes, args.purchases, args.out, *run)
+            query = jobs.run_purchase_enrichment_snapshot_stream(spark, args.changes, args.purchases, args.out, *run)
         else:
-            STREAMS[args.job](spark, args.source, args.out, *run)
+            query = STREAMS[args.job](spark, args.source, args.out, *run)
+        query.awaitTermination()
     if result is not None:
         print(json.dumps(result))
 

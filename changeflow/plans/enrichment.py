@@ -70,7 +70,8 @@ def enrich_live(purchases: DataFrame, changes: DataFrame) -> DataFrame:
                     F.col("_change.value").alias("last_name"))
 
 
-def _live_output(live: DataFrame) -> DataFrame:
+def live_output(live: DataFrame) -> DataFrame:
+    """The log of purchases enriched as of arrival."""
     return live.select("log_partition", "log_offset", "first_name", "item", "last_name",
                        enriched_text(F.col("item"), F.col("last_name")).alias("enriched"))
 
@@ -173,7 +174,7 @@ def purchase_enrichment(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 def purchase_enrichment_live(spark: SparkSession, logs_dir: str) -> DataFrame:
     """Every purchase with the surname as the table stood when it arrived."""
-    return _live_output(enrich_live(purchase_records(spark, logs_dir), change_records(spark, logs_dir)))
+    return live_output(enrich_live(purchase_records(spark, logs_dir), change_records(spark, logs_dir)))
 
 
 def purchase_enrichment_inner(spark: SparkSession, logs_dir: str) -> DataFrame:
@@ -230,7 +231,7 @@ def run_enrichment(spark: SparkSession, logs_dir: str, out_dir: str, live: bool
     purchases = purchase_records(spark, logs_dir)
     changes = change_records(spark, logs_dir)
     if live:
-        out = _live_output(enrich_live(purchases, changes))
+        out = live_output(enrich_live(purchases, changes))
     else:
         out = enrich_final(purchases, changes)
     out = out.persist()

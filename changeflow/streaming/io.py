@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changeflow.sources.logs import LOG_FIELDS, RECORD_ID, log_schema
 
@@ -50,18 +51,12 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, log: str,
         F.col("key").cast("string").alias(key), F.col("value").cast("string").alias(value))
 
 
-def distinct_stream(df: DataFrame, replay_horizon: str | None = None) -> DataFrame:
-    """Drop replayed deliveries across micro-batches.
+def distinct_stream(df: DataFrame) -> DataFrame:
+    """Drop replayed deliveries across micro-batches, whatever their delay.
 
-    Without ``replay_horizon`` every record id seen is kept in state, which is
-    exact whatever the delay of a replay.  With a horizon such as
-    ``"1 day"``, ids expire once ``log_time`` has moved that far past them;
-    records later than the horizon would then be dropped as late, so choose
-    it above both the replay delay and the lateness of ``log_time``.
+    Every record id seen is kept in state.
     """
-    if replay_horizon is None:
-        return df.dropDuplicates(RECORD_ID)
-    return df.withWatermark("log_time", replay_horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+    return df.dropDuplicates(RECORD_ID)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -85,15 +80,16 @@ def latest_updates(updates: DataFrame, keys: Sequence[str], order: Sequence[str
     return last.select(*keys, *[F.col("_l." + v).alias(v) for v in values])
 
 
-def run_until_done(query_builder, checkpoint: str):
-    """Start a query with ``availableNow`` on ``checkpoint``, wait for it, return it.
+def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a query on ``checkpoint``: process what is available, wait for the end and return it.
 
-    ``query_builder`` is a ``DataStreamWriter`` without trigger or checkpoint.
-    Restarting with the same checkpoint continues where the last run stopped.
+    With ``every``, an interval such as ``"1 minute"``, the query keeps running
+    and is returned at once.  Starting again with the same checkpoint continues
+    where the last run stopped.
     """
-    q = (query_builder.option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
-    return q
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query

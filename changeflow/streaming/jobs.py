@@ -1,7 +1,10 @@
 """Streaming forms of the jobs, restart-safe through checkpoints.
 
-Every ``run_*`` function starts one Structured Streaming query over topic
-mirror folders, processes everything available (``availableNow``) and stops.
+Every ``run_*`` function starts one Structured Streaming query.  Its source is a
+topic mirror folder, or any streaming DataFrame with the log's columns, such as
+:func:`changeflow.streaming.io.read_kafka_stream` gives.  It processes
+everything available and stops; with ``every`` (such as ``"1 minute"``) it
+returns the running query, which takes a batch at that interval until stopped.
 Calling it again with the same ``checkpoint`` continues from the committed
 offsets and state: nothing is lost or counted twice.  Outputs are per-batch
 folders (see :mod:`changeflow.streaming.io`); ``read_*`` functions turn them
@@ -10,49 +13,49 @@ back into the table a consumer sees.
 Order-sensitive jobs assume the stream delivers each log in arrival order
 across batches (within a batch rows may come in any order and are sorted per
 key).  That is the precondition for a repeatable result.
-
-``replay_horizon`` (see :func:`changeflow.streaming.io.distinct_stream`) lets
-the de-duplication state expire; by default it is exact and unbounded.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.txns import parse_variant, payload_fields, seed_time
+from changeflow.functions.txns import LAST_FIELD_WINS, parse_variant, payload_fields, seed_time
 from changeflow.operators.running import running
 from changeflow.plans.balances import balance_json
 from changeflow.plans.colours import parse_votes
-from changeflow.plans.enrichment import enrich_final, enriched_text
+from changeflow.plans.enrichment import enrich_final, enrich_live, live_output
 from changeflow.plans.words import count_words
 from changeflow.sources.logs import ARRIVAL, RECORD_ID, bytes_to_long, log_schema, long_to_bytes
 from changeflow.streaming import state as S
 from changeflow.streaming.io import (distinct_stream, latest_updates, read_batches, read_log_stream,
-                                     run_until_done, write_batch)
+                                     run_stream, write_batch)
+
+Source = str | DataFrame
+CHANGE_SCHEMA = ("first_name string, log_time timestamp, log_partition int, log_offset bigint, "
+                 "last_name string")
+
 
-ONE_FILE = 1
-Horizon = str | None
+def _stored(spark: SparkSession, source: Source, log: str) -> DataFrame:
+    """The log's deliveries as a stream."""
+    return read_log_stream(spark, source, log) if isinstance(source, str) else source
 
 
-def _records(spark: SparkSession, source: str, log: str, max_files: int | None,
-             replay_horizon: Horizon) -> DataFrame:
+def _records(spark: SparkSession, source: Source, log: str) -> DataFrame:
     """The log's records as a stream, each once."""
-    return distinct_stream(read_log_stream(spark, source, log, max_files), replay_horizon)
+    return distinct_stream(_stored(spark, source, log))
 
 
 # ---------------------------------------------------------------- words
 
-def run_word_count_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          max_files: int | None = ONE_FILE,
-                          replay_horizon: Horizon = None):
+def run_word_count_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
+                          every: str | None = None):
     """Maintain word counts; publish each batch's changed words as a long-valued changelog.
 
     Null lines are bad records, counted per batch in the query's observed
     metrics (``text_lines_bad``).
     """
-    lines = _records(spark, source, "text_lines", max_files, replay_horizon)
+    lines = _records(spark, source, "text_lines")
     bad_lines = F.count(F.when(F.col("line").isNull(), 1)).alias("null_line")
     lines = lines.observe("text_lines_bad", bad_lines)
     counts = count_words(lines)
@@ -61,7 +64,7 @@ def run_word_count_stream(spark: SparkSession, source: str, out: str, checkpoint
         write_batch(batch.select(F.col("word").alias("key"), long_to_bytes("count").alias("value")),
                     f"{out}/word_counts", batch_id)
 
-    return run_until_done(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    return run_stream(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, every)
 
 
 def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -72,23 +75,21 @@ def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- colours
 
-def _vote_moves(spark: SparkSession, source: str, max_files: int | None,
-                replay_horizon: Horizon = None) -> DataFrame:
-    votes = parse_votes(_records(spark, source, "colour_votes", max_files, replay_horizon))
+def _vote_moves(spark: SparkSession, source: str) -> DataFrame:
+    votes = parse_votes(_records(spark, source, "colour_votes"))
     return votes.groupBy("user").applyInPandasWithState(
         S.colour_moves, S.MOVE_SCHEMA, S.MOVE_STATE, "append", "NoTimeout")
 
 
-def run_favourite_colour_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                max_files: int | None = ONE_FILE,
-                                replay_horizon: Horizon = None):
+def run_favourite_colour_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
+                                every: str | None = None):
     """Maintain colour counts with retractions; publish changed colours per batch.
 
     Per-user state holds the current colour; each vote emits -1 for the old
     colour and +1 for the new one, and a streaming sum per colour (update
     mode) publishes the counts, 0 included.
     """
-    moves = _vote_moves(spark, source, max_files, replay_horizon)
+    moves = _vote_moves(spark, source)
     deltas = moves.select(F.explode(F.array(
         F.struct(F.col("old_colour").alias("colour"), F.lit(-1).alias("delta")),
         F.struct(F.col("new_colour").alias("colour"), F.lit(1).alias("delta")))).alias("d")) \
@@ -99,7 +100,7 @@ def run_favourite_colour_stream(spark: SparkSession, source: str, out: str, chec
         changed = batch.select(F.col("colour").alias("key"), long_to_bytes("count").alias("value"))
         write_batch(changed, f"{out}/colour_counts", batch_id)
 
-    return run_until_done(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    return run_stream(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, every)
 
 
 def read_colour_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -108,21 +109,20 @@ def read_colour_counts(spark: SparkSession, out: str) -> DataFrame:
     return last.select(F.col("key").alias("colour"), bytes_to_long("value").alias("count"))
 
 
-def run_vote_current_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                            max_files: int | None = ONE_FILE,
-                            replay_horizon: Horizon = None):
+def run_vote_current_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
+                            every: str | None = None):
     """Upsert each user's latest valid vote into the target table, batch by batch.
 
     A streaming ``max`` over an arrival-ordered struct keeps each user's
     latest vote in the state store; a stale vote never replaces a newer one.
     """
-    votes = parse_votes(_records(spark, source, "colour_votes", max_files, replay_horizon))
+    votes = parse_votes(_records(spark, source, "colour_votes"))
     latest = votes.groupBy("user").agg(F.max(F.struct(*ARRIVAL, "colour")).alias("_l"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("user", "_l.*"), f"{out}/vote_current", batch_id)
 
-    return run_until_done(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    return run_stream(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, every)
 
 
 def read_vote_current(spark: SparkSession, out: str) -> DataFrame:
@@ -131,9 +131,8 @@ def read_vote_current(spark: SparkSession, out: str) -> DataFrame:
     return table.select("user", "colour", "log_time")
 
 
-def run_colour_count_history_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                    max_files: int | None = ONE_FILE,
-                                    replay_horizon: Horizon = None):
+def run_colour_count_history_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
+                                    every: str | None = None):
     """Emit every colour count change (departure, then arrival) while votes stream in.
 
     User colours live in the state store.  Colour counts are carried from
@@ -141,7 +140,7 @@ def run_colour_count_history_stream(spark: SparkSession, source: str, out: str,
     output under the same batch id, so a re-run batch reads the counts of the
     batches before it and rewrites its own output identically.
     """
-    moves = _vote_moves(spark, source, max_files, replay_horizon)
+    moves = _vote_moves(spark, source)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         keys = ["log_partition", "log_offset", "log_time"]
@@ -169,22 +168,19 @@ def run_colour_count_history_stream(spark: SparkSession, source: str, out: str,
         finally:
             history.unpersist()
 
-    return run_until_done(moves.writeStream.outputMode("append").foreachBatch(publish), checkpoint)
+    return run_stream(moves.writeStream.outputMode("append").foreachBatch(publish), checkpoint, every)
 
 
 def _carried_counts(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """Colour counts after the last batch before ``batch_id`` (empty at the start).
+    """Colour counts after the batch before ``batch_id`` (empty at the start).
 
     The table has one row per colour on the allow-list, so it is small by
     construction and safe to broadcast.
     """
-    empty = spark.createDataFrame([], "colour string, carried bigint")
-    try:
-        saved = read_batches(spark, path, "colour string, carried bigint")
-    except AnalysisException:  # no batch has been committed yet
-        return empty
-    earlier = saved.where(F.col("batch_id") < batch_id)
-    return latest_updates(earlier, ["colour"], ["batch_id"], ["carried"])
+    schema = "colour string, carried bigint"
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id - 1}")
 
 
 def read_colour_history(spark: SparkSession, out: str) -> DataFrame:
@@ -193,29 +189,27 @@ def read_colour_history(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- balances
 
-def _parsed_stream(spark: SparkSession, source: str, max_files: int | None,
-                   replay_horizon: Horizon = None) -> DataFrame:
-    raw = read_log_stream(spark, source, "account_txns", max_files).where(F.col("payload").isNotNull())
-    raw = distinct_stream(raw, replay_horizon).withColumn("_v", parse_variant("payload"))
+def _parsed_stream(spark: SparkSession, source: str) -> DataFrame:
+    raw = _stored(spark, source, "account_txns").where(F.col("payload").isNotNull())
+    spark.conf.set(*LAST_FIELD_WINS)
+    raw = distinct_stream(raw).withColumn("_v", parse_variant("payload"))
     fields = [c.alias(n) for n, c in payload_fields(F.col("_v")).items()]
     return raw.select(*RECORD_ID, "log_time", "account", "payload", *fields)
 
 
-def run_transaction_quarantine_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                      max_files: int | None = ONE_FILE,
-                                      replay_horizon: Horizon = None):
+def run_transaction_quarantine_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
+                                      every: str | None = None):
     """Write unreadable transaction payloads, with the reason, per batch."""
-    parsed = _parsed_stream(spark, source, max_files, replay_horizon)
+    parsed = _parsed_stream(spark, source)
     bad = parsed.where(F.col("reason").isNotNull()).select(*RECORD_ID, "account", "payload", "reason")
-    return run_until_done(bad.writeStream.foreachBatch(
-        lambda b, i: write_batch(b, f"{out}/quarantine", i)), checkpoint)
+    return run_stream(bad.writeStream.foreachBatch(
+        lambda b, i: write_batch(b, f"{out}/quarantine", i)), checkpoint, every)
 
 
-def run_bank_balance_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                            max_files: int | None = ONE_FILE,
-                            replay_horizon: Horizon = None):
+def run_bank_balance_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
+                            every: str | None = None):
     """Keep balances in the state store; publish JSON updates per changed account."""
-    good = _parsed_stream(spark, source, max_files, replay_horizon).where(
+    good = _parsed_stream(spark, source).where(
         F.col("account").isNotNull() & F.col("reason").isNull())
     balances = good.groupBy("account").agg(F.count(F.lit(1)).alias("count"),
                                            F.sum("amount").alias("balance"), F.max("time").alias("time"))
@@ -226,7 +220,7 @@ def run_bank_balance_stream(spark: SparkSession, source: str, out: str, checkpoi
                     f"{out}/balances", batch_id)
 
     writer = balances.writeStream.outputMode("update").foreachBatch(publish)
-    return run_until_done(writer, checkpoint)
+    return run_stream(writer, checkpoint, every)
 
 
 def read_balances(spark: SparkSession, out: str) -> DataFrame:
@@ -238,30 +232,28 @@ def read_balances(spark: SparkSession, out: str) -> DataFrame:
         F.to_timestamp_ntz("v.time", F.lit("yyyy-MM-dd HH:mm:ss.SSS")).alias("time"))
 
 
-def run_running_balance_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                               max_files: int | None = ONE_FILE,
-                               replay_horizon: Horizon = None):
+def run_running_balance_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
+                               every: str | None = None):
     """Emit each account's count, balance and time after every good record."""
-    good = _parsed_stream(spark, source, max_files, replay_horizon).where(
+    good = _parsed_stream(spark, source).where(
         F.col("account").isNotNull() & F.col("reason").isNull()) \
         .select(*RECORD_ID, "log_time", "account", "amount", "time")
     folded = good.groupBy("account").applyInPandasWithState(
         S.running_balance, S.RUNNING_SCHEMA, S.RUNNING_STATE, "append", "NoTimeout")
     rows = folded.select(*RECORD_ID, "account", "count", "balance",
                          F.greatest("max_time", seed_time()).alias("time"))
-    return run_until_done(rows.writeStream.foreachBatch(
-        lambda b, i: write_batch(b, f"{out}/running_balance", i)), checkpoint)
+    return run_stream(rows.writeStream.foreachBatch(
+        lambda b, i: write_batch(b, f"{out}/running_balance", i)), checkpoint, every)
 
 
 def read_running_balance(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/running_balance").drop("batch_id")
 
 
-def run_transaction_ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                  max_files: int | None = ONE_FILE,
-                                  replay_horizon: Horizon = None):
+def run_transaction_ingest_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
+                                  every: str | None = None):
     """Typed rows and quarantine from one read of each batch."""
-    parsed = _parsed_stream(spark, source, max_files, replay_horizon).select(
+    parsed = _parsed_stream(spark, source).select(
         *RECORD_ID, "log_time", "account", "payload", "holder", "amount", "time", "reason")
 
     def split(batch: DataFrame, batch_id: int) -> None:
@@ -276,7 +268,7 @@ def run_transaction_ingest_stream(spark: SparkSession, source: str, out: str, ch
         finally:
             batch.unpersist()
 
-    return run_until_done(parsed.writeStream.foreachBatch(split), checkpoint)
+    return run_stream(parsed.writeStream.foreachBatch(split), checkpoint, every)
 
 
 def read_typed_transactions(spark: SparkSession, out: str) -> DataFrame:
@@ -285,17 +277,16 @@ def read_typed_transactions(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- user table and enrichment
 
-def run_user_table_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          max_files: int | None = ONE_FILE,
-                          replay_horizon: Horizon = None):
+def run_user_table_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
+                          every: str | None = None):
     """Merge each batch of user changes into the target table as upserts and deletes."""
-    changes = _records(spark, source, "user_changes", max_files, replay_horizon) \
+    changes = _records(spark, source, "user_changes") \
         .where(F.col("first_name").isNotNull())
     latest = changes.groupBy("first_name").agg(F.max(F.struct(*ARRIVAL, "last_name")).alias("_l"))
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("first_name", "_l.*"), f"{out}/user_table", batch_id)
 
-    return run_until_done(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    return run_stream(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, every)
 
 
 def read_user_table(spark: SparkSession, out: str) -> DataFrame:
@@ -304,29 +295,34 @@ def read_user_table(spark: SparkSession, out: str) -> DataFrame:
     return table.where(F.col("last_name").isNotNull()).select("first_name", "last_name", "log_time")
 
 
-def run_purchase_enrichment_stream(spark: SparkSession, changes_source: str, purchases_source: str,
-                                   out: str, checkpoint: str, max_files: int | None = ONE_FILE,
-                                   replay_horizon: Horizon = None):
-    """Enrich purchases as of arrival, with the user table kept as keyed state.
+def run_purchase_enrichment_stream(spark: SparkSession, changes_source: Source, purchases_source: Source,
+                                   out: str, checkpoint: str, every: str | None = None):
+    """Enrich purchases with the surname their buyer had at that time.
 
-    Both logs are read in the same micro-batches and grouped by first name;
-    each batch's output is written once and feeds both the left and the
-    inner log (matches chosen by the joined column).
+    Both logs are read in the same batches.  User changes are kept, a folder
+    per batch, so a purchase that comes late still gets the surname of its own
+    time; each batch reads the changes of its buyers.  Both the left and the
+    inner log are written from one result.
     """
-    changes = _records(spark, changes_source, "user_changes", max_files, replay_horizon) \
+    changes = _records(spark, changes_source, "user_changes") \
         .where(F.col("first_name").isNotNull()) \
-        .select("first_name", *ARRIVAL, F.lit(0).alias("side"),
-                F.lit(None).cast("string").alias("item"), "last_name")
-    purchases = _records(spark, purchases_source, "user_purchases", max_files, replay_horizon) \
+        .select("first_name", *ARRIVAL, F.lit(None).cast("string").alias("item"), "last_name")
+    purchases = _records(spark, purchases_source, "user_purchases") \
         .where(F.col("first_name").isNotNull() & F.col("item").isNotNull()) \
-        .select("first_name", *ARRIVAL, F.lit(1).alias("side"), "item",
-                F.lit(None).cast("string").alias("last_name"))
-    enriched = changes.unionByName(purchases).groupBy("first_name").applyInPandasWithState(
-        S.enrich_on_arrival, S.ENRICH_SCHEMA, S.ENRICH_STATE, "append", "NoTimeout")
-    rows = enriched.select(*RECORD_ID, "first_name", "item", "last_name",
-                           enriched_text(F.col("item"), F.col("last_name")).alias("enriched"))
-    return run_until_done(rows.writeStream.foreachBatch(
-        lambda b, i: _write_enriched(b, out, i)), checkpoint)
+        .select("first_name", *ARRIVAL, "item", F.lit(None).cast("string").alias("last_name"))
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write_batch(batch.where(F.col("item").isNull()).drop("item"), f"{out}/user_changes", batch_id)
+            bought = batch.where(F.col("item").isNotNull()).drop("last_name")
+            known = read_batches(spark, f"{out}/user_changes", CHANGE_SCHEMA).where(F.col("batch_id") <= batch_id)
+            known = known.join(bought.select("first_name").distinct(), "first_name", "left_semi")
+            _write_enriched(live_output(enrich_live(bought, known)), out, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run_stream(changes.unionByName(purchases).writeStream.foreachBatch(enrich), checkpoint, every)
 
 
 def _write_enriched(batch: DataFrame, out: str, batch_id: int) -> None:
@@ -343,16 +339,15 @@ def read_enriched(spark: SparkSession, out: str, how: str = "left") -> DataFrame
 
 
 def run_purchase_enrichment_snapshot_stream(spark: SparkSession, changes_source: str,
-                                            purchases_source: str, out: str, checkpoint: str,
-                                            max_files: int | None = ONE_FILE,
-        replay_horizon: Horizon = None):
+                                            purchases_source: Source, out: str, checkpoint: str,
+                                            every: str | None = None):
     """Enrich each purchase batch against the user table re-read at that batch.
 
     The user changelog folder is read again inside every batch, so changes
     appended since the query started are seen.  This costs a table scan per
     batch; compact the changelog when it grows.
     """
-    purchases = _records(spark, purchases_source, "user_purchases", max_files, replay_horizon) \
+    purchases = _records(spark, purchases_source, "user_purchases") \
         .where(F.col("first_name").isNotNull() & F.col("item").isNotNull()) \
         .select(*RECORD_ID, "log_time", "first_name", "item")
 
@@ -362,5 +357,5 @@ def run_purchase_enrichment_snapshot_stream(spark: SparkSession, changes_source:
                    .where(F.col("first_name").isNotNull()))
         _write_enriched(enrich_final(batch, changes), out, batch_id)
 
-    return run_until_done(purchases.writeStream.foreachBatch(enrich), checkpoint)
+    return run_stream(purchases.writeStream.foreachBatch(enrich), checkpoint, every)
 

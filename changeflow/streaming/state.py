@@ -14,7 +14,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
@@ -29,40 +28,20 @@ ARRIVAL = ["log_time", "log_partition", "log_offset"]
 
 MOVE_SCHEMA = ("log_partition int, log_offset bigint, log_time timestamp, user string, "
                "old_colour string, new_colour string")
-MOVE_STATE = "colour string, time_us bigint, log_partition int, log_offset bigint"
-
-
-def _micros(times: pd.Series) -> pd.Series:
-    return times.astype("datetime64[us]").astype("int64")
-
-
-def _newer(pdf: pd.DataFrame, state: GroupState) -> tuple[pd.DataFrame, tuple | None]:
-    """The rows after the stored arrival position, sorted; and the stored state."""
-    pdf = pdf.sort_values(ARRIVAL, kind="stable")
-    if not state.exists:
-        return pdf, None
-    saved = state.get
-    t, p, o = saved[1], saved[2], saved[3]
-    us = _micros(pdf["log_time"])
-    newer = ((us > t) | ((us == t) & ((pdf["log_partition"] > p)
-                                      | ((pdf["log_partition"] == p) & (pdf["log_offset"] > o)))))
-    return pdf[newer], saved
+MOVE_STATE = "colour string"
 
 
 def colour_moves(key: tuple, chunks: Iterator[pd.DataFrame],
                  state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit ``(old_colour, new_colour)`` per valid vote; keep the user's colour as state.
 
-    A vote older than the stored one is stale and ignored.
+    Votes take effect in arrival order within a batch, and batch after batch:
+    one that comes late counts from when it is read.
     """
-    pdf, saved = _newer(pd.concat(list(chunks), ignore_index=True), state)
-    if pdf.empty:
-        return
+    pdf = pd.concat(list(chunks), ignore_index=True).sort_values(ARRIVAL, kind="stable")
     old = pdf["colour"].shift(1)
-    old.iloc[0] = saved[0] if saved is not None else None
-    last = pdf.iloc[-1]
-    last_us = int(_micros(pdf["log_time"]).iloc[-1])
-    state.update((last["colour"], last_us, int(last["log_partition"]), int(last["log_offset"])))
+    old.iloc[0] = state.get[0] if state.exists else None
+    state.update((pdf["colour"].iloc[-1],))
     yield pd.DataFrame({
         "log_partition": pdf["log_partition"].astype("int32"), "log_offset": pdf["log_offset"],
         "log_time": pdf["log_time"], "user": pdf["user"],
@@ -90,50 +69,3 @@ def running_balance(key: tuple, chunks: Iterator[pd.DataFrame],
     yield pd.DataFrame({
         "log_partition": pdf["log_partition"].astype("int32"), "log_offset": pdf["log_offset"],
         "account": pdf["account"], "count": count, "balance": balance, "max_time": times})
-
-
-# --- live enrichment: the user table as state, purchases looked up on arrival ---
-
-ENRICH_INPUT = ("first_name string, log_time timestamp, log_partition int, log_offset bigint, "
-                "side int, item string, last_name string")
-ENRICH_SCHEMA = ("log_partition int, log_offset bigint, log_time timestamp, first_name string, "
-                 "item string, last_name string, known boolean")
-ENRICH_STATE = "last_name string, time_us bigint, log_partition int, log_offset bigint"
-
-
-def enrich_on_arrival(key: tuple, chunks: Iterator[pd.DataFrame],
-                      state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply a key's changes and look up its purchases in arrival order.
-
-    Changes (``side`` 0) come before purchases (``side`` 1) at equal
-    ``log_time``.  A change older than the stored one is ignored, so a stale
-    upsert never overwrites a newer value or undoes a delete.  Each purchase
-    takes the value of the last applied change at or before it, found with a
-    running maximum of change positions rather than a loop over rows.
-    """
-    pdf = pd.concat(list(chunks), ignore_index=True).sort_values(
-        ["log_time", "side", "log_partition", "log_offset"], kind="stable").reset_index(drop=True)
-    us = _micros(pdf["log_time"]).to_numpy()
-    part = pdf["log_partition"].to_numpy()
-    off = pdf["log_offset"].to_numpy()
-    applied = (pdf["side"] == 0).to_numpy()
-    if state.exists:
-        saved_value, t, p, o = state.get
-        applied &= (us > t) | ((us == t) & ((part > p) | ((part == p) & (off > o))))
-    positions = np.where(applied, np.arange(len(pdf)), -1)
-    last = np.maximum.accumulate(positions) if len(pdf) else positions
-    names = pdf["last_name"].to_numpy(dtype=object)
-    from_batch = last >= 0
-    value = np.where(from_batch, names[np.maximum(last, 0)], saved_value if state.exists else None)
-    known = from_batch | state.exists
-    if applied.any():
-        i = int(np.flatnonzero(applied)[-1])
-        state.update((names[i], int(us[i]), int(part[i]), int(off[i])))
-    buys = (pdf["side"] == 1).to_numpy()
-    if buys.any():
-        surname = pd.Series(value[buys], dtype=object, index=pdf.index[buys]).where(known[buys], None)
-        yield pd.DataFrame({
-            "log_partition": pdf["log_partition"][buys].astype("int32"),
-            "log_offset": pdf["log_offset"][buys].astype("int64"),
-            "log_time": pdf["log_time"][buys], "first_name": pdf["first_name"][buys],
-            "item": pdf["item"][buys], "last_name": surname, "known": known[buys]})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from changeflow.sources.logs import log_schema
 from changeflow.streaming import jobs
-from changeflow.streaming.io import read_batches, read_log_stream, run_until_done, write_batch
+from changeflow.streaming.io import read_batches, read_log_stream, run_stream, write_batch
 from logs_fixture import at
 
 
@@ -34,16 +34,46 @@ def test_word_count_stream_survives_restart_and_late_replay(spark):
     assert got == {"a": 1, "b": 2, "": 1}
 
 
-def test_word_count_stream_with_replay_horizon(spark):
-    base = tempfile.mkdtemp(prefix="wc-horizon-")
-    src, out, ckpt = f"{base}/src", f"{base}/out", f"{base}/ckpt"
-    _append(spark, src, "text_lines", 0, [(0, 1, at(1), None, "a b"), (0, 2, at(2), None, "a")])
-    _append(spark, src, "text_lines", 1, [(0, 1, at(1), None, "a b"), (0, 3, at(3), None, "b")])
-    jobs.run_word_count_stream(spark, f"{src}/*", out, ckpt, replay_horizon="1 day")
-    got = {r.word: r["count"] for r in jobs.read_word_counts(spark, out).collect()}
+def test_own_stream_that_keeps_running(spark, tmp_path):
+    _append(spark, f"{tmp_path}/src", "text_lines", 0, [(0, 1, at(1), None, "a b"), (0, 2, at(2), None, "a")])
+    _append(spark, f"{tmp_path}/src", "text_lines", 1, [(0, 1, at(1), None, "a b"), (0, 3, at(3), None, "b")])
+    lines = read_log_stream(spark, f"{tmp_path}/src/*", "text_lines", 1)
+    query = jobs.run_word_count_stream(spark, lines, f"{tmp_path}/out", f"{tmp_path}/ckpt", every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    got = {r.word: r["count"] for r in jobs.read_word_counts(spark, f"{tmp_path}/out").collect()}
     assert got == {"a": 2, "b": 2}
 
 
+def test_late_vote_is_in_the_history(spark, tmp_path):
+    run = (f"{tmp_path}/src/*", f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    _append(spark, f"{tmp_path}/src", "colour_votes", 0, [(0, 5, at(5), None, "ann,blue")])
+    jobs.run_colour_count_history_stream(spark, *run)
+    _append(spark, f"{tmp_path}/src", "colour_votes", 1, [(0, 1, at(1), None, "ann,red")])
+    jobs.run_colour_count_history_stream(spark, *run)
+    history = jobs.read_colour_history(spark, f"{tmp_path}/out")
+    assert sorted((r.log_offset, r.step, r.colour, r["count"]) for r in history.collect()) \
+        == [(1, 0, "blue", 0), (1, 1, "red", 1), (5, 1, "blue", 1)]
+
+
+def test_purchases_get_the_surname_of_their_time(spark, tmp_path):
+    """The logs have different numbers of files, and one purchase comes a batch late."""
+    changes, buys, out = f"{tmp_path}/changes", f"{tmp_path}/buys", f"{tmp_path}/out"
+    for n, row in enumerate([(0, 1, at(1), "u", "A"), (0, 2, at(50), "u", "B")]):
+        _append(spark, changes, "user_changes", n, [row])
+    for n, minute in enumerate([2, 3, 4]):
+        _append(spark, buys, "user_purchases", n, [(0, n, at(minute), "u", "i")])
+    for late in (False, True):
+        if late:
+            _append(spark, buys, "user_purchases", 3, [(0, 3, at(5), "u", "i"), (0, 4, at(51), "u", "i")])
+        jobs.run_purchase_enrichment_stream(spark, f"{changes}/*", f"{buys}/*", out, f"{tmp_path}/ckpt")
+    got = {r.log_offset: r.last_name for r in jobs.read_enriched(spark, out).collect()}
+    assert got == {0: "A", 1: "A", 2: "A", 3: "A", 4: "B"}
+
+
 def test_colour_stream_retracts_across_batches(spark):
     base = tempfile.mkdtemp(prefix="colour-stream-")
     src, out = f"{base}/src", f"{base}/out"
@@ -94,9 +124,29 @@ def test_crash_between_two_writes_leaves_no_loss_or_repeat(spark):
 
     stream = read_log_stream(spark, f"{src}/*", "user_purchases", 1)
     with pytest.raises(StreamingQueryException):
-        run_until_done(stream.writeStream.foreachBatch(fan_out), ckpt)
-    run_until_done(stream.writeStream.foreachBatch(fan_out), ckpt)
+        run_stream(stream.writeStream.foreachBatch(fan_out), ckpt)
+    run_stream(stream.writeStream.foreachBatch(fan_out), ckpt)
     left = read_batches(spark, f"{out}/left")
     inner = read_batches(spark, f"{out}/inner")
     assert left.count() == 9 and left.select("log_offset").distinct().count() == 9
     assert inner.count() == 6 and inner.select("log_offset").distinct().count() == 6
+
+
+def test_balances_survive_a_crash_right_after_a_write(spark, tmp_path, monkeypatch):
+    src, run = f"{tmp_path}/src", (f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    paid = '{"balance": 2, "time": "2024-03-01 10:00:00.000"}'
+    _append(spark, src, "account_txns", 0, [(0, 1, at(1), "a", paid), (0, 2, at(2), "b", paid)])
+    jobs.run_bank_balance_stream(spark, f"{src}/*", *run)
+    _append(spark, src, "account_txns", 1, [(0, 1, at(1), "a", paid), (0, 3, at(3), "a", paid)])
+
+    def write_and_fail(*args):
+        write_batch(*args)
+        raise RuntimeError("simulated failure after the write")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "write_batch", write_and_fail)
+        with pytest.raises(StreamingQueryException):
+            jobs.run_bank_balance_stream(spark, f"{src}/*", *run)
+    jobs.run_bank_balance_stream(spark, f"{src}/*", *run)
+    got = {r.account: (r["count"], r.balance) for r in jobs.read_balances(spark, run[0]).collect()}
+    assert got == {"a": (2, 4.0), "b": (1, 2.0)}
