@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from changeflow.__main__ import main
-from changeflow.plans import balances, colours, words
+from changeflow.plans import balances, colours, enrichment, words
 from changeflow.sources.logs import bytes_to_long, read_keyed_log
 
 
@@ -32,3 +32,15 @@ def test_colour_and_query_jobs(spark, data_root, tmp_path):
     assert counts.exceptAll(colours.favourite_colour(spark, logs)).count() == 0
     main(["query", "top_balances", "--logs", logs, "--out", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).count() == balances.top_balances(spark, logs).count()
+
+
+def test_parsing_and_compaction_jobs(spark, data_root, tmp_path):
+    logs = f"{data_root}/sf0.001"
+    for job in ("parse-votes", "ingest-transactions", "compact-users"):
+        main([job, "--logs", logs, "--out", str(tmp_path / job)])
+    written = {folder: spark.read.parquet(str(tmp_path / folder)).count() for folder in (
+        "parse-votes/votes", "parse-votes/quarantine", "ingest-transactions/transactions",
+        "ingest-transactions/quarantine", "compact-users/user_changes_compacted")}
+    assert list(written.values()) == [query(spark, logs).count() for query in (
+        colours.vote_parse, colours.vote_quarantine, balances.transaction_ingest,
+        balances.transaction_quarantine, enrichment.user_changes_compact)]
