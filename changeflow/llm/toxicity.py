@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,36 +74,43 @@ def with_features(df: DataFrame, text: str, stems: list[str], keep: list[str] |
     return found.withColumn("_features", array_to_vector("_features"))
 
 
-def learn_stems(sample: DataFrame, text: str, least_share: float = 0.04, purity: float = 0.5) -> list[str]:
-    """Beginnings of words, of 4 to 8 letters, that mark toxic texts.
+def word_stems(text: bytes | None, least_rate: float = 0.005) -> tuple[list[str], list[str]]:
+    """Beginnings of words, of 3 to 8 letters: all, and those of two words or more and of ``least_rate`` of them."""
+    words = re.findall(r"[^\W_]+", (text or b"").decode("utf-8", "replace").lower())
+    counts: Counter[str] = Counter()
+    for word, n in Counter(words).items():
+        for k in range(3, min(len(word), 8) + 1):
+            counts[word[:k]] += n
+    return list(counts), [stem for stem, n in counts.items() if n >= max(2, least_rate * len(words))]
 
-    They occur in 4% of the toxic texts at least, and half of the texts with
-    them are toxic.  Of several that begin alike one is taken: the longest that
-    still occurs in nine tenths of the toxic texts that the shortest occurs in.
-    This finds insults in languages that inflect or join words.
+
+def learn_stems(sample: DataFrame, text: str, least_share: float = 0.02, purity: float = 0.5) -> list[str]:
+    """Beginnings of words that mark toxic texts.
+
+    They are frequent in 2% of the toxic texts at least, and half of the texts
+    where they are frequent are toxic.  Further ones occur at all in 4% of the
+    toxic texts, and half of the texts with them are toxic.  Of several that
+    begin alike one is taken: the longest that is still found in nine tenths of
+    the toxic texts that the shortest is found in.  This finds insults in
+    languages that inflect or join words.
     """
     toxic = sample.agg(F.sum("_label")).first()[0] or 0
-
-    def stems(texts: list[bytes | None]) -> list:
-        found = []
-        for value in texts:
-            words = set(re.findall(r"[^\W_]{4,}", (value or b"").decode("utf-8", "replace").lower()))
-            found.append(list({w[:k] for w in words for k in range(4, 9)}))
-        return [found]
-
-    rows = (map_texts(sample, text, {"_stems": "array<string>"}, stems, ["_label"])
-            .select("_label", F.explode("_stems").alias("stem"))
-            .groupBy("stem").agg(F.sum("_label").alias("toxic"), F.count("*").alias("n"))
-            .where((F.col("toxic") >= max(3.0, least_share * toxic)) & (F.col("toxic") >= purity * F.col("n"))))
-    # Each text adds at most its own words, so at most words per text / least_share rows are left.
-    seen = {r.stem: r.toxic for r in rows.collect()}
+    found = map_texts(sample, text, {"_all": "array<string>", "_often": "array<string>"},
+                      lambda texts: list(zip(*map(word_stems, texts))), ["_label"])
     roots: set[str] = set()
-    found: set[str] = set()
-    for stem in sorted(seen, key=lambda x: (len(x), x)):
-        if not any(stem[:k] in roots for k in range(4, len(stem))):
-            roots.add(stem)
-            found.add(max((x for x in seen if x.startswith(stem) and seen[x] >= 0.9 * seen[stem]), key=lambda x: (len(x), x)))
-    return sorted(found)
+    chosen: set[str] = set()
+    for column, least in (("_often", 1), ("_all", 2)):
+        rows = (found.select("_label", F.explode(column).alias("stem"))
+                .groupBy("stem").agg(F.sum("_label").alias("toxic"), F.count("*").alias("n"))
+                .where((F.col("toxic") >= least * max(3.0, least_share * toxic)) & (F.col("toxic") >= purity * F.col("n"))))
+        # Each text adds at most its own stems, so at most stems per text / least_share / purity rows are left.
+        seen = {r.stem: r.toxic for r in rows.collect()}
+        for stem in sorted(seen, key=lambda x: (len(x), x)):
+            if not any(stem[:k] in roots for k in range(3, len(stem) + 1)):
+                roots.add(stem)
+                chosen.add(max((x for x in seen if x.startswith(stem) and seen[x] >= 0.9 * seen[stem]),
+                               key=lambda x: (len(x), x)))
+    return sorted(chosen)
 
 
 def learn_toxicity(df: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic",
@@ -128,7 +136,7 @@ def learn_toxicity(df: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
     stems = learn_stems(sample.where("_part < 2"), "_text")
     ready = stored(with_features(sample, "_text", stems, ["_label", "_part"]), "features").coalesce(4)
     columns = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_class"}
-    boosted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=50, seed=1, **columns)
+    boosted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=10, seed=1, **columns)
     boosted.set(boosted.rawPredictionCol, "_raw")
     boosted.set(boosted.probabilityCol, "_probability")
     model = boosted.fit(ready.where("_part < 2"))
