@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from changeflow.operators.running import running
 from changeflow.plans import balances, colours
 from changeflow.plans.balances import parsed_log, records_where
 from changeflow.session import materialize, work_dir
-from changeflow.sources.logs import LOG_FIELDS, log_schema, read_log, read_records
+from changeflow.sources.logs import LOG_FIELDS, RECORD_ID, log_schema, read_log, read_records, utc_day
 
 # Logs whose key column is a real key (the other two carry producer tags).
 KEYED_LOGS = {"account_txns": "account", "user_changes": "first_name", "user_purchases": "first_name"}
@@ -87,6 +88,46 @@ def delivery_duplicates_report(spark: SparkSession, logs_dir: str) -> DataFrame:
     return _union([delivery_duplicates(spark, logs_dir, log) for log in LOG_FIELDS])
 
 
+def replayed_records(spark: SparkSession, logs_dir: str) -> DataFrame:
+    """The records of all logs that were delivered more than once, with their number of further copies."""
+    return _union([read_log(spark, logs_dir, log).groupBy("log_partition", "log_offset")
+                   .agg((F.count(F.lit(1)) - 1).alias("copies")).where(F.col("copies") > 0)
+                   .select(F.lit(log).alias("log"), "log_partition", "log_offset", "copies") for log in LOG_FIELDS])
+
+
+def read_archive(spark: SparkSession, archive: str, log: str) -> DataFrame | None:
+    """An archived log with its ``day``, or None before the first run."""
+    try:
+        return spark.read.schema(log_schema(log).add("day", "date")).parquet(f"{archive}/{log}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def run_archive(spark: SparkSession, logs_dir: str, archive: str) -> None:
+    """Add the records that ``archive`` lacks, each once, in a folder per log and UTC day.
+
+    Running it again, after a failure or as the logs grow, completes the archive.
+    """
+    for log in LOG_FIELDS:
+        records = read_records(spark, logs_dir, log).withColumn("day", utc_day("log_time"))
+        known = read_archive(spark, archive, log)
+        if known is not None:
+            records = records.join(known.select(*RECORD_ID), RECORD_ID, "left_anti")
+        # Balanced ranges: few files a day, and a busy day is written by several tasks.
+        records.repartitionByRange("day", *RECORD_ID).write.mode("append").partitionBy("day").parquet(f"{archive}/{log}")
+
+
+def log_archive(spark: SparkSession, logs_dir: str, archive: str | None = None) -> DataFrame:
+    """Archive all logs by day and list the records and offsets held per log, day and partition."""
+    archive = archive or work_dir(spark, "archive")
+    run_archive(spark, logs_dir, archive)
+    return _union([read_archive(spark, archive, log).groupBy(F.lit(log).alias("log"), "day", "log_partition").agg(
+        F.count(F.lit(1)).alias("records"), F.min("log_offset").alias("first_offset"),
+        F.max("log_offset").alias("last_offset")) for log in LOG_FIELDS])
+
+
 def offset_gap_report(spark: SparkSession, logs_dir: str) -> DataFrame:
     """Per log and partition: offset range, missing offsets and records whose time runs backwards."""
     records = _union([read_records(spark, logs_dir, log, "log_time").withColumn("log", F.lit(log))
@@ -132,7 +173,7 @@ def hot_keys(spark: SparkSession, logs_dir: str, n: int = 10) -> DataFrame:
 
 # Queries of this module: functions of (spark, logs_dir) returning a DataFrame.
 QUERIES = (
-    "log_scan", "delivery_duplicates_report", "offset_gap_report", "bad_record_summary", "hot_keys",
+    "replayed_records", "log_archive", "log_scan", "delivery_duplicates_report", "offset_gap_report", "bad_record_summary", "hot_keys",
 )
 
 
@@ -169,3 +210,17 @@ BAD_RECORD_SUMMARY_SQL = (
     + colours.VOTE_QUARANTINE_SQL + ") GROUP BY reason"
     "\nUNION ALL\nSELECT 'account_txns', reason, count(*)::BIGINT FROM ("
     + balances.TRANSACTION_QUARANTINE_SQL + ") GROUP BY reason")
+
+_ALL_RECORDS_SQL = " UNION ALL ".join(
+    f"SELECT '{log}' AS log, log_partition, log_offset, log_time FROM {log}" for log in LOG_FIELDS)
+
+REPLAYED_RECORDS_SQL = f"""
+SELECT log, log_partition, log_offset, (count(*) - 1)::BIGINT AS copies FROM ({_ALL_RECORDS_SQL})
+GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+LOG_ARCHIVE_SQL = f"""
+SELECT log, CAST(timezone('UTC', log_time) AS DATE) AS day, log_partition, count(*)::BIGINT AS records,
+       min(log_offset) AS first_offset, max(log_offset) AS last_offset
+FROM (SELECT DISTINCT * FROM ({_ALL_RECORDS_SQL})) GROUP BY 1, 2, 3
+"""

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from changeflow.functions.txns import LAST_FIELD_WINS, parse_variant, payload_fields, seed_time
 from changeflow.operators.running import running
 from changeflow.operators.tables import latest_by_key
-from changeflow.session import work_dir
-from changeflow.sources.logs import (ARRIVAL, RECORD_ID, distinct_records, read_log, utc_day,
+from changeflow.session import materialize, work_dir
+from changeflow.sources.logs import (ARRIVAL, RECORD_ID, distinct_records, read_keyed_log, read_log, utc_day,
                                       utc_instant, write_log)
 
 LOG = "account_txns"
@@ -125,9 +125,9 @@ def transaction_ingest(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 
 def transaction_quarantine(spark: SparkSession, logs_dir: str) -> DataFrame:
-    """Transaction records whose payload cannot be read, with the reason."""
+    """Transaction records whose payload cannot be read, with the reason, set aside in a folder."""
     parsed = parsed_log(spark, logs_dir).where(F.col("payload").isNotNull())
-    return records_where(parsed, F.col("reason").isNotNull(), "account", "payload", "reason")
+    return materialize(records_where(parsed, F.col("reason").isNotNull(), "account", "payload", "reason"))
 
 
 def transaction_running_balance(spark: SparkSession, logs_dir: str) -> DataFrame:
@@ -211,10 +211,11 @@ def content_duplicate_transactions(spark: SparkSession, logs_dir: str) -> DataFr
 
 
 def balance_publish(spark: SparkSession, logs_dir: str) -> DataFrame:
-    """Balances as keyed JSON records: key = account, value = {count, balance, time}."""
-    b = bank_balance(spark, logs_dir)
-    return b.select(F.col("account").alias("key"),
-                    balance_json(F.col("count"), F.col("balance"), F.col("time")).alias("value"))
+    """Balances published as keyed JSON records: key = account, value = {count, balance, time}."""
+    out = work_dir(spark, "balances")
+    write_log(bank_balance(spark, logs_dir), out, "account",
+              balance_json(F.col("count"), F.col("balance"), F.col("time")))
+    return read_keyed_log(spark, out)
 
 
 def account_activity_summary(spark: SparkSession, logs_dir: str) -> DataFrame:
@@ -241,6 +242,24 @@ def daily_transaction_volume(spark: SparkSession, logs_dir: str) -> DataFrame:
         F.sum("s").alias("amount_sum"))
 
 
+def account_monthly_statement(spark: SparkSession, logs_dir: str) -> DataFrame:
+    """Each account's opening balance, deposits, withdrawals and closing balance per month.
+
+    A record belongs to the month of its own time, however late it arrived.
+    Only one row per account and month reaches the window.
+    """
+    month = F.trunc(F.col("time").cast("date"), "month").alias("month")
+    monthly = good_transactions(spark, logs_dir).groupBy("account", month).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.greatest("amount", F.lit(0.0))).alias("deposits"),
+        F.sum(F.least("amount", F.lit(0.0))).alias("withdrawals"))
+    earlier = Window.partitionBy("account").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.coalesce(F.sum(F.col("deposits") + F.col("withdrawals")).over(earlier), F.lit(0.0))
+    return (monthly.withColumn("opening", opening)
+            .select("account", "month", "records", "opening", "deposits", "withdrawals",
+                    (F.col("opening") + F.col("deposits") + F.col("withdrawals")).alias("closing")))
+
+
 def approx_daily_active_accounts(spark: SparkSession, logs_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct accounts with a good record per UTC day."""
     good = good_transactions(spark, logs_dir).withColumn("day", utc_day("log_time"))
@@ -294,7 +313,7 @@ QUERIES = (
     "account_latest_transaction", "balance_as_of", "daily_closing_balance", "overdraft_events",
     "late_transactions", "balance_merge", "top_balances", "content_duplicate_transactions",
     "balance_publish", "account_activity_summary", "daily_transaction_volume",
-    "approx_daily_active_accounts", "approx_balance_quantiles",
+    "account_monthly_statement", "approx_daily_active_accounts", "approx_balance_quantiles",
 )
 
 
@@ -407,3 +426,14 @@ SELECT CAST(timezone('UTC', log_time) AS DATE) AS day, count(*)::BIGINT AS recor
        count(DISTINCT account)::BIGINT AS accounts, sum(amount) AS amount_sum
 FROM good GROUP BY 1
 """
+
+ACCOUNT_MONTHLY_STATEMENT_SQL = PARSED_TXNS_SQL + """,
+m AS (SELECT account, CAST(date_trunc('month', time) AS DATE) AS month, count(*)::BIGINT AS records,
+        coalesce(sum(amount) FILTER (WHERE amount > 0), 0.0) AS deposits,
+        coalesce(sum(amount) FILTER (WHERE amount < 0), 0.0) AS withdrawals
+      FROM good GROUP BY 1, 2),
+o AS (SELECT m.account, m.month, coalesce(sum(g.amount), 0.0) AS opening
+      FROM m LEFT JOIN good g ON g.account = m.account AND g.time < m.month GROUP BY 1, 2)
+SELECT account, month, records, opening, deposits, withdrawals, opening + deposits + withdrawals AS closing
+FROM m JOIN o USING (account, month)
+"""

@@ -22,8 +22,8 @@ from changeflow.functions.votes import ALLOWED_COLOURS, bad_reason, vote_fields
 from changeflow.operators.running import running
 from changeflow.operators.tables import latest_by_key, regroup_count
 from changeflow.session import materialize, work_dir
-from changeflow.sources.logs import (ARRIVAL, arrival_struct, read_records, utc_day, utc_instant,
-                                      write_long_changelog)
+from changeflow.sources.logs import (ARRIVAL, arrival_struct, bytes_to_long, read_keyed_log, read_records, utc_day,
+                                      utc_instant, write_long_changelog)
 
 LOG = "colour_votes"
 AS_OF = "2024-03-15 00:00:00"
@@ -92,9 +92,16 @@ def favourite_colour(spark: SparkSession, logs_dir: str) -> DataFrame:
     return colour_counts(valid_votes(spark, logs_dir))
 
 
+def colour_counts_changelog(spark: SparkSession, logs_dir: str) -> DataFrame:
+    """The colour counts as published, 8 bytes each by colour, with the number read back from them."""
+    out = work_dir(spark, "colour-counts")
+    write_long_changelog(favourite_colour(spark, logs_dir), out, "colour", "count")
+    return read_keyed_log(spark, out, "binary").withColumn("count", bytes_to_long("value"))
+
+
 def vote_parse(spark: SparkSession, logs_dir: str) -> DataFrame:
-    """Raw vote lines parsed into valid lower-case (user, colour) votes."""
-    return valid_votes(spark, logs_dir)
+    """Raw vote lines parsed into valid lower-case (user, colour) votes, written to a folder."""
+    return materialize(valid_votes(spark, logs_dir))
 
 
 def vote_quarantine(spark: SparkSession, logs_dir: str) -> DataFrame:
@@ -232,7 +239,7 @@ def run_favourite_colour(spark: SparkSession, logs_dir: str, out_dir: str) -> di
 
 # Queries of this module: functions of (spark, logs_dir) returning a DataFrame.
 QUERIES = (
-    "favourite_colour", "vote_parse", "vote_quarantine", "vote_current", "colour_count_history",
+    "favourite_colour", "colour_counts_changelog", "vote_parse", "vote_quarantine", "vote_current", "colour_count_history",
     "colour_counts_as_of", "colour_counts_daily", "colour_flow", "approx_voters_per_colour",
     "favourite_colour_merge",
 )
@@ -305,3 +312,7 @@ SELECT seen.day, seen.colour, count(state."user")::BIGINT AS count
 FROM seen LEFT JOIN state ON state.day = seen.day AND state.colour = seen.colour AND state.rn = 1
 GROUP BY seen.day, seen.colour
 """
+
+COLOUR_COUNTS_CHANGELOG_SQL = """
+SELECT colour AS key, unhex(lpad(hex(count), 16, '0')) AS value, count FROM (""" + FAVOURITE_COLOUR_SQL + """)
+"""

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from changeflow.operators.joins import asof_join, lookup_join
 from changeflow.operators.running import running
 from changeflow.operators.tables import current_table, latest_by_key, regroup_count
-from changeflow.session import work_dir
-from changeflow.sources.logs import ARRIVAL, compact, read_records, utc_instant, write_log
+from changeflow.session import materialize, work_dir
+from changeflow.sources.logs import (ARRIVAL, RECORD_ID, compact, log_path, read_log, read_records, utc_instant,
+                                      write_log)
 
 CHANGES = "user_changes"
 PURCHASES = "user_purchases"
@@ -102,9 +103,43 @@ def deleted_users(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 
 def user_changes_compact(spark: SparkSession, logs_dir: str) -> DataFrame:
-    """Only each key's last change, tombstones and original offsets kept."""
+    """The changelog rewritten with only each key's last change, tombstones and original offsets kept."""
     c = compact(change_records(spark, logs_dir), "first_name")
-    return c.select("log_partition", "log_offset", "log_time", "first_name", "last_name")
+    return materialize(c.select("log_partition", "log_offset", "log_time", "first_name", "last_name"))
+
+
+def run_user_erasure(spark: SparkSession, logs_dir: str, out_dir: str) -> dict[str, int]:
+    """Write both logs to ``out_dir`` without the data of users whose last change is a delete.
+
+    Their purchases go, and all of their changes but that delete, so tables
+    built from the log still drop the user.  The result can be read like the
+    original folder.  Returns the removed records per log.
+    """
+    changes, purchases = (read_records(spark, logs_dir, log) for log in (CHANGES, PURCHASES))
+    latest = latest_by_key(changes.where(F.col("first_name").isNotNull()), "first_name", ["last_name"])
+    erased = materialize(latest.where(F.col("last_name").isNull())
+                         .select("first_name", F.struct(*RECORD_ID).alias("_delete")))
+    kept = {
+        CHANGES: changes.join(erased, "first_name", "left").where(
+            F.col("_delete").isNull() | (F.col("_delete") == F.struct(*RECORD_ID))).select(*changes.columns),
+        PURCHASES: purchases.join(erased, "first_name", "left_anti").select(*purchases.columns),
+    }
+    removed = {}
+    for log, records in kept.items():
+        records.write.mode("overwrite").parquet(log_path(out_dir, log))
+        removed[log] = read_records(spark, logs_dir, log, *RECORD_ID).count() - read_log(spark, out_dir, log).count()
+    return removed
+
+
+def user_erasure(spark: SparkSession, logs_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both logs after :func:`run_user_erasure`, as one list of the remaining records."""
+    out_dir = out_dir or work_dir(spark, "erased")
+    run_user_erasure(spark, logs_dir, out_dir)
+    changes, purchases = (
+        read_log(spark, out_dir, log).select(F.lit(log).alias("log"), *RECORD_ID, "log_time", "first_name",
+                                             F.col(value).alias("value"))
+        for log, value in ((CHANGES, "last_name"), (PURCHASES, "item")))
+    return changes.unionByName(purchases)
 
 
 def user_table_as_of(spark: SparkSession, logs_dir: str, cut: str = AS_OF) -> DataFrame:
@@ -252,7 +287,7 @@ def run_compaction(spark: SparkSession, logs_dir: str, out_dir: str) -> None:
 
 # Queries of this module: functions of (spark, logs_dir) returning a DataFrame.
 QUERIES = (
-    "user_table_current", "deleted_users", "user_changes_compact", "user_table_as_of", "user_table_history",
+    "user_table_current", "deleted_users", "user_erasure", "user_changes_compact", "user_table_as_of", "user_table_history",
     "users_per_surname", "user_table_merge", "user_change_stats", "purchase_enrichment",
     "purchase_enrichment_live", "purchase_enrichment_inner",
     "purchase_enrichment_live_inner", "unmatched_purchases", "enrichment_drift", "purchase_buyer_summary",
@@ -346,3 +381,15 @@ PURCHASE_ENRICHMENT_LIVE_INNER_SQL = PURCHASE_ENRICHMENT_LIVE_SQL.replace("FROM
 DELETED_USERS_SQL = CHANGES_SQL + """
 SELECT first_name, log_time AS deleted_at FROM l WHERE rn = 1 AND last_name IS NULL
 """
+
+USER_ERASURE_SQL = """
+WITH c AS (SELECT DISTINCT * FROM user_changes), p AS (SELECT DISTINCT * FROM user_purchases),
+l AS (SELECT *, row_number() OVER (PARTITION BY first_name ORDER BY log_time DESC, log_partition DESC, log_offset DESC) AS rn
+      FROM c WHERE first_name IS NOT NULL),
+gone AS (SELECT first_name FROM l WHERE rn = 1 AND last_name IS NULL)
+SELECT 'user_changes' AS log, log_partition, log_offset, log_time, first_name, last_name AS value FROM l
+WHERE rn = 1 OR first_name NOT IN (SELECT first_name FROM gone)
+UNION ALL SELECT 'user_changes', log_partition, log_offset, log_time, first_name, last_name FROM c WHERE first_name IS NULL
+UNION ALL SELECT 'user_purchases', log_partition, log_offset, log_time, first_name, item FROM p
+WHERE first_name IS NULL OR first_name NOT IN (SELECT first_name FROM gone)
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.text import words
 from changeflow.session import work_dir
-from changeflow.sources.logs import (distinct_records, long_to_bytes, read_log, read_records,
+from changeflow.sources.logs import (distinct_records, read_keyed_log, read_log, read_records, utc_day,
                                       utc_instant, write_long_changelog)
 
 LOG = "text_lines"
@@ -122,9 +122,30 @@ def word_count_merge(spark: SparkSession, logs_dir: str, out_dir: str | None = N
 
 
 def word_count_changelog(spark: SparkSession, logs_dir: str) -> DataFrame:
-    """Word counts as a keyed changelog: key = word, value = 8-byte big-endian count."""
-    return word_count(spark, logs_dir).select(F.col("word").alias("key"),
-                                              long_to_bytes("count").alias("value"))
+    """Word counts published as a keyed changelog: key = word, value = 8-byte big-endian count."""
+    out = work_dir(spark, "word-counts")
+    write_long_changelog(word_count(spark, logs_dir), out, "word", "count")
+    return read_keyed_log(spark, out, "binary")
+
+
+def trending_words(spark: SparkSession, logs_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` words per UTC day whose use rose most since the day before.
+
+    Each daily count also counts as the next day's earlier one, so one further
+    aggregate compares the days without a join.
+    """
+    lines = line_records(spark, logs_dir, with_time=True).where(F.col("line").isNotNull())
+    daily = (lines.select(utc_day("log_time").alias("day"), F.explode(words("line")).alias("word"))
+                  .groupBy("day", "word").agg(F.count(F.lit(1)).alias("n")))
+    none = F.lit(0).cast("bigint")
+    both = F.array(F.struct("day", F.col("n").alias("count"), none.alias("previous")),
+                   F.struct(F.date_add("day", 1).alias("day"), none.alias("count"), F.col("n").alias("previous")))
+    compared = (daily.select("word", F.inline(both)).groupBy("day", "word")
+                     .agg(F.sum("count").alias("count"), F.sum("previous").alias("previous")))
+    rising = compared.where((F.col("count") > F.col("previous")) & (F.col("day") > daily.select(F.min("day")).scalar()))
+    order = Window.partitionBy("day").orderBy(F.desc(F.col("count") - F.col("previous")), F.asc("word"))
+    return (rising.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+                  .select("day", "rank", "word", "count", "previous"))
 
 
 # ---------------------------------------------------------------- job
@@ -146,7 +167,7 @@ def run_word_count(spark: SparkSession, logs_dir: str, out_dir: str) -> dict[str
 # Queries of this module: functions of (spark, logs_dir) returning a DataFrame.
 QUERIES = (
     "word_count", "token_stream", "top_words", "word_line_frequency", "approx_distinct_words",
-    "approx_heavy_hitter_words", "word_count_merge", "word_count_changelog",
+    "approx_heavy_hitter_words", "word_count_merge", "word_count_changelog", "trending_words",
 )
 
 
@@ -185,3 +206,16 @@ WORD_LINE_FREQUENCY_SQL = LINE_TOKENS_SQL + """
 SELECT word, count(*)::BIGINT AS lines FROM (SELECT DISTINCT log_partition, log_offset, unnest(toks) AS word FROM t)
 GROUP BY word
 """
+
+TRENDING_WORDS_SQL = """
+WITH r AS (SELECT DISTINCT log_partition, log_offset, log_time, line FROM text_lines WHERE line IS NOT NULL),
+t AS (SELECT CAST(timezone('UTC', log_time) AS DATE) AS day,
+             unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                         ELSE string_split(rtrim(lower(line), ' '), ' ') END) AS word FROM r),
+d AS (SELECT day, word, count(*)::BIGINT AS count FROM t GROUP BY 1, 2),
+c AS (SELECT d.day, d.word, d.count, coalesce(e.count, 0)::BIGINT AS previous
+      FROM d LEFT JOIN d e ON e.word = d.word AND e.day = d.day - 1 WHERE d.day > (SELECT min(day) FROM d))
+SELECT day, rank, word, count, previous FROM (
+  SELECT *, (row_number() OVER (PARTITION BY day ORDER BY count - previous DESC, word ASC))::INT AS rank
+  FROM c WHERE count > previous) WHERE rank <= 10
+"""

@@ -56,6 +56,12 @@ CASES = [
     (enrichment.unmatched_purchases, enrichment.UNMATCHED_PURCHASES_SQL, P_O),
     (enrichment.enrichment_drift, enrichment.ENRICHMENT_DRIFT_SQL, P_O),
     (enrichment.purchase_buyer_summary, enrichment.PURCHASE_BUYER_SUMMARY_SQL, ["first_name"]),
+    (words.trending_words, words.TRENDING_WORDS_SQL, ["day", "rank"]),
+    (colours.colour_counts_changelog, colours.COLOUR_COUNTS_CHANGELOG_SQL, ["key"]),
+    (balances.account_monthly_statement, balances.ACCOUNT_MONTHLY_STATEMENT_SQL, ["account", "month"]),
+    (enrichment.user_erasure, enrichment.USER_ERASURE_SQL, ["log"] + P_O),
+    (audit.replayed_records, audit.REPLAYED_RECORDS_SQL, ["log"] + P_O),
+    (audit.log_archive, audit.LOG_ARCHIVE_SQL, ["log", "day", "log_partition"]),
     (audit.log_scan, audit.LOG_SCAN_SQL, P_O),
     (audit.delivery_duplicates_report, audit.DELIVERY_DUPLICATES_REPORT_SQL, ["log", "log_partition"]),
     (audit.offset_gap_report, audit.OFFSET_GAP_REPORT_SQL, ["log", "log_partition"]),
