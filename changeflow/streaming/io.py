@@ -14,6 +14,7 @@ written this way is read back as a table by taking each key's last update
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,6 +73,27 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.parquet(path)
 
 
+def table_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """A table that every batch writes whole, as the batch before ``batch_id`` left it (empty at first).
+
+    A batch that is run again reads the same table again, so its result does not change.
+    """
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/batch_id={batch_id - 1}")
+
+
+def upsert(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``table`` with ``rows`` in place of its rows with the same keys."""
+    return table.join(rows.select(key), key, "left_anti").unionByName(rows.select(*table.columns))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest state of a table that every batch writes whole."""
+    batches = {int(re.search(r"batch_id=(\d+)", file)[1]) for file in read_batches(spark, path).inputFiles()}
+    return spark.read.parquet(f"{path.rstrip('/')}/batch_id={max(batches)}")
+
+
 def latest_updates(updates: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                    values: Sequence[str]) -> DataFrame:
     """Each key's last update in a changelog: the table it describes."""

@@ -22,16 +22,17 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.txns import LAST_FIELD_WINS, parse_variant, payload_fields, seed_time
 from changeflow.operators.running import running
-from changeflow.plans.balances import balance_json
-from changeflow.plans.colours import parse_votes
+from changeflow.plans.balances import balance_json, running_state
+from changeflow.plans.colours import current_votes, parse_votes, previous_colour
 from changeflow.plans.enrichment import enrich_final, enrich_live, live_output
 from changeflow.plans.words import count_words
+from changeflow.session import materialize
 from changeflow.sources.logs import ARRIVAL, RECORD_ID, bytes_to_long, log_schema, long_to_bytes
-from changeflow.streaming import state as S
-from changeflow.streaming.io import (distinct_stream, latest_updates, read_batches, read_log_stream,
-                                     run_stream, write_batch)
+from changeflow.streaming.io import (distinct_stream, latest_updates, read_batches, read_log_stream, read_table,
+                                     run_stream, table_before, upsert, write_batch)
 
 Source = str | DataFrame
+ACCOUNT_SCHEMA = "account string, count bigint, balance double, time timestamp_ntz"
 CHANGE_SCHEMA = ("first_name string, log_time timestamp, log_partition int, log_offset bigint, "
                  "last_name string")
 
@@ -75,32 +76,44 @@ def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- colours
 
-def _vote_moves(spark: SparkSession, source: str) -> DataFrame:
-    votes = parse_votes(_records(spark, source, "colour_votes"))
-    return votes.groupBy("user").applyInPandasWithState(
-        S.colour_moves, S.MOVE_SCHEMA, S.MOVE_STATE, "append", "NoTimeout")
+def _colour_moves(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Each vote of a batch with ``prev_colour``, the user's colour before it.
+
+    Votes take effect in arrival order within a batch, and batch after batch:
+    one that comes late counts from when it is read.  Every user's colour after
+    the batch is saved under ``path``.
+    """
+    voters = table_before(batch.sparkSession, path, batch_id, "user string, colour string")
+    votes = materialize(previous_colour(batch))
+    write_batch(upsert(voters, current_votes(votes), "user"), path, batch_id)
+    before = F.coalesce("prev_colour", "_saved").alias("prev_colour")
+    return (votes.join(voters.withColumnRenamed("colour", "_saved"), "user", "left")
+            .select(*ARRIVAL, "user", "colour", before))
 
 
 def run_favourite_colour_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
                                 every: str | None = None):
     """Maintain colour counts with retractions; publish changed colours per batch.
 
-    Per-user state holds the current colour; each vote emits -1 for the old
-    colour and +1 for the new one, and a streaming sum per colour (update
-    mode) publishes the counts, 0 included.
+    Each vote takes one from the user's old colour and adds one to the new
+    one.  The counts so far, one row per colour, are saved with every batch.
     """
-    moves = _vote_moves(spark, source)
-    deltas = moves.select(F.explode(F.array(
-        F.struct(F.col("old_colour").alias("colour"), F.lit(-1).alias("delta")),
-        F.struct(F.col("new_colour").alias("colour"), F.lit(1).alias("delta")))).alias("d")) \
-        .where(F.col("d.colour").isNotNull()).select("d.*")
-    counts = deltas.groupBy("colour").agg(F.sum("delta").cast("bigint").alias("count"))
+    votes = parse_votes(_records(spark, source, "colour_votes"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(F.col("colour").alias("key"), long_to_bytes("count").alias("value"))
-        write_batch(changed, f"{out}/colour_counts", batch_id)
+        moves = _colour_moves(batch, f"{out}/colour_voters", batch_id)
+        deltas = moves.select(F.inline(F.array(
+            F.struct(F.col("prev_colour").alias("colour"), F.lit(-1).alias("delta")),
+            F.struct("colour", F.lit(1).alias("delta"))))).where(F.col("colour").isNotNull())
+        totals = table_before(spark, f"{out}/colour_totals", batch_id, "colour string, count bigint")
+        changed = materialize(deltas.groupBy("colour").agg(F.sum("delta").alias("delta"))
+                              .join(totals, "colour", "left")
+                              .select("colour", (F.coalesce("count", F.lit(0)) + F.col("delta")).alias("count")))
+        write_batch(upsert(totals, changed, "colour"), f"{out}/colour_totals", batch_id)
+        write_batch(changed.select(F.col("colour").alias("key"), long_to_bytes("count").alias("value")),
+                    f"{out}/colour_counts", batch_id)
 
-    return run_stream(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, every)
+    return run_stream(votes.writeStream.foreachBatch(publish), checkpoint, every)
 
 
 def read_colour_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -119,38 +132,37 @@ def run_vote_current_stream(spark: SparkSession, source: Source, out: str, check
     votes = parse_votes(_records(spark, source, "colour_votes"))
     latest = votes.groupBy("user").agg(F.max(F.struct(*ARRIVAL, "colour")).alias("_l"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("user", "_l.*"), f"{out}/vote_current", batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table = table_before(spark, f"{out}/vote_current", batch_id, "user string, colour string, log_time timestamp")
+        write_batch(upsert(table, materialize(batch.select("user", "_l.colour", "_l.log_time")), "user"),
+                    f"{out}/vote_current", batch_id)
 
-    return run_stream(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, every)
+    return run_stream(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint, every)
 
 
 def read_vote_current(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_batches(spark, f"{out}/vote_current")
-    table = latest_updates(rows, ["user"], ARRIVAL, ["colour", "log_time"])
-    return table.select("user", "colour", "log_time")
+    return read_table(spark, f"{out}/vote_current")
 
 
 def run_colour_count_history_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
                                     every: str | None = None):
     """Emit every colour count change (departure, then arrival) while votes stream in.
 
-    User colours live in the state store.  Colour counts are carried from
-    batch to batch in a small table (one row per colour) written next to the
-    output under the same batch id, so a re-run batch reads the counts of the
-    batches before it and rewrites its own output identically.
+    User colours and colour counts are carried from batch to batch in tables
+    written next to the output under the same batch id, so a re-run batch reads
+    those of the batch before it and rewrites its own output identically.
     """
-    moves = _vote_moves(spark, source)
+    votes = parse_votes(_records(spark, source, "colour_votes"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         keys = ["log_partition", "log_offset", "log_time"]
-        events = (batch.where(F.col("old_colour").isNotNull())
-                       .select(*keys, F.lit(0).alias("step"), F.col("old_colour").alias("colour"),
+        moves = _colour_moves(batch, f"{out}/history_voters", batch_id)
+        events = (moves.where(F.col("prev_colour").isNotNull())
+                       .select(*keys, F.lit(0).alias("step"), F.col("prev_colour").alias("colour"),
                                F.lit(-1).alias("delta"))
-                       .unionByName(batch.select(*keys, F.lit(1).alias("step"),
-                                                 F.col("new_colour").alias("colour"),
-                                                 F.lit(1).alias("delta"))))
-        carried = _carried_counts(spark, f"{out}/colour_state", batch_id)
+                       .unionByName(moves.select(*keys, F.lit(1).alias("step"), "colour", F.lit(1).alias("delta"))))
+        # One row per allowed colour: small by construction.
+        carried = table_before(spark, f"{out}/colour_state", batch_id, "colour string, carried bigint")
         within = running(events, ["colour"], ["log_time", "log_partition", "log_offset", "step"],
                          {"within": ("sum", F.col("delta"))})
         history = (within.join(F.broadcast(carried), "colour", "left")
@@ -163,24 +175,11 @@ def run_colour_count_history_stream(spark: SparkSession, source: Source, out: st
             ends = (history.groupBy("colour")
                     .agg(F.max(F.struct(*ARRIVAL, "step", "count")).alias("_e"))
                     .select("colour", F.col("_e.count").alias("carried")))
-            state = (carried.join(ends.select("colour"), "colour", "left_anti").unionByName(ends))
-            write_batch(state, f"{out}/colour_state", batch_id)
+            write_batch(upsert(carried, ends, "colour"), f"{out}/colour_state", batch_id)
         finally:
             history.unpersist()
 
-    return run_stream(moves.writeStream.outputMode("append").foreachBatch(publish), checkpoint, every)
-
-
-def _carried_counts(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """Colour counts after the batch before ``batch_id`` (empty at the start).
-
-    The table has one row per colour on the allow-list, so it is small by
-    construction and safe to broadcast.
-    """
-    schema = "colour string, carried bigint"
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id - 1}")
+    return run_stream(votes.writeStream.foreachBatch(publish), checkpoint, every)
 
 
 def read_colour_history(spark: SparkSession, out: str) -> DataFrame:
@@ -226,30 +225,55 @@ def run_bank_balance_stream(spark: SparkSession, source: Source, out: str, check
 def read_balances(spark: SparkSession, out: str) -> DataFrame:
     updates = read_batches(spark, f"{out}/balances", "key string, value string")
     last = latest_updates(updates, ["key"], ["batch_id"], ["value"])
-    v = F.from_json("value", "count bigint, balance double, time string")
-    return last.select(F.col("key").alias("account"), v.alias("v")).select(
-        "account", "v.count", "v.balance",
-        F.to_timestamp_ntz("v.time", F.lit("yyyy-MM-dd HH:mm:ss.SSS")).alias("time"))
+    return _with_balance(last).drop("value").withColumnRenamed("key", "account")
 
 
 def run_running_balance_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
                                every: str | None = None):
-    """Emit each account's count, balance and time after every good record."""
+    """Emit each account's count, balance and time after every good record.
+
+    They are written as typed rows and published as a changelog of JSON values
+    by account, each account's records in order.  Accounts are carried on in a
+    table that every batch saves.
+    """
     good = _parsed_stream(spark, source).where(
         F.col("account").isNotNull() & F.col("reason").isNull()) \
         .select(*RECORD_ID, "log_time", "account", "amount", "time")
-    folded = good.groupBy("account").applyInPandasWithState(
-        S.running_balance, S.RUNNING_SCHEMA, S.RUNNING_STATE, "append", "NoTimeout")
-    rows = folded.select(*RECORD_ID, "account", "count", "balance",
-                         F.greatest("max_time", seed_time()).alias("time"))
-    return run_stream(rows.writeStream.foreachBatch(
-        lambda b, i: write_batch(b, f"{out}/running_balance", i)), checkpoint, every)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        saved = table_before(spark, f"{out}/accounts", batch_id, ACCOUNT_SCHEMA)
+        before = saved.toDF("account", "_count", "_balance", "_time")
+        rows = materialize(running_state(batch).join(before, "account", "left").select(
+            *RECORD_ID, "account", (F.col("count") + F.coalesce("_count", F.lit(0))).cast("bigint").alias("count"),
+            (F.col("balance") + F.coalesce("_balance", F.lit(0.0))).alias("balance"),
+            F.greatest("max_time", "_time", seed_time()).alias("time")))
+        last = rows.groupBy("account").agg(F.max(F.struct("count", "balance", "time")).alias("_l"))
+        write_batch(upsert(saved, last.select("account", "_l.*"), "account"), f"{out}/accounts", batch_id)
+        write_batch(rows, f"{out}/running_balance", batch_id)
+        value = balance_json(F.col("count"), F.col("balance"), F.col("time"))
+        ordered = rows.repartitionByRange("account", "count").sortWithinPartitions("account", "count")
+        write_batch(ordered.select(*RECORD_ID, F.col("account").alias("key"), value.alias("value")),
+                    f"{out}/balance_changelog", batch_id)
+
+    return run_stream(good.writeStream.foreachBatch(publish), checkpoint, every)
 
 
 def read_running_balance(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/running_balance").drop("batch_id")
 
 
+def read_balance_changelog(spark: SparkSession, out: str) -> DataFrame:
+    """The published balances, one per transaction, with the fields of their JSON values."""
+    return _with_balance(read_batches(spark, f"{out}/balance_changelog")).drop("batch_id")
+
+
+def _with_balance(published: DataFrame) -> DataFrame:
+    v = F.from_json("value", "count bigint, balance double, time string")
+    return published.withColumn("_v", v).select(
+        *published.columns, "_v.count", "_v.balance",
+        F.to_timestamp_ntz("_v.time", F.lit("yyyy-MM-dd HH:mm:ss.SSS")).alias("time"))
+
+
 def run_transaction_ingest_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
                                   every: str | None = None):
     """Typed rows and quarantine from one read of each batch."""
@@ -283,16 +307,19 @@ def run_user_table_stream(spark: SparkSession, source: Source, out: str, checkpo
     changes = _records(spark, source, "user_changes") \
         .where(F.col("first_name").isNotNull())
     latest = changes.groupBy("first_name").agg(F.max(F.struct(*ARRIVAL, "last_name")).alias("_l"))
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("first_name", "_l.*"), f"{out}/user_table", batch_id)
 
-    return run_stream(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, every)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table = table_before(spark, f"{out}/user_table", batch_id,
+                             "first_name string, last_name string, log_time timestamp")
+        changed = materialize(batch.select("first_name", "_l.last_name", "_l.log_time"))
+        write_batch(upsert(table, changed, "first_name").where(F.col("last_name").isNotNull()),
+                    f"{out}/user_table", batch_id)
+
+    return run_stream(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint, every)
 
 
 def read_user_table(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_batches(spark, f"{out}/user_table")
-    table = latest_updates(rows, ["first_name"], ARRIVAL, ["last_name", "log_time"])
-    return table.where(F.col("last_name").isNotNull()).select("first_name", "last_name", "log_time")
+    return read_table(spark, f"{out}/user_table")
 
 
 def run_purchase_enrichment_stream(spark: SparkSession, changes_source: Source, purchases_source: Source,

@@ -150,3 +150,28 @@ def test_balances_survive_a_crash_right_after_a_write(spark, tmp_path, monkeypat
     jobs.run_bank_balance_stream(spark, f"{src}/*", *run)
     got = {r.account: (r["count"], r.balance) for r in jobs.read_balances(spark, run[0]).collect()}
     assert got == {"a": (2, 4.0), "b": (1, 2.0)}
+
+
+def test_every_transaction_publishes_the_balance_after_it(spark, tmp_path):
+    run = (f"{tmp_path}/src/*", f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    paid = '{"balance": %s, "time": "2024-03-0%d 10:00:00.000"}'
+    _append(spark, f"{tmp_path}/src", "account_txns", 0, [(0, 2, at(2), "a", paid % (3, 1)), (0, 1, at(1), "a", paid % (2, 4))])
+    jobs.run_running_balance_stream(spark, *run)
+    _append(spark, f"{tmp_path}/src", "account_txns", 1, [(0, 2, at(2), "a", paid % (3, 1)), (0, 3, at(3), "a", paid % (-1, 2)),
+                                                          (0, 4, at(3), "b", paid % (0, 2))])
+    jobs.run_running_balance_stream(spark, *run)
+    got = {r.log_offset: (r.key, r["count"], r.balance, r.time.day) for r in
+           jobs.read_balance_changelog(spark, f"{tmp_path}/out").collect()}
+    assert got == {1: ("a", 1, 2.0, 4), 2: ("a", 2, 5.0, 4), 3: ("a", 3, 4.0, 4), 4: ("b", 1, 0.0, 2)}
+
+
+def test_target_table_has_one_row_per_live_user(spark, tmp_path):
+    run = (f"{tmp_path}/src/*", f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    for n, rows in enumerate([[(0, 1, at(1), "u", "A"), (0, 2, at(1), "v", "A")], [(0, 3, at(5), "u", "B")],
+                              [(0, 4, at(6), "v", None), (0, 5, at(2), "u", "late")], [(0, 6, at(7), "u", None)]]):
+        _append(spark, f"{tmp_path}/src", "user_changes", n, rows)
+        jobs.run_user_table_stream(spark, *run)
+        table = spark.read.parquet(f"{tmp_path}/out/user_table/batch_id={n}")
+        assert sorted((r.first_name, r.last_name) for r in table.collect()) \
+            == [[("u", "A"), ("v", "A")], [("u", "B"), ("v", "A")], [("u", "B")], []][n]
+    assert jobs.read_user_table(spark, f"{tmp_path}/out").count() == 0
