@@ -9,7 +9,8 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from itertools import chain
+from collections.abc import Iterator
+from itertools import accumulate, chain, count, repeat
 from operator import add
 
 import ahocorasick
@@ -25,8 +26,8 @@ SPACE = "▁"
 #: Stands for a space character of the vocabulary that the text itself holds; no piece looks like it.
 LITERAL = f"<{SPACE}>"
 KEPT_WORDS = 500_000
-#: Longer words (with their space) are too rare to repay several segmentations under one seed.
-VARIED_LENGTH = 8
+#: Longer words (with their space) rarely skip the same merges twice, so only their whole merges are kept.
+OFTEN_ALIKE = 8
 
 
 def default_model() -> str:
@@ -70,47 +71,50 @@ class _Kept(dict):
 
 
 class Encoder:
-    """Merge segmentation in which a keyed hash skips some of the merges.
+    """Merge segmentation in which some of the merges are skipped, anew for every occurrence of a word.
 
     Candidates wait in an agenda, the best score first and the leftmost of
-    equals.  Each one is skipped for good with probability ``dropout``, by a
-    hash of the seed, the word, the variant and its place.  Short words take
-    turns among ``variants``, so frequent words are cut in several ways; longer
-    ones are cut in one way per seed.
+    equals.  Each one is skipped for good with probability ``dropout``.  The
+    random numbers begin with every text from a hash of the text and ``seed``,
+    so a text is cut alike wherever it is encoded.  As the skipped turns settle
+    how a word is cut, results for short words are kept by word and skipped turns.
     """
 
-    def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 3):
-        self.model, self.dropout, self.seed, self.variants = model, dropout, seed, variants if dropout else 1
+    def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 0):
+        self.model, self.dropout, self.seed = model, dropout, seed
         self.vocabulary = None
 
     def __getstate__(self):
-        return self.__dict__ | {"vocabulary": None, "kept": None}
+        return self.__dict__ | {"vocabulary": None, "whole": None, "skipping": None}
 
     def _ready(self) -> Vocabulary:
         if self.vocabulary is None:
             self.vocabulary = Vocabulary(self.model)
-            self.kept = [_Kept(lambda word, v=v: self.segment(word, v) if not v or len(word) <= VARIED_LENGTH
-                               else self.kept[0][word]) for v in range(self.variants)]
+            self.whole = _Kept(self.segment)
+            self.skipping = _Kept(lambda key: self.segment(key[0], chain(key[1:], [-1])))
         return self.vocabulary
 
-    def segment(self, word: str, variant: int = 0) -> tuple[int, ...]:
-        """Piece ids of one word with the spaces before it."""
+    def segment(self, word: str, skips: Iterator[int] = repeat(-1)) -> tuple[tuple[int, ...], int]:
+        """Piece ids of one word with the spaces before it, and how many candidates had their turn.
+
+        ``skips`` gives the turns, counted from 0 and in order, whose candidates are skipped.
+        """
         vocabulary = self._ready()
         cost = vocabulary.costs.get
         parts = [SPACE if c == " " else LITERAL if c == SPACE else c for c in word]
         size = len(parts)
         end = list(range(1, size + 1))   # where the part that begins here ends
         start = list(range(-1, size))    # where the part that ends here begins
-        key = xxhash.xxh64_intdigest(word, self.seed * 1009 + variant)
-        skipped = int(self.dropout * (1 << 24))
+        turn, skip = -1, next(skips)
         agenda = [(c, i, i + 1, i + 2) for i, pair in enumerate(map(add, parts, parts[1:])) if (c := cost(pair)) is not None]
         heapq.heapify(agenda)
         while agenda:
             _, left, right, stop = heapq.heappop(agenda)
             if end[left] != right or end[right] != stop:
                 continue  # one of the two has been merged since
-            # Hashes of integers are the same in every process.
-            if skipped and hash((key, left, right, stop)) & 0xFFFFFF < skipped:
+            turn += 1
+            if turn == skip:
+                skip = next(skips)
                 continue
             merged = parts[left] = parts[left] + parts[right]
             parts[right] = ""
@@ -128,16 +132,30 @@ class Encoder:
                 ids.append(vocabulary.ids[part])
             elif part:
                 ids += [vocabulary.bytes[b] for b in (SPACE if part == LITERAL else part).encode()]
-        return tuple(ids)
+        return tuple(ids), turn + 1
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text; a space is put before it, as the vocabulary expects."""
         vocabulary = self._ready()
         words = vocabulary.words.findall(" " + text) if text else []
-        n = self.variants
-        cut: list = [None] * len(words)
-        for v in range(n):
-            cut[v::n] = map(self.kept[v].__getitem__, words[v::n])
+        found = list(map(self.whole.__getitem__, words))
+        cut = [ids for ids, _ in found]
+        if self.dropout and words:
+            random = np.random.Generator(np.random.PCG64(xxhash.xxh64_intdigest(text, self.seed)))
+            # Turns up to the next skipped one, for as many words as asked for.
+            gaps = lambda n: random.geometric(self.dropout, n)
+            first = gaps(len(words)) - 1
+            changed = np.flatnonzero(first < np.fromiter((turns for _, turns in found), np.int64, len(words)))
+            further = chain.from_iterable(gaps(len(changed)).tolist() for _ in count())
+            for i, skip in zip(changed.tolist(), first[changed].tolist()):
+                if len(words[i]) > OFTEN_ALIKE:
+                    cut[i], _ = self.segment(words[i], accumulate(chain([skip], further)))
+                    continue
+                key, turns = (words[i],), skip + 1
+                while skip < turns:
+                    key += (skip,)
+                    cut[i], turns = self.skipping[key]
+                    skip += next(further)
         return np.fromiter(chain.from_iterable(cut), np.int32)
 
     def decode(self, ids) -> str:

@@ -51,3 +51,20 @@ def test_counts_equal_the_library(model, spark):
         assert counter.count(text) == len(library.encode(text)), repr(text)
     df = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "a b", None)], "doc_id long, text string, n_tokens string")
     assert [r.n_tokens for r in count_tokens(df, model).orderBy("doc_id").collect()] == [0, 0, counter.count("a b")]
+
+
+def test_every_occurrence_of_a_word_is_cut_anew(model):
+    encoder, text = Encoder(model, 0.1), "internationalisation " * 300
+    ids = encoder.encode(text).tolist()
+    starts = [i for i, piece in enumerate(ids) if encoder.vocabulary.text[piece][:1] == b" "]
+    assert len({tuple(ids[a:b]) for a, b in zip(starts, starts[1:])}) > 20
+    assert ids == Encoder(model, 0.1).encode(text).tolist()
+
+
+def test_every_occurrence_of_a_word_is_cut_anew(model):
+    encoder = Encoder(model, 0.1)
+    for word, least in (("internationalisation ", 20), ("things ", 4)):
+        ids = encoder.encode(word * 300).tolist()
+        starts = [i for i, piece in enumerate(ids) if encoder.vocabulary.text[piece][:1] == b" "]
+        assert len({tuple(ids[a:b]) for a, b in zip(starts, starts[1:])}) >= least
+        assert ids == Encoder(model, 0.1).encode(word * 300).tolist()
