@@ -5,6 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Sizes of the digit groups in which card numbers are written.
+CARD_GROUPS = [(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 5), (4, 3, 3, 3), (6, 13)]
+_CARD = "|".join("[ -]".join(rf"\d{{{n}}}" for n in sizes) for sizes in CARD_GROUPS)
+#: Three more digits, of a 19-digit card or a number of their own: the check digit tells.
+_CARD_END = r"(?:(?<=\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4})[ -]\d{3}(?!\d|[ ./()-]+\d))?"
+
+#: Country codes by the number of digits that follow them; other countries have numbers of several lengths.
+PHONE_DIGITS = {"8": "45|47|65|852", "9": "27|31|32|33|34|41|48|61|351|380|420", "10": "1|7|44|52|57|63|90|91|92",
+                "10,11": "49|55|86"}
+#: One more digit; a separator stands before two digits at least.
+_DIGIT = r"(?:\)?(?:[ .-](?=\(?\d\d))?\(?\d)"
+_PHONE = "|".join([
+    *(rf"\+(?:{codes})[ .-]?(?:\(0\)[ .-]?)?\(?\d{_DIGIT}{{{','.join(str(int(n) - 1) for n in size.split(','))}}}(?!\d)"
+      for size, codes in PHONE_DIGITS.items()),
+    rf"\+\d{_DIGIT}{{9,14}}(?![./-]?\d)",
+    r"(?:1[ .-])?(?:\([1-9]\d\d\)[ .-]?|[1-9]\d\d[ .-])\d{3}[ .-]?\d{4}(?!\d)",
+    rf"(?=\(\d{{1,4}}\)|\d{{2,4}}[ .-])\(?0{_DIGIT}{{9,11}}(?![./-]?\d)",
+    rf"(?=\(\d{{1,4}}\)|\d{{2,4}}[ .-])\(?\d{_DIGIT}{{9,10}}(?![./-]?\d)"])
+
 #: What is looked for, in this order at each place.  Possessive quantifiers and
 #: the look-behinds keep the search linear in texts without spaces.
 PATTERNS = {
@@ -12,8 +31,8 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
     "date": r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d|[/.-]\d)",
     "ssn": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
-    "card": r"(?<![\d-])(?:\d[ -]?){12,18}\d(?![\d-])",
-    "phone": r"(?<![\w+(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,4}\)[ .-]?|\d{2,4}[ .-])\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
+    "card": rf"(?<![\d-])(?:\d{{13,19}}|(?:{_CARD})(?!\d){_CARD_END})(?!\d|-\d)",
+    "phone": rf"(?<![\w+(])(?:{_PHONE})",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -103,6 +122,12 @@ def _date(found: Column, key: str) -> Column:
 
 
 def _card(found: Column, key: str) -> Column:
+    """A card, or a card of 16 digits and another number after it, which stays."""
+    first = F.regexp_extract(found, r"^(.{19})[ -]\d{3}$", 1)
+    return F.coalesce(_whole_card(found, key), F.concat(_whole_card(first, key), F.substring(found, F.lit(20), F.lit(4))))
+
+
+def _whole_card(found: Column, key: str) -> Column:
     digits = _digits(found)
     body = permuted_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
     full = _with(body, lambda b: F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(b, d.cast("string"))),

@@ -60,3 +60,16 @@ def test_different_values_stay_different(spark):
     days = [(str(date(1900, 1, 1) + timedelta(i)),) for i in random.Random(1).sample(range(72_900), 5000)]
     found = spark.createDataFrame(days, "c string").select(pseudonym(F.col("c"), "k").alias("p"))
     assert found.distinct().count() == 5000
+
+
+def test_values_end_where_the_next_number_begins(spark):
+    phones = ["+1 (524) 555-5024", "(366) 555-9807", "+33 1 23 45 67 89", "+49 30 1234 5678", "+44 20 7946 0958", "030 1234 5678"]
+    values = [*VALUES, " ".join(CARD[i:i + 4] for i in range(0, 16, 4)), *phones]
+    alone = [r.p for r in spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, text string")
+             .orderBy("i").select(pseudonym(F.col("text"), "k").alias("p")).collect()]
+    assert all(a != v for a, v in zip(alone, values))
+    after = [("2024", "2024"), ("7", "7"), ("123", "123"), *((values[i], alone[i]) for i in (3, 5, 6, 7, 8, 9))]
+    rows = [(f"{v} {a}", f"{p} {b}") for v, p in zip(values, alone) for a, b in after]
+    got = pseudonymise(spark.createDataFrame(rows, "text string, expected string"), "k").collect()
+    wrong = [(row, r.text, r.expected) for row, r in zip(rows, got) if r.text != r.expected]
+    assert not wrong
