@@ -50,7 +50,9 @@ def _bound(column: np.ndarray, array: np.ndarray, low: np.ndarray, high: np.ndar
     """For each range of the suffix array, where ``word`` begins (or ends) in this column."""
     while (active := low < high).any():
         middle = (low + high) // 2
-        value = column[array[np.minimum(middle, len(array) - 1)]]
+        # A finished range may stand at a suffix of another range, which can end before this column.
+        value = np.zeros_like(word)
+        value[active] = column[array[middle[active]]]
         less = active & ((value <= word) if after else (value < word))
         low, high = np.where(less, middle + 1, low), np.where(active & ~less, middle, high)
     return low

@@ -55,3 +55,12 @@ def test_empty_tables(spark):
     _, _, df, benchmark = tables(spark)
     assert benchmark_overlap(df.limit(0), benchmark).count() == 0
     assert drop_contaminated(df, benchmark.limit(0)).count() == df.count()
+
+
+def test_text_that_ends_with_a_short_item():
+    long, other = (" ".join(f"{c}{i}" for i in range(13)).encode() for c in "ab")
+    passages = contamination.Passages([("long", long), ("short", b"c d"), ("other", other)], 13)
+    # The search for "long" ends next to the short item's place while that for "other" goes on.
+    sizes, hit, items = passages.search([long, *[other] * 6, b"c d"])
+    assert sizes == [len(h) for h in hit] == [13] * 7 + [2]
+    assert items == [["long"], *[["other"]] * 6, ["short"]]
