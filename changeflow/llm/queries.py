@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import contamination, language, pieces, pii, quality, secrets, simhash, toxicity, urls
+from changeflow.llm import (alignment, contamination, divergence, language, packing, pieces, pii, quality, secrets,
+                            simhash, toxicity, urls)
+from changeflow.llm.vocabulary import tokenizer_file
 
 #: Set a key of your own to keep pseudonyms secret.
 PSEUDONYM_KEY = "example key"
@@ -97,3 +99,27 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used, by its URL."""
     return urls.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def read_byte_tokenizer(path: str | None = None) -> bytes:
+    """A byte-level tokenizer's JSON file; by default the one in the folder TOKENIZER_DIR."""
+    with open(path or tokenizer_file("byte_bpe_50k.json"), "rb") as file:
+        return file.read()
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its token pairs are."""
+    found = alignment.align_tokens(read_table(spark, folder, "documents"), read_byte_tokenizer(), read_model(),
+                                   keep=["doc_id"], digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of a document goes in training sequences of 1024 tokens."""
+    found = packing.pack_documents(read_table(spark, folder, "documents"), read_byte_tokenizer(), keep=["doc_id"])
+    return found.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set them apart."""
+    return divergence.audit_sources(read_table(spark, folder, "documents"))

@@ -64,12 +64,12 @@ def map_texts(df: DataFrame, text: str, fields: dict[str, str],
     return df.select(*[F.col(f"`{c}`") for c in sent]).mapInArrow(run, schema)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
 
     Later steps then survive lost executors without computing it again.
     """
     spark: SparkSession = df.sparkSession
     path = work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
