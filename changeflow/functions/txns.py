@@ -19,7 +19,7 @@ object), ``missing_field`` (no ``balance`` or no ``time``), ``bad_time``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NOT_JSON = "not_json"
@@ -44,14 +44,18 @@ def seed_time() -> Column:
     return F.lit(SEED_TIME).cast("timestamp_ntz")
 
 
-def parse_variant(payload: str | Column) -> Column:
-    """Parse payload text into a VARIANT; null when it is not valid JSON.
+def parse_payload(df: DataFrame, payload: str = "payload", out: str = "_v") -> DataFrame:
+    """Add the payload text parsed into a VARIANT; null when it is not valid JSON.
 
-    The JSON parser stops at the end of the first value, so the payload is
-    parsed as a field of an object: text after it then makes the whole invalid.
+    The JSON parser stops at the end of the first value.  The payload is
+    therefore parsed as the first element of an array, before a hash of it: the
+    hash is only found there if the payload is one whole value.
     """
-    c = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"p":'), c, F.lit("}"))), "$.p", "variant")
+    text, mark = F.col(payload), F.xxhash64(payload)
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get("_array", "$[1]", "bigint") == mark
+    return df.withColumn("_array", array).withColumn(
+        out, F.when(whole, F.try_variant_get("_array", "$[0]", "variant"))).drop("_array")
 
 
 def _get(v: Column, path: str, typ: str | None = None) -> Column:

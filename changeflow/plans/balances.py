@@ -5,8 +5,8 @@ time 2020-12-01 00:00:00.000)``: count the good records, add their amounts
 (overdrafts allowed), keep the latest record time.  The JSON ``user`` field is
 never used for grouping; accounts compare exactly (case matters).
 
-Payloads are parsed before the de-duplicating shuffle, so only typed columns
-(amount, time, reason) travel, not the JSON text.  The fold is a plain
+Deliveries are shuffled once, by record id, and parsed after it, so that one
+large file doesn't leave all parsing to a single task.  The fold is a plain
 aggregate with partial aggregation, so the hot account (a tenth of all records
 in the sample logs) is summed inside each task first.  Statements that need
 the state after every record use :func:`changeflow.operators.running.running`,
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.txns import LAST_FIELD_WINS, parse_variant, payload_fields, seed_time
+from changeflow.functions.txns import LAST_FIELD_WINS, parse_payload, payload_fields, seed_time
 from changeflow.operators.running import running
 from changeflow.operators.tables import latest_by_key
 from changeflow.session import materialize, work_dir
@@ -38,7 +38,7 @@ def parsed_log(spark: SparkSession, logs_dir: str) -> DataFrame:
     and records are de-duplicated where they are.
     """
     spark.conf.set(*LAST_FIELD_WINS)
-    raw = read_log(spark, logs_dir, LOG).repartition(*RECORD_ID).withColumn("_v", parse_variant("payload"))
+    raw = parse_payload(read_log(spark, logs_dir, LOG).repartition(*RECORD_ID))
     fields = payload_fields(F.col("_v"))
     return raw.select("log_partition", "log_offset", "log_time", "account", "payload",
                       *[c.alias(n) for n, c in fields.items()])

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.txns import LAST_FIELD_WINS, parse_variant, payload_fields, seed_time
+from changeflow.functions.txns import LAST_FIELD_WINS, parse_payload, payload_fields, seed_time
 from changeflow.operators.running import running
 from changeflow.plans.balances import balance_json, running_state
 from changeflow.plans.colours import current_votes, parse_votes, previous_colour
@@ -191,7 +191,7 @@ def read_colour_history(spark: SparkSession, out: str) -> DataFrame:
 def _parsed_stream(spark: SparkSession, source: str) -> DataFrame:
     raw = _stored(spark, source, "account_txns").where(F.col("payload").isNotNull())
     spark.conf.set(*LAST_FIELD_WINS)
-    raw = distinct_stream(raw).withColumn("_v", parse_variant("payload"))
+    raw = parse_payload(distinct_stream(raw))
     fields = [c.alias(n) for n, c in payload_fields(F.col("_v")).items()]
     return raw.select(*RECORD_ID, "log_time", "account", "payload", *fields)
 

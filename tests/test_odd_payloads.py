@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.functions.text import words
-from changeflow.functions.txns import parse_variant, payload_fields
+from changeflow.functions.txns import parse_payload, payload_fields
 from changeflow.functions.votes import bad_reason
 from changeflow.plans import balances
 from changeflow.sources.logs import log_schema
@@ -22,15 +22,16 @@ TIME = '"time": "2024-03-01 10:00:00.000"'
     ("true", 1.0), ("false", 0.0), ('"n/a"', 0.0)])
 def test_amounts(spark, balance, amount):
     df = spark.createDataFrame([(f'{{"balance": {balance}, {TIME}}}',)], "payload string")
-    row = df.withColumn("v", parse_variant("payload")).select(payload_fields(F.col("v"))["amount"].alias("a")).first()
+    row = parse_payload(df).select(payload_fields(F.col("_v"))["amount"].alias("a")).first()
     assert row.a == amount
 
 
 def test_text_after_the_object_is_not_json(spark):
     good = f'{{"balance": 1, {TIME}}}'
-    df = spark.createDataFrame([(good,), (good + " garbage",), (good + good,), ("",), (None,)], "payload string")
-    rows = df.withColumn("v", parse_variant("payload")).select(payload_fields(F.col("v"))["reason"].alias("r")).collect()
-    assert [r.r for r in rows] == [None] + ["not_json"] * 4
+    odd = [good + end for end in (" garbage", good, "}", "}} garbage", ',"x":1', ',"p":{"balance": 9}', "," + good, "]")]
+    df = spark.createDataFrame([(text,) for text in (good, *odd, "", None)], "payload string")
+    rows = parse_payload(df).select(payload_fields(F.col("_v"))["reason"].alias("r")).collect()
+    assert [r.r for r in rows] == [None] + ["not_json"] * 10
 
 
 def test_balances_of_odd_payloads(spark, tmp_path):
