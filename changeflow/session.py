@@ -18,7 +18,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,6 +78,63 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def _file(spark: SparkSession, path: str):
+    """A path with its Hadoop file system, so that shared storage of any kind works."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()), file
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, in place of an earlier one."""
+    system, file = _file(spark, path)
+    out = system.create(file, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, file = _file(spark, path)
+    source = system.open(file)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, hidden files left out; none if there is no such folder."""
+    system, file = _file(spark, path)
+    names = [status.getPath().getName() for status in system.listStatus(file)] if system.exists(file) else []
+    return [name for name in names if not name.startswith((".", "_"))]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes in a folder."""
+    system, file = _file(spark, path)
+    return system.getContentSummary(file).getLength()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that this process has written."""
+    system, file = _file(spark, path)
+    system.delete(file, True)
+
+
+_temporary = threading.local()
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what :func:`materialize` writes inside the block when the block ends."""
+    outer, _temporary.paths = getattr(_temporary, "paths", None), []
+    try:
+        yield
+    finally:
+        paths, _temporary.paths = _temporary.paths, outer
+        for path in paths:
+            remove(spark, path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet in the shared checkpoint folder and read it from there.
 
@@ -85,5 +145,7 @@ def materialize(df: DataFrame) -> DataFrame:
     recomputed.
     """
     path = work_dir(df.sparkSession, "stored")
+    if getattr(_temporary, "paths", None) is not None:
+        _temporary.paths.append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,9 +1,7 @@
 """Streaming sources and restart-safe sinks.
 
 Sources read a topic mirror folder (Parquet files appended over time) or a
-Kafka topic, under the log's declared schema.  Replayed deliveries are dropped
-with streaming de-duplication on the record id, which keeps one key per
-record in the state store (use RocksDB for large logs).
+Kafka topic, under the log's declared schema.
 
 Sinks are exactly-once on files: every micro-batch writes its own folder
 ``batch_id=N`` with ``overwrite``.  When a batch is re-run after a failure it
@@ -14,14 +12,13 @@ written this way is read back as a table by taking each key's last update
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from changeflow.sources.logs import LOG_FIELDS, RECORD_ID, log_schema
+from changeflow.sources.logs import LOG_FIELDS, log_schema
 
 
 def read_log_stream(spark: SparkSession, source: str, log: str,
@@ -52,14 +49,6 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, log: str,
         F.col("key").cast("string").alias(key), F.col("value").cast("string").alias(value))
 
 
-def distinct_stream(df: DataFrame) -> DataFrame:
-    """Drop replayed deliveries across micro-batches, whatever their delay.
-
-    Every record id seen is kept in state.
-    """
-    return df.dropDuplicates(RECORD_ID)
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch to ``path/batch_id=N``; a re-run overwrites it."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
@@ -73,27 +62,6 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.parquet(path)
 
 
-def table_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """A table that every batch writes whole, as the batch before ``batch_id`` left it (empty at first).
-
-    A batch that is run again reads the same table again, so its result does not change.
-    """
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/batch_id={batch_id - 1}")
-
-
-def upsert(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """``table`` with ``rows`` in place of its rows with the same keys."""
-    return table.join(rows.select(key), key, "left_anti").unionByName(rows.select(*table.columns))
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest state of a table that every batch writes whole."""
-    batches = {int(re.search(r"batch_id=(\d+)", file)[1]) for file in read_batches(spark, path).inputFiles()}
-    return spark.read.parquet(f"{path.rstrip('/')}/batch_id={max(batches)}")
-
-
 def latest_updates(updates: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                    values: Sequence[str]) -> DataFrame:
     """Each key's last update in a changelog: the table it describes."""

@@ -1,14 +1,19 @@
-"""Streaming forms of the jobs, restart-safe through checkpoints.
+"""Streaming forms of the jobs, restart-safe through checkpoints and saved tables.
 
 Every ``run_*`` function starts one Structured Streaming query.  Its source is a
 topic mirror folder, or any streaming DataFrame with the log's columns, such as
 :func:`changeflow.streaming.io.read_kafka_stream` gives.  It processes
 everything available and stops; with ``every`` (such as ``"1 minute"``) it
 returns the running query, which takes a batch at that interval until stopped.
-Calling it again with the same ``checkpoint`` continues from the committed
-offsets and state: nothing is lost or counted twice.  Outputs are per-batch
-folders (see :mod:`changeflow.streaming.io`); ``read_*`` functions turn them
-back into the table a consumer sees.
+Calling it again with the same ``out`` and ``checkpoint`` continues where the
+last run stopped: nothing is lost or counted twice.
+
+What a job knows is kept in tables next to its output
+(:class:`changeflow.streaming.saved.SavedTable`), replayed records are known by
+a ledger of offsets (:class:`changeflow.streaming.ledger.Ledger`), and a batch
+reads and writes only the rows of its own keys.  Published changelogs are
+folders for each batch (see :mod:`changeflow.streaming.io`); ``read_*``
+functions turn them back into the table a consumer sees.
 
 Order-sensitive jobs assume the stream delivers each log in arrival order
 across batches (within a batch rows may come in any order and are sorted per
@@ -17,55 +22,72 @@ key).  That is the precondition for a repeatable result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.functions.txns import LAST_FIELD_WINS, parse_payload, payload_fields, seed_time
 from changeflow.operators.running import running
+from changeflow.operators.tables import latest_by_key
 from changeflow.plans.balances import balance_json, running_state
-from changeflow.plans.colours import current_votes, parse_votes, previous_colour
+from changeflow.plans.colours import parse_votes, previous_colour
 from changeflow.plans.enrichment import enrich_final, enrich_live, live_output
 from changeflow.plans.words import count_words
-from changeflow.session import materialize
-from changeflow.sources.logs import ARRIVAL, RECORD_ID, bytes_to_long, log_schema, long_to_bytes
-from changeflow.streaming.io import (distinct_stream, latest_updates, read_batches, read_log_stream, read_table,
-                                     run_stream, table_before, upsert, write_batch)
+from changeflow.session import materialize, temporary_tables
+from changeflow.sources.logs import ARRIVAL, LOG_FIELDS, RECORD_ID, bytes_to_long, log_schema, long_to_bytes
+from changeflow.streaming.io import latest_updates, read_batches, read_log_stream, run_stream, write_batch
+from changeflow.streaming.ledger import Ledger
+from changeflow.streaming.saved import SavedTable
 
 Source = str | DataFrame
-ACCOUNT_SCHEMA = "account string, count bigint, balance double, time timestamp_ntz"
-CHANGE_SCHEMA = ("first_name string, log_time timestamp, log_partition int, log_offset bigint, "
-                 "last_name string")
 
 
-def _stored(spark: SparkSession, source: Source, log: str) -> DataFrame:
+def _deliveries(spark: SparkSession, source: Source, log: str) -> DataFrame:
     """The log's deliveries as a stream."""
     return read_log_stream(spark, source, log) if isinstance(source, str) else source
 
 
-def _records(spark: SparkSession, source: Source, log: str) -> DataFrame:
-    """The log's records as a stream, each once."""
-    return distinct_stream(_stored(spark, source, log))
+def _run(spark: SparkSession, source: Source, log: str, ledger: str, checkpoint: str, every: str | None,
+         take: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Give ``take`` the new records of every batch, each once, with the batch's number."""
+    taken = Ledger(spark, ledger)
+
+    def batch(deliveries: DataFrame, batch_id: int) -> None:
+        with temporary_tables(spark):
+            take(materialize(taken.take(deliveries, batch_id)), batch_id)
+
+    return run_stream(_deliveries(spark, source, log).writeStream.foreachBatch(batch), checkpoint, every)
+
+
+def _add(table: SavedTable, more: DataFrame, batch_id: int) -> DataFrame:
+    """Add ``more`` to the sums that ``table`` keeps by key; returns the changed rows."""
+    sums = [c for c in table.columns if c not in table.keys]
+    more = materialize(more)
+    saved = table.read(batch_id, more).toDF(*[c if c in table.keys else f"_{c}" for c in table.columns])
+    return table.put(batch_id, more.join(saved, table.keys, "left").select(
+        *table.keys, *[(F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in sums]))
 
 
 # ---------------------------------------------------------------- words
 
-def run_word_count_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
-                          every: str | None = None):
-    """Maintain word counts; publish each batch's changed words as a long-valued changelog.
+def word_table(spark: SparkSession, out: str) -> SavedTable:
+    """The count of each word so far."""
+    return SavedTable(spark, f"{out}/words", "word string, count bigint", ["word"])
 
-    Null lines are bad records, counted per batch in the query's observed
-    metrics (``text_lines_bad``).
-    """
-    lines = _records(spark, source, "text_lines")
-    bad_lines = F.count(F.when(F.col("line").isNull(), 1)).alias("null_line")
-    lines = lines.observe("text_lines_bad", bad_lines)
-    counts = count_words(lines)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(F.col("word").alias("key"), long_to_bytes("count").alias("value")),
+def run_word_count_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
+                          every: str | None = None) -> StreamingQuery:
+    """Maintain word counts; publish each batch's changed words as a long-valued changelog."""
+    words = word_table(spark, out)
+
+    def take(lines: DataFrame, batch_id: int) -> None:
+        changed = _add(words, count_words(lines), batch_id)
+        write_batch(changed.select(F.col("word").alias("key"), long_to_bytes("count").alias("value")),
                     f"{out}/word_counts", batch_id)
 
-    return run_stream(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, every)
+    return _run(spark, source, "text_lines", f"{out}/words_ledger", checkpoint, every, take)
 
 
 def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -76,44 +98,45 @@ def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- colours
 
-def _colour_moves(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Each vote of a batch with ``prev_colour``, the user's colour before it.
+def voter_table(spark: SparkSession, out: str) -> SavedTable:
+    """The colour of each user."""
+    return SavedTable(spark, f"{out}/voters", "user string, colour string", ["user"])
+
+
+def colour_table(spark: SparkSession, out: str) -> SavedTable:
+    """The number of users of each colour."""
+    return SavedTable(spark, f"{out}/colours", "colour string, count bigint", ["colour"], buckets=1)
+
+
+def _colour_moves(voters: SavedTable, votes: DataFrame, batch_id: int) -> DataFrame:
+    """What each vote of a batch takes from the user's old colour (step 0) and adds to the new one (step 1).
 
     Votes take effect in arrival order within a batch, and batch after batch:
-    one that comes late counts from when it is read.  Every user's colour after
-    the batch is saved under ``path``.
+    one that comes late counts from when it is read.
     """
-    voters = table_before(batch.sparkSession, path, batch_id, "user string, colour string")
-    votes = materialize(previous_colour(batch))
-    write_batch(upsert(voters, current_votes(votes), "user"), path, batch_id)
-    before = F.coalesce("prev_colour", "_saved").alias("prev_colour")
-    return (votes.join(voters.withColumnRenamed("colour", "_saved"), "user", "left")
-            .select(*ARRIVAL, "user", "colour", before))
+    votes = materialize(previous_colour(votes))
+    saved = voters.read(batch_id, votes).withColumnRenamed("colour", "_saved")
+    moves = materialize(votes.join(saved, "user", "left").select(
+        *ARRIVAL, F.inline(F.array(F.struct(F.lit(0).alias("step"), F.coalesce("prev_colour", "_saved").alias("colour"),
+                                            F.lit(-1).alias("delta")),
+                                   F.struct(F.lit(1).alias("step"), "colour", F.lit(1).alias("delta")))))
+        .where("colour IS NOT NULL"))
+    voters.put(batch_id, latest_by_key(votes, "user", ["colour"], keep_order=False))
+    return moves
 
 
 def run_favourite_colour_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
-                                every: str | None = None):
-    """Maintain colour counts with retractions; publish changed colours per batch.
+                                every: str | None = None) -> StreamingQuery:
+    """Maintain colour counts with retractions; publish changed colours per batch."""
+    voters, colours = voter_table(spark, out), colour_table(spark, out)
 
-    Each vote takes one from the user's old colour and adds one to the new
-    one.  The counts so far, one row per colour, are saved with every batch.
-    """
-    votes = parse_votes(_records(spark, source, "colour_votes"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        moves = _colour_moves(batch, f"{out}/colour_voters", batch_id)
-        deltas = moves.select(F.inline(F.array(
-            F.struct(F.col("prev_colour").alias("colour"), F.lit(-1).alias("delta")),
-            F.struct("colour", F.lit(1).alias("delta"))))).where(F.col("colour").isNotNull())
-        totals = table_before(spark, f"{out}/colour_totals", batch_id, "colour string, count bigint")
-        changed = materialize(deltas.groupBy("colour").agg(F.sum("delta").alias("delta"))
-                              .join(totals, "colour", "left")
-                              .select("colour", (F.coalesce("count", F.lit(0)) + F.col("delta")).alias("count")))
-        write_batch(upsert(totals, changed, "colour"), f"{out}/colour_totals", batch_id)
+    def take(records: DataFrame, batch_id: int) -> None:
+        moves = _colour_moves(voters, parse_votes(records), batch_id)
+        changed = _add(colours, moves.groupBy("colour").agg(F.sum("delta").alias("count")), batch_id)
         write_batch(changed.select(F.col("colour").alias("key"), long_to_bytes("count").alias("value")),
                     f"{out}/colour_counts", batch_id)
 
-    return run_stream(votes.writeStream.foreachBatch(publish), checkpoint, every)
+    return _run(spark, source, "colour_votes", f"{out}/voters_ledger", checkpoint, every, take)
 
 
 def read_colour_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -122,64 +145,47 @@ def read_colour_counts(spark: SparkSession, out: str) -> DataFrame:
     return last.select(F.col("key").alias("colour"), bytes_to_long("value").alias("count"))
 
 
-def run_vote_current_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
-                            every: str | None = None):
-    """Upsert each user's latest valid vote into the target table, batch by batch.
+def _put_latest(table: SavedTable, records: DataFrame, value: str, batch_id: int) -> None:
+    """Keep each key's last record by arrival order; one that comes late never replaces a newer one."""
+    rows = materialize(latest_by_key(records, table.keys, [value]).select(*table.columns))
+    newest = latest_by_key(rows.unionByName(table.read(batch_id, rows)), table.keys, [value])
+    table.put(batch_id, newest)
 
-    A streaming ``max`` over an arrival-ordered struct keeps each user's
-    latest vote in the state store; a stale vote never replaces a newer one.
-    """
-    votes = parse_votes(_records(spark, source, "colour_votes"))
-    latest = votes.groupBy("user").agg(F.max(F.struct(*ARRIVAL, "colour")).alias("_l"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table = table_before(spark, f"{out}/vote_current", batch_id, "user string, colour string, log_time timestamp")
-        write_batch(upsert(table, materialize(batch.select("user", "_l.colour", "_l.log_time")), "user"),
-                    f"{out}/vote_current", batch_id)
+def vote_table(spark: SparkSession, out: str) -> SavedTable:
+    """Each user's latest valid vote."""
+    return SavedTable(spark, f"{out}/vote_current", "user string, colour string, log_time timestamp, "
+                      "log_partition int, log_offset bigint", ["user"])
 
-    return run_stream(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint, every)
+
+def run_vote_current_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
+                            every: str | None = None) -> StreamingQuery:
+    """Upsert each user's latest valid vote into the target table, batch by batch."""
+    table = vote_table(spark, out)
+    return _run(spark, source, "colour_votes", f"{out}/vote_current_ledger", checkpoint, every,
+                lambda records, batch_id: _put_latest(table, parse_votes(records), "colour", batch_id))
 
 
 def read_vote_current(spark: SparkSession, out: str) -> DataFrame:
-    return read_table(spark, f"{out}/vote_current")
+    return vote_table(spark, out).read().select("user", "colour", "log_time")
 
 
 def run_colour_count_history_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
-                                    every: str | None = None):
-    """Emit every colour count change (departure, then arrival) while votes stream in.
+                                    every: str | None = None) -> StreamingQuery:
+    """Emit every colour count change (departure, then arrival) while votes stream in."""
+    voters, colours = voter_table(spark, f"{out}/history"), colour_table(spark, f"{out}/history")
 
-    User colours and colour counts are carried from batch to batch in tables
-    written next to the output under the same batch id, so a re-run batch reads
-    those of the batch before it and rewrites its own output identically.
-    """
-    votes = parse_votes(_records(spark, source, "colour_votes"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        keys = ["log_partition", "log_offset", "log_time"]
-        moves = _colour_moves(batch, f"{out}/history_voters", batch_id)
-        events = (moves.where(F.col("prev_colour").isNotNull())
-                       .select(*keys, F.lit(0).alias("step"), F.col("prev_colour").alias("colour"),
-                               F.lit(-1).alias("delta"))
-                       .unionByName(moves.select(*keys, F.lit(1).alias("step"), "colour", F.lit(1).alias("delta"))))
+    def take(records: DataFrame, batch_id: int) -> None:
+        moves = _colour_moves(voters, parse_votes(records), batch_id)
         # One row per allowed colour: small by construction.
-        carried = table_before(spark, f"{out}/colour_state", batch_id, "colour string, carried bigint")
-        within = running(events, ["colour"], ["log_time", "log_partition", "log_offset", "step"],
-                         {"within": ("sum", F.col("delta"))})
-        history = (within.join(F.broadcast(carried), "colour", "left")
-                   .select(*keys, F.col("step").cast("int").alias("step"), "colour",
-                           (F.coalesce("carried", F.lit(0)) + F.col("within"))
-                           .cast("bigint").alias("count")))
-        history = history.persist()
-        try:
-            write_batch(history, f"{out}/colour_history", batch_id)
-            ends = (history.groupBy("colour")
-                    .agg(F.max(F.struct(*ARRIVAL, "step", "count")).alias("_e"))
-                    .select("colour", F.col("_e.count").alias("carried")))
-            write_batch(upsert(carried, ends, "colour"), f"{out}/colour_state", batch_id)
-        finally:
-            history.unpersist()
-
-    return run_stream(votes.writeStream.foreachBatch(publish), checkpoint, every)
+        before = F.broadcast(colours.read(batch_id).withColumnRenamed("count", "_before"))
+        within = running(moves, ["colour"], [*ARRIVAL, "step"], {"_within": ("sum", F.col("delta"))})
+        count = (F.coalesce("_before", F.lit(0)) + F.col("_within")).cast("bigint").alias("count")
+        write_batch(within.join(before, "colour", "left").select(*RECORD_ID, "log_time", "step", "colour", count),
+                    f"{out}/colour_history", batch_id)
+        _add(colours, moves.groupBy("colour").agg(F.sum("delta").alias("count")), batch_id)
+
+    return _run(spark, source, "colour_votes", f"{out}/history_ledger", checkpoint, every, take)
 
 
 def read_colour_history(spark: SparkSession, out: str) -> DataFrame:
@@ -188,38 +194,57 @@ def read_colour_history(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- balances
 
-def _parsed_stream(spark: SparkSession, source: str) -> DataFrame:
-    raw = _stored(spark, source, "account_txns").where(F.col("payload").isNotNull())
-    spark.conf.set(*LAST_FIELD_WINS)
-    raw = parse_payload(distinct_stream(raw))
+def _parsed(records: DataFrame) -> DataFrame:
+    """Transactions with the fields of their payloads; null payloads are left out."""
+    records.sparkSession.conf.set(*LAST_FIELD_WINS)
+    parsed = parse_payload(records.where(F.col("payload").isNotNull()))
     fields = [c.alias(n) for n, c in payload_fields(F.col("_v")).items()]
-    return raw.select(*RECORD_ID, "log_time", "account", "payload", *fields)
+    return parsed.select(*RECORD_ID, "log_time", "account", "payload", *fields)
+
+
+def _good(records: DataFrame) -> DataFrame:
+    """Readable transactions of an account, parsed once."""
+    return materialize(_parsed(records).select(*RECORD_ID, "log_time", "account", "amount", "time", "reason")) \
+        .where("account IS NOT NULL AND reason IS NULL").drop("reason")
+
+
+def account_table(spark: SparkSession, out: str) -> SavedTable:
+    """Count, balance and latest time of each account."""
+    return SavedTable(spark, f"{out}/accounts", "account string, count bigint, balance double, time timestamp_ntz",
+                      ["account"])
 
 
 def run_transaction_quarantine_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
-                                      every: str | None = None):
+                                      every: str | None = None) -> StreamingQuery:
     """Write unreadable transaction payloads, with the reason, per batch."""
-    parsed = _parsed_stream(spark, source)
-    bad = parsed.where(F.col("reason").isNotNull()).select(*RECORD_ID, "account", "payload", "reason")
-    return run_stream(bad.writeStream.foreachBatch(
-        lambda b, i: write_batch(b, f"{out}/quarantine", i)), checkpoint, every)
+    return _run(spark, source, "account_txns", f"{out}/quarantine_ledger", checkpoint, every,
+                lambda records, batch_id: write_batch(
+                    _parsed(records).where(F.col("reason").isNotNull()).select(*RECORD_ID, "account", "payload", "reason"),
+                    f"{out}/quarantine", batch_id))
 
 
-def run_bank_balance_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
-                            every: str | None = None):
-    """Keep balances in the state store; publish JSON updates per changed account."""
-    good = _parsed_stream(spark, source).where(
-        F.col("account").isNotNull() & F.col("reason").isNull())
-    balances = good.groupBy("account").agg(F.count(F.lit(1)).alias("count"),
-                                           F.sum("amount").alias("balance"), F.max("time").alias("time"))
+def _with_saved(rows: DataFrame, accounts: SavedTable, batch_id: int, time: str) -> DataFrame:
+    """Rows with ``count, balance`` and a time inside a batch, continued from the accounts' saved state."""
+    saved = accounts.read(batch_id, rows).toDF("account", "_count", "_balance", "_time")
+    return rows.join(saved, "account", "left").withColumns({
+        "count": (F.col("count") + F.coalesce("_count", F.lit(0))).cast("bigint"),
+        "balance": F.col("balance") + F.coalesce("_balance", F.lit(0.0)),
+        "time": F.greatest(time, "_time", seed_time())}).drop("_count", "_balance", "_time")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        value = balance_json(F.col("count"), F.col("balance"), F.greatest("time", seed_time()))
-        write_batch(batch.select(F.col("account").alias("key"), value.alias("value")),
-                    f"{out}/balances", batch_id)
 
-    writer = balances.writeStream.outputMode("update").foreachBatch(publish)
-    return run_stream(writer, checkpoint, every)
+def run_bank_balance_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
+                            every: str | None = None) -> StreamingQuery:
+    """Keep balances; publish a JSON update for each changed account of a batch."""
+    accounts = account_table(spark, out)
+
+    def take(records: DataFrame, batch_id: int) -> None:
+        more = materialize(_good(records).groupBy("account").agg(
+            F.count("*").alias("count"), F.sum("amount").alias("balance"), F.max("time").alias("time")))
+        changed = accounts.put(batch_id, _with_saved(more, accounts, batch_id, "time"))
+        value = balance_json(F.col("count"), F.col("balance"), F.col("time"))
+        write_batch(changed.select(F.col("account").alias("key"), value.alias("value")), f"{out}/balances", batch_id)
+
+    return _run(spark, source, "account_txns", f"{out}/accounts_ledger", checkpoint, every, take)
 
 
 def read_balances(spark: SparkSession, out: str) -> DataFrame:
@@ -229,33 +254,27 @@ def read_balances(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_running_balance_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
-                               every: str | None = None):
+                               every: str | None = None) -> StreamingQuery:
     """Emit each account's count, balance and time after every good record.
 
     They are written as typed rows and published as a changelog of JSON values
-    by account, each account's records in order.  Accounts are carried on in a
-    table that every batch saves.
+    by account, each account's records in order.
     """
-    good = _parsed_stream(spark, source).where(
-        F.col("account").isNotNull() & F.col("reason").isNull()) \
-        .select(*RECORD_ID, "log_time", "account", "amount", "time")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        saved = table_before(spark, f"{out}/accounts", batch_id, ACCOUNT_SCHEMA)
-        before = saved.toDF("account", "_count", "_balance", "_time")
-        rows = materialize(running_state(batch).join(before, "account", "left").select(
-            *RECORD_ID, "account", (F.col("count") + F.coalesce("_count", F.lit(0))).cast("bigint").alias("count"),
-            (F.col("balance") + F.coalesce("_balance", F.lit(0.0))).alias("balance"),
-            F.greatest("max_time", "_time", seed_time()).alias("time")))
+    accounts = account_table(spark, f"{out}/running")
+
+    def take(records: DataFrame, batch_id: int) -> None:
+        state = running_state(_good(records)).drop("time")
+        rows = materialize(_with_saved(state, accounts, batch_id, "max_time").select(
+            *RECORD_ID, "account", "count", "balance", "time"))
         last = rows.groupBy("account").agg(F.max(F.struct("count", "balance", "time")).alias("_l"))
-        write_batch(upsert(saved, last.select("account", "_l.*"), "account"), f"{out}/accounts", batch_id)
+        accounts.put(batch_id, last.select("account", "_l.*"))
         write_batch(rows, f"{out}/running_balance", batch_id)
         value = balance_json(F.col("count"), F.col("balance"), F.col("time"))
         ordered = rows.repartitionByRange("account", "count").sortWithinPartitions("account", "count")
         write_batch(ordered.select(*RECORD_ID, F.col("account").alias("key"), value.alias("value")),
                     f"{out}/balance_changelog", batch_id)
 
-    return run_stream(good.writeStream.foreachBatch(publish), checkpoint, every)
+    return _run(spark, source, "account_txns", f"{out}/running_ledger", checkpoint, every, take)
 
 
 def read_running_balance(spark: SparkSession, out: str) -> DataFrame:
@@ -275,114 +294,202 @@ def _with_balance(published: DataFrame) -> DataFrame:
 
 
 def run_transaction_ingest_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
-                                  every: str | None = None):
+                                  every: str | None = None) -> StreamingQuery:
     """Typed rows and quarantine from one read of each batch."""
-    parsed = _parsed_stream(spark, source).select(
-        *RECORD_ID, "log_time", "account", "payload", "holder", "amount", "time", "reason")
+    def take(records: DataFrame, batch_id: int) -> None:
+        parsed = materialize(_parsed(records))
+        write_batch(parsed.where(F.col("reason").isNull())
+                    .select(*RECORD_ID, "log_time", "account", "holder", "amount", "time"), f"{out}/typed", batch_id)
+        write_batch(parsed.where(F.col("reason").isNotNull()).select(*RECORD_ID, "account", "payload", "reason"),
+                    f"{out}/quarantine", batch_id)
 
-    def split(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(batch.where(F.col("reason").isNull())
-                        .select(*RECORD_ID, "log_time", "account", "holder", "amount", "time"),
-                        f"{out}/typed", batch_id)
-            write_batch(batch.where(F.col("reason").isNotNull())
-                        .select(*RECORD_ID, "account", "payload", "reason"),
-                        f"{out}/quarantine", batch_id)
-        finally:
-            batch.unpersist()
-
-    return run_stream(parsed.writeStream.foreachBatch(split), checkpoint, every)
+    return _run(spark, source, "account_txns", f"{out}/typed_ledger", checkpoint, every, take)
 
 
 def read_typed_transactions(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/typed").drop("batch_id")
 
 
+def run_transaction_alerts_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
+                                  every: str | None = None, times: int = 10, least: int = 10) -> StreamingQuery:
+    """Raise an alert for a transaction over ``times`` the mean size of its account's earlier ones.
+
+    The account needs at least ``least`` of those.  Sizes are amounts without
+    sign in whole cents, and are compared exactly.
+    """
+    sizes = SavedTable(spark, f"{out}/sizes", "account string, count bigint, cents decimal(38,0)", ["account"])
+
+    def take(records: DataFrame, batch_id: int) -> None:
+        good = _good(records).withColumn("size", F.round(F.abs("amount") * 100).cast("decimal(38,0)"))
+        before = running(good, ["account"], ARRIVAL, {"count": ("count", F.lit(1)), "cents": ("sum", F.col("size"))},
+                         inclusive=False)
+        saved = sizes.read(batch_id, good).toDF("account", "_count", "_cents")
+        count = F.col("count") + F.coalesce("_count", F.lit(0))
+        cents = (F.col("cents") + F.coalesce("_cents", F.lit(0))).cast("decimal(38,0)")
+        alerts = before.join(saved, "account", "left").withColumns({"count": count, "cents": cents}) \
+            .where((F.col("count") >= least) & (F.col("size") * F.col("count") > times * F.col("cents")))
+        usual = (F.col("cents").cast("double") / F.col("count") / 100).alias("usual")
+        write_batch(alerts.select(*RECORD_ID, "account", "log_time", "amount", usual), f"{out}/alerts", batch_id)
+        _add(sizes, good.groupBy("account").agg(F.count("*").alias("count"),
+                                                F.sum("size").cast("decimal(38,0)").alias("cents")), batch_id)
+
+    return _run(spark, source, "account_txns", f"{out}/sizes_ledger", checkpoint, every, take)
+
+
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, f"{out}/alerts").drop("batch_id")
+
+
 # ---------------------------------------------------------------- user table and enrichment
 
+def user_table(spark: SparkSession, out: str) -> SavedTable:
+    """Each user's last change; a null surname is a delete and stays, so that an older change can't undo it."""
+    return SavedTable(spark, f"{out}/user_table", "first_name string, last_name string, log_time timestamp, "
+                      "log_partition int, log_offset bigint", ["first_name"])
+
+
 def run_user_table_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
-                          every: str | None = None):
+                          every: str | None = None) -> StreamingQuery:
     """Merge each batch of user changes into the target table as upserts and deletes."""
-    changes = _records(spark, source, "user_changes") \
-        .where(F.col("first_name").isNotNull())
-    latest = changes.groupBy("first_name").agg(F.max(F.struct(*ARRIVAL, "last_name")).alias("_l"))
+    table = user_table(spark, out)
+    return _run(spark, source, "user_changes", f"{out}/user_table_ledger", checkpoint, every,
+                lambda records, batch_id: _put_latest(table, records.where(F.col("first_name").isNotNull()),
+                                                      "last_name", batch_id))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table = table_before(spark, f"{out}/user_table", batch_id,
-                             "first_name string, last_name string, log_time timestamp")
-        changed = materialize(batch.select("first_name", "_l.last_name", "_l.log_time"))
-        write_batch(upsert(table, changed, "first_name").where(F.col("last_name").isNotNull()),
-                    f"{out}/user_table", batch_id)
 
-    return run_stream(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint, every)
+def read_user_table(spark: SparkSession, out: str) -> DataFrame:
+    return user_table(spark, out).read().where(F.col("last_name").isNotNull()).select("first_name", "last_name", "log_time")
 
 
-def read_user_table(spark: SparkSession, out: str) -> DataFrame:
-    return read_table(spark, f"{out}/user_table")
+def _run_enriched(spark: SparkSession, changes_source: Source, purchases_source: Source, out: str, checkpoint: str,
+                  every: str | None, take: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Give ``take`` the new purchases of every batch with the surname their buyer had at that time.
+
+    Both logs are read in the same batches.  All user changes are kept by user,
+    so a purchase that comes late still gets the surname of its own time; a
+    batch reads only the folders that hold its buyers.
+    """
+    history = SavedTable(spark, f"{out}/user_changes", "first_name string, log_time timestamp, log_partition int, "
+                         "log_offset bigint, last_name string", ["first_name", *ARRIVAL], bucket_by=["first_name"])
+    logs = {log: Ledger(spark, f"{out}/{log}_ledger") for log in ("user_changes", "user_purchases")}
+    stream = None
+    for log, source in zip(logs, (changes_source, purchases_source)):
+        key, value = LOG_FIELDS[log]
+        part = _deliveries(spark, source, log).select(F.lit(log).alias("log"), *RECORD_ID, "log_time", key,
+                                                      F.col(value).alias("value"))
+        stream = part if stream is None else stream.unionByName(part)
+
+    def batch(deliveries: DataFrame, batch_id: int) -> None:
+        with temporary_tables(spark):
+            both = materialize(deliveries)
+            changes, purchases = (ledger.take(both.where(F.col("log") == log).drop("log"), batch_id)
+                                  .where(F.col("first_name").isNotNull()) for log, ledger in logs.items())
+            history.put(batch_id, changes.withColumnRenamed("value", "last_name"))
+            bought = materialize(purchases.where(F.col("value").isNotNull()).withColumnRenamed("value", "item"))
+            take(materialize(live_output(enrich_live(bought, history.read(batch_id + 1, bought)))), batch_id)
+
+    return run_stream(stream.writeStream.foreachBatch(batch), checkpoint, every)
 
 
 def run_purchase_enrichment_stream(spark: SparkSession, changes_source: Source, purchases_source: Source,
-                                   out: str, checkpoint: str, every: str | None = None):
-    """Enrich purchases with the surname their buyer had at that time.
+                                   out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Enrich purchases with the surname their buyer had at that time, as a left and an inner log."""
+    return _run_enriched(spark, changes_source, purchases_source, out, checkpoint, every,
+                         lambda enriched, batch_id: _write_enriched(enriched, out, batch_id))
 
-    Both logs are read in the same batches.  User changes are kept, a folder
-    per batch, so a purchase that comes late still gets the surname of its own
-    time; each batch reads the changes of its buyers.  Both the left and the
-    inner log are written from one result.
-    """
-    changes = _records(spark, changes_source, "user_changes") \
-        .where(F.col("first_name").isNotNull()) \
-        .select("first_name", *ARRIVAL, F.lit(None).cast("string").alias("item"), "last_name")
-    purchases = _records(spark, purchases_source, "user_purchases") \
-        .where(F.col("first_name").isNotNull() & F.col("item").isNotNull()) \
-        .select("first_name", *ARRIVAL, "item", F.lit(None).cast("string").alias("last_name"))
-
-    def enrich(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(batch.where(F.col("item").isNull()).drop("item"), f"{out}/user_changes", batch_id)
-            bought = batch.where(F.col("item").isNotNull()).drop("last_name")
-            known = read_batches(spark, f"{out}/user_changes", CHANGE_SCHEMA).where(F.col("batch_id") <= batch_id)
-            known = known.join(bought.select("first_name").distinct(), "first_name", "left_semi")
-            _write_enriched(live_output(enrich_live(bought, known)), out, batch_id)
-        finally:
-            batch.unpersist()
-
-    return run_stream(changes.unionByName(purchases).writeStream.foreachBatch(enrich), checkpoint, every)
-
-
-def _write_enriched(batch: DataFrame, out: str, batch_id: int) -> None:
-    batch = batch.persist()
-    try:
-        write_batch(batch, f"{out}/enriched_left", batch_id)
-        write_batch(batch.where(F.col("last_name").isNotNull()), f"{out}/enriched_inner", batch_id)
-    finally:
-        batch.unpersist()
+
+def _write_enriched(enriched: DataFrame, out: str, batch_id: int) -> None:
+    write_batch(enriched, f"{out}/enriched_left", batch_id)
+    write_batch(enriched.where(F.col("last_name").isNotNull()), f"{out}/enriched_inner", batch_id)
 
 
 def read_enriched(spark: SparkSession, out: str, how: str = "left") -> DataFrame:
     return read_batches(spark, f"{out}/enriched_{how}").drop("batch_id")
 
 
+def surname_table(spark: SparkSession, out: str) -> SavedTable:
+    """Purchases and buyers of each surname; ``known`` is false for purchases without one."""
+    return SavedTable(spark, f"{out}/surnames", "known boolean, last_name string, purchases bigint, buyers bigint",
+                      ["known", "last_name"])
+
+
+def run_surname_purchase_stream(spark: SparkSession, changes_source: Source, purchases_source: Source,
+                                out: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Keep the number of purchases, and of different buyers, of every surname.
+
+    A purchase counts for the surname its buyer had at that time.  Who has
+    bought under which surname is kept as well, so each buyer counts once.
+    """
+    surnames = surname_table(spark, out)
+    buyers = SavedTable(spark, f"{out}/buyers", "known boolean, last_name string, first_name string",
+                        ["known", "last_name", "first_name"])
+
+    def take(enriched: DataFrame, batch_id: int) -> None:
+        bought = materialize(enriched.groupBy(
+            F.col("last_name").isNotNull().alias("known"), F.coalesce("last_name", F.lit("")).alias("last_name"),
+            "first_name").agg(F.count("*").alias("purchases")))
+        new = materialize(bought.join(buyers.read(batch_id, bought), buyers.keys, "left_anti").select(*buyers.keys))
+        more = bought.join(new.withColumn("new", F.lit(1)), buyers.keys, "left").groupBy(*surnames.keys).agg(
+            F.sum("purchases").alias("purchases"), F.count("new").alias("buyers"))
+        _add(surnames, more, batch_id)
+        buyers.put(batch_id, new)
+
+    return _run_enriched(spark, changes_source, purchases_source, out, checkpoint, every, take)
+
+
+def read_surname_purchases(spark: SparkSession, out: str) -> DataFrame:
+    return surname_table(spark, out).read().select(F.when(F.col("known"), F.col("last_name")).alias("last_name"),
+                                                   "purchases", "buyers")
+
+
 def run_purchase_enrichment_snapshot_stream(spark: SparkSession, changes_source: str,
                                             purchases_source: Source, out: str, checkpoint: str,
-                                            every: str | None = None):
+                                            every: str | None = None) -> StreamingQuery:
     """Enrich each purchase batch against the user table re-read at that batch.
 
     The user changelog folder is read again inside every batch, so changes
     appended since the query started are seen.  This costs a table scan per
     batch; compact the changelog when it grows.
     """
-    purchases = _records(spark, purchases_source, "user_purchases") \
-        .where(F.col("first_name").isNotNull() & F.col("item").isNotNull()) \
-        .select(*RECORD_ID, "log_time", "first_name", "item")
-
-    def enrich(batch: DataFrame, batch_id: int) -> None:
+    def take(records: DataFrame, batch_id: int) -> None:
+        purchases = records.where(F.col("first_name").isNotNull() & F.col("item").isNotNull())
         changes = (spark.read.schema(log_schema("user_changes")).parquet(changes_source)
                    .select(*RECORD_ID, "log_time", "first_name", "last_name").distinct()
                    .where(F.col("first_name").isNotNull()))
-        _write_enriched(enrich_final(batch, changes), out, batch_id)
-
-    return run_stream(purchases.writeStream.foreachBatch(enrich), checkpoint, every)
-
+        _write_enriched(materialize(enrich_final(purchases, changes)), out, batch_id)
+
+    return _run(spark, purchases_source, "user_purchases", f"{out}/snapshot_ledger", checkpoint, every, take)
+
+
+# ---------------------------------------------------------------- logs and saved state
+
+def run_log_copy_stream(spark: SparkSession, source: Source, log: str, out: str, checkpoint: str,
+                        every: str | None = None) -> StreamingQuery:
+    """Pass every record of a log on once, to the folder ``<log>`` under ``out``."""
+    return _run(spark, source, log, f"{out}/{log}_ledger", checkpoint, every,
+                lambda records, batch_id: write_batch(records, f"{out}/{log}", batch_id))
+
+
+def read_ledgers(spark: SparkSession, out: str, logs: list[str]) -> DataFrame:
+    """The unbroken ranges of offsets taken in from each of the copied logs."""
+    parts = [Ledger(spark, f"{out}/{log}_ledger").ranges().select(F.lit(log).alias("log"), "*") for log in logs]
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    return found
+
+
+def application_state(spark: SparkSession, out: str) -> DataFrame:
+    """Every current value in the tables that the word, colour and balance jobs under ``out`` go on from."""
+    stores = {"word-count": word_table, "favourite-color-by-user": voter_table, "color-count": colour_table,
+              "bank-balance": account_table}
+    types = {"colour": "string", "count": "bigint", "balance": "double", "time": "timestamp_ntz"}
+    found = None
+    for store, table in stores.items():
+        saved = table(spark, out)
+        value: dict[str, Column] = {c: F.col(c) if c in saved.columns and c not in saved.keys else F.lit(None)
+                                    for c in types}
+        part = saved.read().select(F.lit(store).alias("store"), F.col(saved.keys[0]).alias("key"),
+                                   *[c.cast(types[name]).alias(name) for name, c in value.items()])
+        found = part if found is None else found.unionByName(part)
+    return found

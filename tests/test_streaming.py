@@ -171,7 +171,47 @@ def test_target_table_has_one_row_per_live_user(spark, tmp_path):
                               [(0, 4, at(6), "v", None), (0, 5, at(2), "u", "late")], [(0, 6, at(7), "u", None)]]):
         _append(spark, f"{tmp_path}/src", "user_changes", n, rows)
         jobs.run_user_table_stream(spark, *run)
-        table = spark.read.parquet(f"{tmp_path}/out/user_table/batch_id={n}")
+        table = jobs.read_user_table(spark, f"{tmp_path}/out").select("first_name", "last_name")
         assert sorted((r.first_name, r.last_name) for r in table.collect()) \
             == [[("u", "A"), ("v", "A")], [("u", "B"), ("v", "A")], [("u", "B")], []][n]
     assert jobs.read_user_table(spark, f"{tmp_path}/out").count() == 0
+
+
+def test_surnames_count_each_buyer_once(spark, tmp_path):
+    """A buyer comes back after a restart, buys under a second surname, and a purchase is delivered again."""
+    changes, buys, out = f"{tmp_path}/changes", f"{tmp_path}/buys", f"{tmp_path}/out"
+    slices = [([(0, 1, at(1), "u", "A"), (0, 2, at(1), "v", "A")],
+               [(0, 1, at(2), "u", "i"), (0, 2, at(2), "w", "i"), (0, 3, at(3), "v", "i")]),
+              ([(0, 3, at(5), "u", ""), (0, 4, at(8), "v", None)],
+               [(0, 1, at(2), "u", "i"), (0, 4, at(4), "u", "i"), (0, 5, at(6), "u", "i"), (0, 6, at(9), "v", "i")])]
+    for n, (changed, bought) in enumerate(slices):
+        _append(spark, changes, "user_changes", n, changed)
+        _append(spark, buys, "user_purchases", n, bought)
+        jobs.run_surname_purchase_stream(spark, f"{changes}/*", f"{buys}/*", out, f"{tmp_path}/ckpt")
+    assert {tuple(r) for r in jobs.read_surname_purchases(spark, out).collect()} == {("A", 3, 2), ("", 1, 1), (None, 2, 2)}
+
+
+def test_alerts_compare_with_all_earlier_transactions(spark, tmp_path):
+    """Made-up amounts: exactly ten times the mean is no alert, one cent more is."""
+    pay = lambda n, amount: (0, n, at(n), "a", f'{{"balance": {amount}, "time": "2024-03-01 10:00:00.000"}}')
+    run = (f"{tmp_path}/src/*", f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    _append(spark, f"{tmp_path}/src", "account_txns", 0, [pay(n, (-1) ** n) for n in range(6)] + [pay(6, 500)])
+    jobs.run_transaction_alerts_stream(spark, *run, least=7)
+    _append(spark, f"{tmp_path}/src", "account_txns", 1, [pay(6, 500), pay(7, 722.86), pay(8, -10000)])
+    jobs.run_transaction_alerts_stream(spark, *run, least=7)
+    found = jobs.read_alerts(spark, f"{tmp_path}/out").collect()
+    assert [(r.log_offset, r.amount, round(r.usual, 4)) for r in sorted(found, key=lambda r: r.log_offset)] \
+        == [(7, 722.86, 72.2857), (8, -10000.0, 153.6075)]
+
+
+def test_saved_state_and_clean_copies(spark, tmp_path):
+    source, out = f"{tmp_path}/src", f"{tmp_path}/out"
+    for n, rows in enumerate([[(0, 1, at(1), None, "a b"), (0, 2, at(2), None, "a")], [(0, 2, at(2), None, "a"), (0, 4, at(3), None, "")]]):
+        _append(spark, source, "text_lines", n, rows)
+        jobs.run_word_count_stream(spark, f"{source}/*", out, f"{tmp_path}/words")
+        jobs.run_log_copy_stream(spark, f"{source}/*", "text_lines", out, f"{tmp_path}/copy")
+    assert {(r.store, r.key, r["count"]) for r in jobs.application_state(spark, out).collect()} \
+        == {("word-count", "a", 2), ("word-count", "b", 1), ("word-count", "", 1)}
+    assert sorted(tuple(r) for r in jobs.read_ledgers(spark, out, ["text_lines"]).collect()) \
+        == [("text_lines", 0, 1, 2, 1), ("text_lines", 0, 4, 4, 0)]
+    assert sorted(r.log_offset for r in read_batches(spark, f"{out}/text_lines").collect()) == [1, 2, 4]
