@@ -40,6 +40,7 @@ STREAMS = {
     "running-balance": jobs.run_running_balance_stream,
     "transaction-ingest": jobs.run_transaction_ingest_stream,
     "transaction-quarantine": jobs.run_transaction_quarantine_stream,
+    "transaction-alerts": jobs.run_transaction_alerts_stream,
     "user-table": jobs.run_user_table_stream,
 }
 
@@ -59,10 +60,10 @@ def main(argv: list[str] | None = None) -> None:
     q.add_argument("--logs", required=True)
     q.add_argument("--out", required=True)
     s = sub.add_parser("stream")
-    s.add_argument("job", choices=sorted(STREAMS) + ["enrich", "enrich-snapshot"])
+    s.add_argument("job", choices=sorted(STREAMS) + ["enrich", "enrich-snapshot", "surname-purchases"])
     s.add_argument("--source", help="mirror folder of the job's log")
-    s.add_argument("--changes", help="user_changes mirror folder (enrich jobs)")
-    s.add_argument("--purchases", help="user_purchases mirror folder (enrich jobs)")
+    s.add_argument("--changes", help="user_changes mirror folder (enrich and surname jobs)")
+    s.add_argument("--purchases", help="user_purchases mirror folder (enrich and surname jobs)")
     s.add_argument("--out", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--every", help="keep running and take a batch at this interval, e.g. '1 minute'")
@@ -92,6 +93,8 @@ def main(argv: list[str] | None = None) -> None:
         run = (args.checkpoint, args.every)
         if args.job == "enrich":
             query = jobs.run_purchase_enrichment_stream(spark, args.changes, args.purchases, args.out, *run)
+        elif args.job == "surname-purchases":
+            query = jobs.run_surname_purchase_stream(spark, args.changes, args.purchases, args.out, *run)
         elif args.job == "enrich-snapshot":
             query = jobs.run_purchase_enrichment_snapshot_stream(spark, args.changes, args.purchases, args.out, *run)
         else:
