@@ -71,10 +71,10 @@ def enrich_live(purchases: DataFrame, changes: DataFrame) -> DataFrame:
                     F.col("_change.value").alias("last_name"))
 
 
-def live_output(live: DataFrame) -> DataFrame:
-    """The log of purchases enriched as of arrival."""
+def live_output(live: DataFrame, *more: str) -> DataFrame:
+    """The log of purchases enriched as of arrival, with the columns ``more``."""
     return live.select("log_partition", "log_offset", "first_name", "item", "last_name",
-                       enriched_text(F.col("item"), F.col("last_name")).alias("enriched"))
+                       enriched_text(F.col("item"), F.col("last_name")).alias("enriched"), *more)
 
 
 def merge_user_table(saved: DataFrame, batch: DataFrame) -> DataFrame:

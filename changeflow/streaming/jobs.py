@@ -386,7 +386,8 @@ def _run_enriched(spark: SparkSession, changes_source: Source, purchases_source:
                                   .where(F.col("first_name").isNotNull()) for log, ledger in logs.items())
             history.put(batch_id, changes.withColumnRenamed("value", "last_name"))
             bought = materialize(purchases.where(F.col("value").isNotNull()).withColumnRenamed("value", "item"))
-            take(materialize(live_output(enrich_live(bought, history.read(batch_id + 1, bought)))), batch_id)
+            live = enrich_live(bought, history.read(batch_id + 1, bought))
+            take(materialize(live_output(live, "log_time")), batch_id)
 
     return run_stream(stream.writeStream.foreachBatch(batch), checkpoint, every)
 
@@ -404,7 +405,7 @@ def _write_enriched(enriched: DataFrame, out: str, batch_id: int) -> None:
 
 
 def read_enriched(spark: SparkSession, out: str, how: str = "left") -> DataFrame:
-    return read_batches(spark, f"{out}/enriched_{how}").drop("batch_id")
+    return read_batches(spark, f"{out}/enriched_{how}").drop("batch_id", "log_time")
 
 
 def surname_table(spark: SparkSession, out: str) -> SavedTable:
