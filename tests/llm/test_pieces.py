@@ -53,7 +53,7 @@ def test_counts_equal_the_library(model, spark):
     assert [r.n_tokens for r in count_tokens(df, model).orderBy("doc_id").collect()] == [0, 0, counter.count("a b")]
 
 
-def test_every_occurrence_of_a_word_is_cut_anew(model):
+def test_every_occurrence_of_a_long_word_is_cut_anew(model):
     encoder, text = Encoder(model, 0.1), "internationalisation " * 300
     ids = encoder.encode(text).tolist()
     starts = [i for i, piece in enumerate(ids) if encoder.vocabulary.text[piece][:1] == b" "]
