@@ -79,9 +79,10 @@ def fillings(number: np.ndarray, steps: Iterator) -> list[tuple[int, Filling]]:
 
     ``number`` holds the pieces left of each length.  Fillings of up to six
     pieces are tried, few long ones first, until nothing is wasted; the one that
-    takes the longest piece that fits, again and again, is always among them.  A filling is dominated if another one is at least as
-    good for every packing of the rest: if one more piece fits, or if a longer
-    piece fits in the place of one or two of its own.
+    takes the longest piece that fits, again and again, is always among them.
+    A filling is dominated if another one is at least as good for every packing
+    of the rest: if one more piece fits, or if a longer piece fits in the place
+    of one or two of its own.
     """
     size = len(number) - 1
     longest = int(np.flatnonzero(number)[-1])
