@@ -42,7 +42,8 @@ class CompactedLog:
             found = found.where(F.col("run") < before)
         if segments is not None:
             found = found.join(segments.select(*SEGMENT), SEGMENT, "left_semi")
-        return found.join(self.valid.read(before), SEGMENT, "left").where("since IS NULL OR run >= since").drop("since", "run")
+        found = found.join(self.valid.read(before), SEGMENT, "left")
+        return found.where("since IS NULL OR run >= since").drop("since", "run")
 
     def add(self, records: DataFrame, run: int) -> DataFrame:
         """Append records and compact the log; ``run`` counts up from 0.
