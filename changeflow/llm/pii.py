@@ -24,6 +24,13 @@ _PHONE = "|".join([
     rf"(?=\(\d{{1,4}}\)|\d{{2,4}}[ .-])\(?0{_DIGIT}{{9,11}}(?![./-]?\d)",
     rf"(?=\(\d{{1,4}}\)|\d{{2,4}}[ .-])\(?\d{_DIGIT}{{9,10}}(?![./-]?\d)"])
 
+#: Before the digits that tell a subscriber: the country code (no code begins with another), and zeros dialled inside the country.
+COUNTRY_CODES = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+_PHONE_HEAD = rf"^(?:\+(?:{COUNTRY_CODES})|1(?=[ .-]))?[ .()-]*(?:0[ .()-]*)*"
+VALID_PHONE, VALID_SSN = "^[1-9]", r"^(?!000|666|9)\d{3}(?!00)\d\d(?!0000)"
+#: Of the digits permuted, a tenth are no valid number, so as many steps in a row practically never fail.
+MOST_STEPS = 20
+
 #: What is looked for, in this order at each place.  Possessive quantifiers and
 #: the look-behinds keep the search linear in texts without spaces.
 PATTERNS = {
@@ -78,6 +85,12 @@ def permuted_text(text: Column, key: str, kind: str) -> Column:
     return _with(end, lambda e: F.concat(e["a"], e["b"]))
 
 
+def _permuted_valid(digits: Column, key: str, kind: str, valid: str) -> Column:
+    """Permute the valid digit strings of one length: go on from an invalid one to the next."""
+    return F.aggregate(F.sequence(F.lit(1), F.lit(MOST_STEPS)), permuted_text(digits, key, kind),
+                       lambda d, _: F.when(d.rlike(valid), d).otherwise(permuted_text(d, key, kind)))
+
+
 def _permuted_pair(left: Column, right: Column, size: int, key: str, kind: str) -> Column:
     """Permute pairs of numbers below ``size``."""
     return _feistel(left.cast("bigint"), right.cast("bigint"),
@@ -136,15 +149,15 @@ def _whole_card(found: Column, key: str) -> Column:
 
 
 def _ssn(found: Column, key: str) -> Column:
-    return F.when(~found.rlike("^(000|666|9)|-00-|-0000$"), _refilled(found, permuted_text(_digits(found), key, "ssn")))
+    digits = _digits(found)
+    return F.when(digits.rlike(VALID_SSN), _refilled(found, _permuted_valid(digits, key, "ssn", VALID_SSN)))
 
 
 def _phone(found: Column, key: str) -> Column:
-    country = F.regexp_extract(found, r"^\+\d{1,3}(?=[ .-])", 0)
-    number = F.substring(found, F.length(country) + 1, F.length(found))
-    digits = _digits(number)
+    head = F.regexp_extract(found, _PHONE_HEAD, 0)
+    number = F.substring(found, F.length(head) + 1, F.length(found))
     return F.when(F.length(_digits(found)).between(10, 15),
-                  F.concat(country, _refilled(number, permuted_text(digits, key, "phone"))))
+                  F.concat(head, _refilled(number, _permuted_valid(_digits(number), key, "phone", VALID_PHONE))))
 
 
 def pseudonym(found: Column, key: str) -> Column:
@@ -165,8 +178,9 @@ def pseudonymise(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     right check digit) and phone numbers are permuted within their format by a
     Feistel network under ``key``.  Equal values get equal pseudonyms in all
     documents, whatever separators they are written with, and different values
-    stay different.  E-mail domains, country codes and separators stay.  Null
-    and empty texts stay as they are.
+    stay different.  E-mail domains, country codes, zeros before an area code
+    and separators stay, so a phone number is linked with and without them.
+    Null and empty texts stay as they are.
     """
     matches = "_personal_data"
     found = df.withColumn(matches, F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0)))

@@ -73,3 +73,25 @@ def test_values_end_where_the_next_number_begins(spark):
     got = pseudonymise(spark.createDataFrame(rows, "text string, expected string"), "k").collect()
     wrong = [(row, r.text, r.expected) for row, r in zip(rows, got) if r.text != r.expected]
     assert not wrong
+
+
+def test_a_phone_number_is_linked_however_it_is_written(spark):
+    spellings = [["+1 524 555 5024", "+15245555024", "+1 (524) 555-5024", "+1-524-555-5024", "1-524-555-5024", "(524) 555-5024",
+                  "524.555.5024"],
+                 ["+49 30 12345678", "+493012345678", "+49 (0)30 1234 5678", "030 12345678", "(030) 1234 5678"]]
+    for code, forms in zip(("1", "49"), spellings):
+        rows = spark.createDataFrame([(i, f"call {v}, now") for i, v in enumerate(forms)], "i int, text string")
+        got = [r.text.removeprefix("call ").removesuffix(", now") for r in pseudonymise(rows, "k").orderBy("i").collect()]
+        assert [shape(g) for g in got] == [shape(v) for v in forms]
+        assert all(g.startswith(f"+{code}") for g, v in zip(got, forms) if v.startswith("+"))
+        last = {re.sub(r"\D", "", g)[-10:] for g in got}
+        assert len(last) == 1 and not last & {re.sub(r"\D", "", v)[-10:] for v in forms}, got
+
+
+def test_social_security_numbers_stay_valid_and_different(spark):
+    rng = random.Random(4)
+    numbers = {f"{rng.choice([1, 665, 667, 899, rng.randint(1, 665)]):03}-{rng.randint(1, 99):02}-{rng.randint(1, 9999):04}"
+               for _ in range(3000)}
+    found = spark.createDataFrame([(n,) for n in numbers], "n string").select(pseudonym(F.col("n"), "k").alias("p")).collect()
+    assert len({r.p for r in found}) == len(numbers)
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", r.p) for r in found)
