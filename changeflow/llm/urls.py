@@ -32,22 +32,30 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
 
 
 def url_tokens(url: Column, host: Column, path: Column) -> Column:
-    """At most eight tokens, one of each kind, so rules stay few however long a URL is."""
-    folder = F.split(path, "/")
-    kinds = {
+    """Host names, every folder, the file type, every query name and the fragment, one a line."""
+    url, host, path = (F.translate(part, "\n", " ") for part in (url, host, path))
+    single = {
         "end": F.substring_index(host, ".", -1), "site": F.substring_index(host, ".", -2),
         "name": F.substring_index(host, ".", -3), "first": F.substring_index(host, ".", 1),
-        "folder": F.try_element_at(folder, F.lit(2)), "type": F.regexp_extract(path, r"\.([A-Za-z0-9]+)$", 1),
-        "query": F.regexp_extract(url, r"\?([^=&#]*)", 1), "fragment": F.regexp_extract(url, "#(.+)", 1),
+        "type": F.regexp_extract(path, r"\.([A-Za-z0-9]+)$", 1), "fragment": F.regexp_extract(url, "#(.+)", 1),
     }
-    tokens = [F.when(value != "", F.concat(F.lit(kind + "="), value)) for kind, value in kinds.items()]
-    return F.array_compact(F.array(*tokens))
+    several = {
+        "folder": F.split(path, "/"),
+        "query": F.transform(F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&"), lambda q: F.substring_index(q, "=", 1)),
+    }
+    named = [F.array(F.concat(F.lit(f"{kind}="), value)) for kind, value in single.items()]
+    named += [F.transform(values, lambda v, kind=kind: F.concat(F.lit(f"{kind}="), v)) for kind, values in several.items()]
+    return F.array_join(F.filter(F.array_distinct(F.concat(*named)), lambda t: ~t.endswith("=")), "\n")
 
 
 class RuleIndex:
-    """Association rules by the tokens that they need."""
+    """Association rules by the tokens that they need.
+
+    ``names`` gives the name under which rules know a token; other tokens are in no rule.
+    """
 
-    def __init__(self, rules: list[tuple[list[str], str, float, float]]):
+    def __init__(self, rules: list[tuple[list[str], str, float, float]], names: dict[str, str]):
+        self.names = names
         ranked = sorted(rules, key=lambda r: (-r[2], -r[3], -len(r[0]), r[0], r[1]))
         self.need = [len(tokens) for tokens, *_ in ranked]
         self.verdict = [verdict for _, verdict, *_ in ranked]
@@ -56,28 +64,46 @@ class RuleIndex:
             for token in tokens:
                 self.by_token[token].append(number)
 
-    def judge(self, tokens: list[str]) -> str | None:
+    def judge(self, tokens: str) -> str | None:
         """The verdict of the surest rule whose tokens are all there."""
         seen: dict[int, int] = defaultdict(int)
-        for token in tokens:
+        for token in known_tokens(tokens, self.names):
             for rule in self.by_token.get(token, ()):
                 seen[rule] += 1
         found = min((rule for rule, n in seen.items() if n == self.need[rule]), default=None)
         return None if found is None else self.verdict[found]
 
 
-def mine_rules(labelled: DataFrame, support: float, confidence: float) -> RuleIndex:
-    """Mine ``tokens`` and ``verdict`` for token combinations that imply a verdict.
+def known_tokens(tokens: str, names: dict[str, str]) -> list[str]:
+    return sorted({names[t] for t in tokens.split("\n") if t in names})
+
 
-    With eight tokens a URL, at most 2^8 / ``support`` combinations are frequent.
+def frequent_tokens(labelled: DataFrame, support: float) -> dict[str, str]:
+    """The tokens in at least a share ``support`` of the rows; those of just the same rows get one name.
+
+    A long path that many URLs share is thus one token, not one for each
+    folder, whose combinations would double with every folder.  At most (tokens
+    a URL) / ``support`` tokens are frequent.
     """
-    items = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict="), "verdict")).alias("items"))
-    if items.isEmpty():
-        return RuleIndex([])
+    least = support * labelled.count()
+    rows = (labelled.select(F.explode(F.split("tokens", "\n")).alias("token"), F.xxhash64("tokens").cast("decimal(20,0)").alias("row"))
+            .groupBy("token").agg(F.count("*").alias("n"), F.sum("row").alias("rows")).where(F.col("n") >= least).collect())
+    first: dict[tuple, str] = {}
+    return {r.token: first.setdefault((r.n, r.rows), r.token) for r in sorted(rows, key=lambda r: r.token)}
+
+
+def mine_rules(labelled: DataFrame, support: float, confidence: float) -> RuleIndex:
+    """Mine ``tokens`` and ``verdict`` for token combinations that imply a verdict."""
+    if labelled.isEmpty():
+        return RuleIndex([], {})
+    names = frequent_tokens(labelled, support)
+    items = map_texts(labelled, "tokens", {"items": "array<string>"},
+                      lambda texts: [[known_tokens(t.decode(), names) for t in texts]], keep=["verdict"])
+    items = items.select(F.array_append("items", F.concat(F.lit("verdict="), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
     rows = model.associationRules.where("consequent[0] LIKE 'verdict=%'").collect()
     return RuleIndex([(sorted(r.antecedent), r.consequent[0].removeprefix("verdict="), r.confidence, r.support)
-                      for r in rows])
+                      for r in rows], names)
 
 
 def judge_urls(df: DataFrame, rules: list[tuple[str, str]], id: str = "page_id", url: str = "url",
@@ -85,7 +111,7 @@ def judge_urls(df: DataFrame, rules: list[tuple[str, str]], id: str = "page_id",
     """Allow or block every URL.
 
     The longest fitting rule of ``rules`` decides.  URLs that none fits are
-    judged by token combinations (host names, folder, file type, query) that
+    judged by token combinations (host names, folders, file type, query names) that
     are frequent among the settled URLs and go with one verdict at
     ``confidence`` or more, the surest first; without one, and for null, the
     verdict is ``default``.  Returns ``id, host, path, rule, verdict``.
@@ -97,8 +123,6 @@ def judge_urls(df: DataFrame, rules: list[tuple[str, str]], id: str = "page_id",
     parts = stored(parts.select("id", "host", "path", "fit.rule", "fit.verdict",
                                 url_tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens")), "urls")
     index = mine_rules(parts.where("verdict IS NOT NULL"), support, confidence)
-    joined = parts.withColumn("tokens", F.array_join("tokens", "\n"))
-    found = map_texts(joined, "tokens", {"learned": "string"},
-                      lambda texts: [[index.judge(t.decode().split("\n")) for t in texts]])
+    found = map_texts(parts, "tokens", {"learned": "string"}, lambda texts: [[index.judge(t.decode()) for t in texts]])
     return found.select(F.col("id").alias(id), "host", "path", "rule",
                         F.coalesce("verdict", "learned", F.lit(default)).alias("verdict"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from changeflow.llm.urls import judge_urls
+from changeflow.llm.urls import RuleIndex, judge_urls
 
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/")]
 
@@ -36,3 +36,22 @@ def test_nothing_to_learn(spark):
     df = spark.createDataFrame([(1, "http://a.org/")], "page_id long, url string")
     assert [r.verdict for r in judge_urls(df, RULES).collect()] == ["allow"]
     assert judge_urls(df.limit(0), RULES).count() == 0
+
+
+def test_rules_on_any_folder_and_any_query_name(spark):
+    deep = "/".join(f"d{i}" for i in range(40))
+    urls = [f"http://a{i}.net/es/{i}/ads/{i}?p={i}&track={i}" for i in range(60)] + [f"http://b{i}.com/x/{i}/{deep}/" for i in range(60)]
+    asked = ["http://c.org/1/2/ads/3", "http://c.org/?q=1&r=2&track=3", "http://c.org/d7/", "http://c.org/?q=track#?track=1"]
+    df = spark.createDataFrame(list(enumerate(urls + asked)), "page_id long, url string")
+    got = [r.verdict for r in judge_urls(df, RULES).orderBy("page_id").collect()[-4:]]
+    assert got == ["block", "block", "allow", "allow"]
+    assert judge_urls(df, RULES, default="block").where(f"page_id = {len(urls) + 2}").first().verdict == "allow"
+
+
+def test_the_surest_rule_decides():
+    rules = [(["a"], "allow", 0.95, 0.5), (["a", "b"], "block", 1.0, 0.1), (["c"], "allow", 1.0, 0.05)]
+    index = RuleIndex(rules, {"a": "a", "b": "b", "b2": "b", "c": "c"})
+    for tokens in ("a", "a b", "a b2", "b", "a b c", "b b2", "c x", "x", ""):
+        known = {index.names.get(t) for t in tokens.split()}
+        fits = [(confidence, support, verdict) for need, verdict, confidence, support in rules if known >= set(need)]
+        assert index.judge(tokens.replace(" ", "\n")) == (max(fits)[2] if fits else None)
