@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.texts import map_texts, stored
+from changeflow.llm.texts import map_texts, packed, stored
 
 #: Benchmark text that tasks hold at once; a larger benchmark takes several passes.
 ITEM_BYTES = 4 << 20
@@ -183,5 +183,6 @@ def benchmark_overlap(df: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
 def drop_contaminated(df: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
                       item_text: str = "text", window: int = 13) -> DataFrame:
     """Remove the documents that :func:`benchmark_overlap` calls contaminated; all columns stay."""
-    found = _searched(df, benchmark, text, item, item_text, window, df.columns)
-    return found.where(f"NOT ({_CONTAMINATED})").select(*df.columns)
+    rows, columns = packed(df, text)
+    found = _searched(rows, benchmark, "text", item, item_text, window, rows.columns)
+    return found.where(f"NOT ({_CONTAMINATED})").select(*columns)

@@ -182,7 +182,7 @@ def pseudonymise(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     and separators stay, so a phone number is linked with and without them.
     Null and empty texts stay as they are.
     """
-    matches = "_personal_data"
+    matches = "_" * (1 + max(map(len, df.columns)))  # longer than any name in use
     found = df.withColumn(matches, F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0)))
     changed = F.array_join(F.zip_with(
         F.split(text, ANY, -1), matches,

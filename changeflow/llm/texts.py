@@ -64,6 +64,16 @@ def map_texts(df: DataFrame, text: str, fields: dict[str, str],
     return df.select(*[F.col(f"`{c}`") for c in sent]).mapInArrow(run, schema)
 
 
+def packed(df: DataFrame, text: str) -> tuple[DataFrame, list]:
+    """``df`` as two columns, ``text`` and a struct ``row`` of all others, and the columns that give ``df`` again.
+
+    Steps in between may then add columns without looking out for names in use.
+    """
+    others = [F.col(f"`{c}`") for c in df.columns if c != text] or [F.lit(True).alias("none")]
+    back = [F.col("text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in df.columns]
+    return df.select(F.col(f"`{text}`").alias("text"), F.struct(*others).alias("row")), back
+
+
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
 

@@ -13,7 +13,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.texts import map_texts, stored
+from changeflow.llm.texts import map_texts, packed, stored
 
 #: English insults; further ones, in any language, are learned from the labels.
 INSULTS = """
@@ -162,4 +162,5 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", name
 
 def drop_toxic(df: DataFrame, model: ToxicityModel, text: str = "text", cutoff: float = 0.7) -> DataFrame:
     """Remove the texts that score ``cutoff`` or more; all columns stay."""
-    return score_toxicity(df, model, text, "_toxic").where(F.col("_toxic") < cutoff).select(*df.columns)
+    rows, columns = packed(df, text)
+    return score_toxicity(rows, model, "text", "score").where(F.col("score") < cutoff).select(*columns)
