@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -35,26 +36,42 @@ STRINGS = re.compile(rb"(?<![A-Za-z0-9+/_\x80-\xff-])[A-Za-z0-9+/_-]{20,}+={0,2}
 
 #: A string whose randomness a test rejects beyond so many standard deviations is none.
 REJECTED = 4.0
+#: Text whose neighbours are counted at once.
+COUNTED_BYTES = 1 << 20
 #: Evidence is kept in tenths of -log10(p), up to this.
 MOST_EVIDENCE = 3000
 
 
-def log10_normal_tail(z: float) -> float:
-    """log10 of the probability that a standard normal is below ``z``."""
-    if z > -30:
-        return math.log10(0.5 * math.erfc(-z / math.sqrt(2)))
-    return (-z * z / 2 - math.log(-z * math.sqrt(2 * math.pi))) / math.log(10)
+#: A pair of characters counts as if the second had also followed so many times at its usual rate.
+PRIOR = 10
 
 
-def evidence(string: bytes, frequency: np.ndarray) -> int:
+class WrittenText:
+    """How likely ASCII characters follow each other in written text, from counts of ``pairs``."""
+
+    def __init__(self, pairs: np.ndarray):
+        self.pairs, self.before, self.after = pairs, pairs.sum(axis=1), pairs.sum(axis=0)
+
+    def level(self, string: np.ndarray) -> float:
+        """log10 of the likelihood of a string, as the rest of the text tells it."""
+        left, right = string[:-1], string[1:]
+        _, place, own = np.unique(left.astype(np.int32) * 128 + right, return_inverse=True, return_counts=True)
+        often = np.bincount(string, minlength=128)
+        single = (np.maximum(self.after - often, 0) + 1) / (self.after.sum() + 128)
+        pairs = np.maximum(self.pairs[left, right] - own[place], 0)
+        before = np.maximum(self.before - often, 0)[left]
+        return math.log10(single[string[0]]) + np.log10((pairs + PRIOR * single[right]) / (before + PRIOR)).sum()
+
+
+def evidence(string: bytes, written: WrittenText) -> int:
     """How surely a string is random rather than written text, in tenths of -log10(p).
 
     Three tests look for departures from random characters of the string's
     encoding: chi-squared against equal counts, the number of runs above and
     below the middle of the alphabet, and the correlation of neighbours.  A
-    string that fails one gets 0.  Otherwise p is the probability that
-    characters drawn as often as ``frequency`` says, in strings of this length,
-    are spread as evenly.
+    string that fails one gets 0.  Otherwise its likelihood as random characters
+    of any of the encodings is divided by that as ``written`` text.  Written text
+    reaches a ratio of r with probability 1 / r at most, which is the p reported.
     """
     string = string.rstrip(b"=")
     alphabet = next((a for a in ENCODINGS.values() if not string.translate(None, a)), None)
@@ -63,7 +80,11 @@ def evidence(string: bytes, frequency: np.ndarray) -> int:
     letters, n, k = np.frombuffer(alphabet, np.uint8), len(string), len(alphabet)
     code = np.zeros(256, np.int64)
     code[letters] = np.arange(k)
-    values = code[np.frombuffer(string, np.uint8)]
+    characters = np.frombuffer(string, np.uint8)
+    level = -n * math.log10(k) - math.log10(len(ENCODINGS)) - written.level(characters)
+    if level <= 0:
+        return 0
+    values = code[characters]
     counts = np.bincount(values, minlength=k).astype(float)
     chi = k / n * (counts ** 2).sum() - n
     if (chi - (k - 1)) / math.sqrt(2 * (k - 1) * (n - 1) / n) > REJECTED:
@@ -77,12 +98,7 @@ def evidence(string: bytes, frequency: np.ndarray) -> int:
     centred = values - values.mean()
     if abs((centred[1:] * centred[:-1]).sum() / max((centred ** 2).sum(), 1e-9)) * math.sqrt(n) > REJECTED:
         return 0
-    q = (frequency[letters] + 1) / (frequency[letters] + 1).sum()
-    s2, s3 = (q ** 2).sum(), (q ** 3).sum()
-    mean = n + n * (n - 1) * s2
-    variance = 2 * n * (n - 1) * (s2 - s2 ** 2) + 4 * n * (n - 1) * (n - 2) * (s3 - s2 ** 2)
-    level = -10 * log10_normal_tail(((counts ** 2).sum() - mean) / math.sqrt(max(variance, 1e-9)))
-    return min(MOST_EVIDENCE, int(level))
+    return min(MOST_EVIDENCE, int(10 * level))
 
 
 def known_spans(text: bytes) -> list[tuple[int, int, str]]:
@@ -97,21 +113,32 @@ def known_spans(text: bytes) -> list[tuple[int, int, str]]:
     return found
 
 
-def character_counts(df: DataFrame, text: str) -> np.ndarray:
-    """How often each ASCII byte occurs in all texts."""
+def neighbour_counts(df: DataFrame, text: str) -> np.ndarray:
+    """How often each ASCII character follows each other in all texts; others count as character 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(128, np.int64)
+        total = np.zeros(128 * 128, np.int64)
         for batch in batches:
-            for part in slices(batch, 0):
-                for value in part.column(0).cast(pa.binary()).drop_null().to_pylist():
-                    total += np.bincount(np.frombuffer(value, np.uint8), minlength=256)[:128]
-        yield pa.RecordBatch.from_arrays([pa.array(range(128), pa.int32()), pa.array(total)], ["byte", "n"])
-
-    rows = df.select(text).mapInArrow(run, "byte int, n bigint").groupBy("byte").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(256)
+            for part in slices(batch, 0, COUNTED_BYTES):
+                joined = b"\n".join(part.column(0).cast(pa.binary()).drop_null().to_pylist())
+                for start in range(0, len(joined), COUNTED_BYTES):
+                    codes = np.frombuffer(joined[start:start + COUNTED_BYTES + 1], np.uint8).astype(np.int32)
+                    codes[codes > 127] = 0
+                    total += np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128)
+        yield pa.RecordBatch.from_arrays([pa.array(range(128 * 128), pa.int32()), pa.array(total)], ["pair", "n"])
+
+    rows = df.select(text).mapInArrow(run, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(128 * 128)
     for row in rows:
-        counts[row.byte] = row.n
-    return counts
+        counts[row.pair] = row.n
+    return counts.reshape(128, 128)
+
+
+def code_points(text: bytes, places: list[int]) -> list[int]:
+    """How many characters are before each byte offset of a UTF-8 text."""
+    if text.isascii() or not places:
+        return places
+    begins = (np.frombuffer(text, np.uint8) & 0xC0) != 0x80
+    return np.r_[0, np.cumsum(begins, dtype=np.int32)][places].tolist()
 
 
 def cutoffs(tests: list[tuple[int, int, int]], false_share: float) -> dict[int, int]:
@@ -141,21 +168,21 @@ def find_secrets(df: DataFrame, id: str = "doc_id", text: str = "text", false_sh
     pass a battery of randomness tests, with false discoveries controlled among
     strings of similar length over all texts.  Null and empty texts have none.
     """
-    frequency = character_counts(df, text)
+    written = WrittenText(neighbour_counts(df, text))
 
     def scan(texts: list[bytes | None]) -> list:
         columns = [[], [], [], []]
         for value in texts:
             value = value or b""
-            found = [(*span, MOST_EVIDENCE) for span in known_spans(value)]
-            known = list(found)
+            found = sorted((*span, MOST_EVIDENCE) for span in known_spans(value))
+            starts, ends = [x[0] for x in found], list(accumulate((x[2] for x in found), max))
             for match in STRINGS.finditer(value):
-                if not any(s < match.end() and match.start() < e for s, _, e, _, _ in known):
-                    found.append((match.start(), len(FORMS), match.end(), "random", evidence(match[0], frequency)))
+                before = bisect_left(starts, match.end())
+                if not before or ends[before - 1] <= match.start():
+                    found.append((match.start(), len(FORMS), match.end(), "random", evidence(match[0], written)))
             found.sort()
-            place = (lambda i: i) if value.isascii() else (lambda i, v=value: len(v[:i].decode("utf-8", "replace")))
-            for column, own in zip(columns, ([x[3] for x in found], [place(x[0]) for x in found],
-                                             [place(x[2]) for x in found], [x[4] for x in found])):
+            for column, own in zip(columns, ([x[3] for x in found], code_points(value, [x[0] for x in found]),
+                                             code_points(value, [x[2] for x in found]), [x[4] for x in found])):
                 column.append(own)
         return columns
 
