@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,21 +29,26 @@ MEASURES = {
     "repeated_lines": "n_dup_lines / n_lines",
     "repeated_words": "n_repeat_words / n_words",
 }
-#: Cutoffs that are tried, from the mildest to the strictest.
-CUTOFFS = [round(0.95 - 0.05 * i, 2) for i in range(18)] + [0.08, 0.06, 0.05, 0.04, 0.03, 0.02]
+#: Cutoffs that are tried, from the mildest to the strictest; below the last, a text is likelier good.
+CUTOFFS = [0.99, 0.98, 0.95, 0.9, 0.85, 0.8, 0.75, 0.7, 0.65, 0.6, 0.55, 0.5]
+#: One labelled text in so many teaches badness; the others prove cutoffs.
+TEACHING = 4
 
 
 def repeated_words(words: list[bytes]) -> int:
     """Words inside windows of five words that occur twice or more."""
-    windows = list(zip(*(words[i:] for i in range(REPEAT_WINDOW))))
-    seen: set = set()
-    again = {w for w in windows if w in seen or seen.add(w)} if len(set(windows)) < len(windows) else ()
-    total = end = 0
-    for start, window in enumerate(windows if again else ()):
-        if window in again:
-            total += start + REPEAT_WINDOW - max(start, end)
-            end = start + REPEAT_WINDOW
-    return total
+    if len(words) <= REPEAT_WINDOW:
+        return 0
+    numbers: dict[bytes, int] = {}
+    word = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
+    number = lambda left, right: np.unique(left << 32 | right, return_inverse=True)[1]
+    pair = number(word[:-1], word[1:])
+    window = number(number(pair[:-3], pair[2:-1]), word[4:])
+    again = np.flatnonzero(np.bincount(window)[window] > 1)
+    change = np.zeros(len(words) + 1, np.int8)
+    change[again] = 1
+    change[again + REPEAT_WINDOW] -= 1
+    return int(np.count_nonzero(np.cumsum(change[:-1], dtype=np.int64)))
 
 
 def text_counts(text: bytes | None) -> tuple[int, ...]:
@@ -75,38 +84,53 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return total
 
 
-def safe_cutoffs(good: DataFrame, stratum: str, loss: float, doubt: float) -> dict[str, dict[str, float]]:
-    """Per stratum and measure, the strictest cutoff proven to reject few good texts.
+def learn_badness(labelled: DataFrame) -> str:
+    """SQL for how likely a text with given ``MEASURES`` is bad, if half of all texts were.
 
-    ``good`` holds the measures of labelled good texts.  Cutoffs are tested
-    from the mildest on, each by the exact binomial probability of losing as
-    few texts as it does if the true rate were above the limit; the first
-    failure ends the sequence.  ``loss`` is shared out among the measures and
-    ``doubt`` among all sequences, so with probability 1 - ``doubt`` no stratum
-    loses more than ``loss`` of its good texts.
+    ``labelled`` has the measures and ``bad`` (0 or 1).  No measure speaks for a
+    text, however high.  Without texts of both kinds, nothing is bad.
+    """
+    seen = {r.bad: r.n for r in labelled.groupBy("bad").agg(F.count("*").alias("n")).collect()}
+    if len(seen) < 2:
+        return "0D"
+    weight = F.when(F.col("bad") == 1, 1 / seen[1]).otherwise(1 / seen[0]) * (sum(seen.values()) / 2)
+    rows = VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(labelled.withColumn("weight", weight))
+    least = Matrices.dense(1, len(MEASURES), [0.0] * len(MEASURES))
+    model = LogisticRegression(labelCol="bad", weightCol="weight", regParam=0.001, lowerBoundsOnCoefficients=least).fit(rows)
+    terms = "".join(f" + {float(w)!r}D * {m}" for m, w in zip(MEASURES, model.coefficients))
+    return f"1 / (1 + exp(-({float(model.intercept)!r}D{terms})))"
+
+
+def safe_cutoffs(good: DataFrame, stratum: str, loss: float, doubt: float) -> dict[str, float]:
+    """Per stratum, the strictest cutoff of ``badness`` proven to reject few good texts.
+
+    ``good`` holds labelled good texts that did not teach badness.  Cutoffs are
+    tested from the mildest on, each by the exact binomial probability of
+    losing as few texts as it does if the true rate were above ``loss``; the
+    first failure ends the sequence.  ``doubt`` is shared out among the strata,
+    so with probability 1 - ``doubt`` none loses more than ``loss`` of its good texts.
     """
-    lost = [F.count_if(F.col(m) > c).alias(f"{m}_{i}") for m in MEASURES for i, c in enumerate(CUTOFFS)]
+    lost = [F.count_if(F.col("badness") > c).alias(f"lost_{i}") for i, c in enumerate(CUTOFFS)]
     rows = good.groupBy(stratum).agg(F.count("*").alias("n"), *lost).collect()
-    level = doubt / max(1, len(rows) * len(MEASURES))
-    found: dict[str, dict[str, float]] = {}
+    found: dict[str, float] = {}
     for row in rows:
-        for measure in MEASURES:
-            for i, cutoff in enumerate(CUTOFFS):
-                if binomial_tail(row[f"{measure}_{i}"], row["n"], loss / len(MEASURES)) > level:
-                    break
-                found.setdefault(row[stratum], {})[measure] = cutoff
+        for i, cutoff in enumerate(CUTOFFS):
+            if binomial_tail(row[f"lost_{i}"], row["n"], loss) > doubt / len(rows):
+                break
+            found[row[stratum]] = cutoff
     return found
 
 
 def judge_quality(df: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", stratum: str = "lang",
                   label: str = "quality", loss: float = 0.02, doubt: float = 0.05) -> DataFrame:
-    """Judge every text by fixed rules and by cutoffs that labelled texts have proven safe.
+    """Judge every text by fixed rules and by a cutoff that labelled texts have proven safe.
 
     Returns ``id``, the counts in ``FIELDS``, ``base_failed`` (fewer than 10
-    words, or over a fifth of the words in repeated windows) and ``kept``.
-    ``labels`` has ``id`` and ``label`` (1: good).  Texts of a stratum without
-    enough labels for a proof, and null texts, are judged by the fixed rules
-    alone; a null stratum is a stratum of its own.
+    words, or over a fifth of the words in repeated windows), ``badness`` (0 to
+    1, learned from a part of the labels) and ``kept``.  ``labels`` has ``id``
+    and ``label`` (1: good, 0: bad; null teaches nothing).  Texts of a stratum
+    without enough labels for a proof are judged by the fixed rules alone, as
+    are null texts; a null stratum is a stratum of its own.
     """
     source = df.select(F.col(id).alias("id"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
                        F.col(text).alias("text"))
@@ -114,11 +138,13 @@ def judge_quality(df: DataFrame, labels: DataFrame, id: str = "doc_id", text: st
     measures = {m: F.expr(f"coalesce(try_divide({e.replace(' / ', ', ')}), 0D)") for m, e in MEASURES.items()}
     failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
     counts = stored(counts.withColumns(measures).withColumn("base_failed", failed), "quality")
-    good = labels.where(F.col(label) == 1).select(F.col(id).alias("id")).distinct()
-    chosen = safe_cutoffs(counts.where("NOT base_failed").join(good, "id"), "stratum", loss, doubt)
-    rows = [(s, *(c.get(m) for m in MEASURES)) for s, c in chosen.items()]
-    schema = "stratum string, " + ", ".join(f"most_{m} double" for m in MEASURES)
-    limits = df.sparkSession.createDataFrame(rows, schema)
-    over = " OR ".join(f"coalesce({m} > most_{m}, false)" for m in MEASURES)
-    return (counts.join(limits, "stratum", "left").withColumn("kept", F.expr(f"NOT (base_failed OR {over})"))
-            .select(F.col("id").alias(id), *FIELDS, "base_failed", "kept"))
+    marks = labels.groupBy(F.col(id).alias("id")).agg((1 - F.min(label)).alias("bad")).where("bad IN (0, 1)")
+    labelled = stored(counts.where("NOT base_failed").join(marks, "id"), "labelled_quality")
+    teaches = F.pmod(F.xxhash64(F.lit("quality"), "id"), F.lit(TEACHING)) == 0
+    badness = F.expr(learn_badness(labelled.where(teaches)))
+    proof = labelled.where(~teaches & (F.col("bad") == 0)).withColumn("badness", badness)
+    limits = df.sparkSession.createDataFrame(list(safe_cutoffs(proof, "stratum", loss, doubt).items()),
+                                             "stratum string, most double")
+    kept = F.expr("NOT (base_failed OR coalesce(badness > most, false))")
+    return (counts.join(limits, "stratum", "left").withColumn("badness", badness).withColumn("kept", kept)
+            .select(F.col("id").alias(id), *FIELDS, "base_failed", "badness", "kept"))

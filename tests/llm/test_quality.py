@@ -47,14 +47,25 @@ def test_rules_spare_good_texts(spark):
     rows += [(9001, None, "en", ""), (9002, "", "xx", ""), (9003, "too few words", "en", "")]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, stratum string")
     labels = spark.createDataFrame(marks, "doc_id long, quality int")
-    # About 1,070 labelled good texts per stratum can prove a loss below 1% per measure, not below 0.4%.
-    got = {r.doc_id: r for r in judge_quality(df, labels, loss=0.05).collect()}
+    got = {r.doc_id: r for r in judge_quality(df, labels).collect()}
     assert len(got) == len(rows)
     assert not any(got[i].kept for i in range(0, 4000, 5))
-    assert sum(not got[i].kept for i in range(4000) if i % 5) <= 0.05 * 3200
+    assert sum(not got[i].kept for i in range(4000) if i % 5) <= 0.02 * 3200
     assert [(got[i].base_failed, got[i].kept) for i in (9001, 9002, 9003)] == [(True, False)] * 3
 
 
+def test_a_few_hundred_labels_per_language_are_enough(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(1800):
+        bad = i % 20 == 0
+        words = ["".join(rng.choice("abcdefghij") for _ in range(5)) + " |" * (bad and j % 3 == 0) for j in range(60)]
+        rows.append((i, " ".join(words), ("de", "fr", "es", "en")[i % 4 if i % 20 else i // 20 % 4], int(not bad)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    got = {r.doc_id: r.kept for r in judge_quality(df.drop("quality"), df.select("doc_id", "quality")).collect()}
+    assert got == {i: bool(good) for i, _, _, good in rows}
+
+
 def test_too_few_labels_prove_nothing(spark):
     rows = [(i, "symbols ### everywhere ### " * 2 + " ".join(f"w{i}{j}" for j in range(30)), "en") for i in range(50)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
