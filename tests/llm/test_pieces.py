@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
+import xxhash
 from sentencepiece import sentencepiece_model_pb2
 
-from changeflow.llm.pieces import Counter, Encoder, count_tokens, decode_texts, default_model, encode_texts
+from changeflow.llm import pieces
+from changeflow.llm.pieces import Counter, Encoder, count_tokens, decode_texts, default_model, encode_texts, keyed_hash
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +32,40 @@ def test_without_dropout_equals_the_library(model):
         assert encoder.encode(text).tolist() == library.encode(text), repr(text)
 
 
+def one_by_one(encoder, text):
+    """Cut each word by looking through all its neighbours at every turn."""
+    vocabulary, ids, at = encoder._ready(), [], 0
+    key = np.array([xxhash.xxh64_intdigest(text, encoder.seed)], np.uint64)
+    for word in vocabulary.words.findall(" " + text) if text else []:
+        parts, skipped, turn = [("▁" if c == " " else c, i) for i, c in enumerate(word)], set(), 0
+        while True:
+            pairs = [(vocabulary.costs[a + b], i, j) for (a, i), (b, j) in zip(parts, parts[1:])
+                     if a + b in vocabulary.costs and (a + b, i, j) not in skipped]
+            if not pairs:
+                break
+            _, left, right = min(pairs)
+            k = [i for _, i in parts].index(left)
+            merged = parts[k][0] + parts[k + 1][0]
+            if keyed_hash(keyed_hash(key, at), turn)[0] < encoder.limit:
+                skipped.add((merged, left, right))
+            else:
+                parts[k:k + 2] = [(merged, left)]
+            turn += 1
+        for part, _ in parts:
+            ids += [vocabulary.ids[part]] if part in vocabulary.ids else [vocabulary.bytes[b] for b in part.encode()]
+        at += len(word)
+    return ids
+
+
+def test_turns_taken_together_equal_turns_taken_one_by_one(model, monkeypatch):
+    encoder = Encoder(model, 0.2, seed=3)
+    some = [*texts(), "internationalisation" * 5 + " b", "n" * 100]
+    together = [ids.tolist() for ids in encoder.encode_all(some)]
+    assert together == [one_by_one(encoder, t) for t in some]
+    monkeypatch.setattr(pieces, "LONG_WORD", 2)
+    assert together == [ids.tolist() for ids in encoder.encode_all(some)]
+
+
 def test_dropout_varies_by_seed_and_is_lossless(model, spark):
     one, other = Encoder(model, 0.2, seed=1), Encoder(model, 0.2, seed=2)
     rows = [(i, t, 1) for i, t in enumerate([*texts(), None, "a▁b ▁", "word " * 100_000, "y" * 200_000])]
