@@ -69,16 +69,11 @@ def local_time(text: Column) -> Column:
 
     Null when the text does not match the pattern.
     """
-    ok = text.rlike(TIME_PATTERN)
-    year = F.substring(text, 1, 4).cast("int")
-    month = F.substring(text, 6, 2).cast("int")
-    day = F.substring(text, 9, 2).cast("int")
-    last_day = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    secs = F.substring(text, 18, 6).cast("decimal(8,6)")
-    ts = F.try_make_timestamp_ntz(year, month, F.least(day, last_day),
-                                  F.substring(text, 12, 2).cast("int"),
-                                  F.substring(text, 15, 2).cast("int"), secs)
-    return F.when(ok, ts)
+    first = F.concat(F.substring(text, 1, 8), F.lit("01"))
+    last_day = F.concat(F.last_day(first.try_cast("date")).cast("string"), F.substring(text, 11, 13))
+    # Only a day past the month's end fails the first cast.
+    ts = F.coalesce(text.try_cast("timestamp_ntz"), last_day.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(TIME_PATTERN), ts)
 
 
 def payload_fields(v: Column) -> dict[str, Column]:
@@ -87,17 +82,17 @@ def payload_fields(v: Column) -> dict[str, Column]:
     Returns columns ``reason`` (null when good), ``amount``, ``time`` and
     ``holder`` (the ``user`` field when it is JSON text).
     """
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
     has_balance = _get(v, "$.balance").isNotNull()
     has_time = _get(v, "$.time").isNotNull()
-    time_text = _get(v, "$.time", "string")
-    parsed_time = local_time(time_text)
-    reason = (F.when(v.isNull() | ~is_object, F.lit(NOT_JSON))
-               .when(~has_balance | ~has_time, F.lit(MISSING_FIELD))
-               .when(parsed_time.isNull(), F.lit(BAD_TIME)))
+    time = local_time(_get(v, "$.time", "string"))
+    # Good records are told first, as they are the most; only an object has fields.
+    reason = (F.when(has_balance & time.isNotNull(), F.lit(None).cast("string"))
+               .when(has_balance & has_time, F.lit(BAD_TIME))
+               .when(F.schema_of_variant(v).startswith("OBJECT"), F.lit(MISSING_FIELD))
+               .otherwise(F.lit(NOT_JSON)))
     user = _get(v, "$.user")
     holder = F.when(F.schema_of_variant(user) == "STRING", F.try_variant_get(user, "$", "string"))
     balance = _get(v, "$.balance", "string")
     number = (F.schema_of_variant(_get(v, "$.balance")) != "STRING") | balance.rlike(AMOUNT_PATTERN)
     amount = F.coalesce(F.when(number, _get(v, "$.balance", "double")), F.lit(0.0))
-    return {"reason": reason, "amount": amount, "time": parsed_time, "holder": holder}
+    return {"reason": reason, "amount": amount, "time": time, "holder": holder}

@@ -208,6 +208,12 @@ def _good(records: DataFrame) -> DataFrame:
         .where("account IS NOT NULL AND reason IS NULL").drop("reason")
 
 
+def _bad(records: DataFrame) -> DataFrame:
+    """Unreadable transactions with the reason, parsed once: a filter on parsed fields would parse for each of them."""
+    bad = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("account", "payload")]
+    return materialize(_parsed(records).select(*RECORD_ID, *bad, "reason")).where(F.col("reason").isNotNull())
+
+
 def account_table(spark: SparkSession, out: str) -> SavedTable:
     """Count, balance and latest time of each account."""
     return SavedTable(spark, f"{out}/accounts", "account string, count bigint, balance double, time timestamp_ntz",
@@ -218,9 +224,7 @@ def run_transaction_quarantine_stream(spark: SparkSession, source: Source, out:
                                       every: str | None = None) -> StreamingQuery:
     """Write unreadable transaction payloads, with the reason, per batch."""
     return _run(spark, source, "account_txns", f"{out}/quarantine_ledger", checkpoint, every,
-                lambda records, batch_id: write_batch(
-                    _parsed(records).where(F.col("reason").isNotNull()).select(*RECORD_ID, "account", "payload", "reason"),
-                    f"{out}/quarantine", batch_id))
+                lambda records, batch_id: write_batch(_bad(records), f"{out}/quarantine", batch_id))
 
 
 def _with_saved(rows: DataFrame, accounts: SavedTable, batch_id: int, time: str) -> DataFrame:

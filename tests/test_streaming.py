@@ -152,6 +152,27 @@ def test_balances_survive_a_crash_right_after_a_write(spark, tmp_path, monkeypat
     assert got == {"a": (2, 4.0), "b": (1, 2.0)}
 
 
+def test_quarantine_parses_each_payload_once(spark, tmp_path, monkeypatch):
+    """Made-up payloads, two of them unreadable."""
+    plans = []
+
+    def seen(then):
+        def write(df, *args):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+            return then(df, *args)
+        return write
+
+    monkeypatch.setattr(jobs, "materialize", seen(jobs.materialize))
+    monkeypatch.setattr(jobs, "write_batch", seen(jobs.write_batch))
+    paid = '{"balance": 2, "time": "2024-03-01 10:00:00.000"}'
+    _append(spark, f"{tmp_path}/src", "account_txns", 0, [(0, 1, at(1), "a", paid), (0, 2, at(2), None, "{}"),
+                                                          (0, 3, at(3), "b", "?"), (0, 4, at(4), "b", None)])
+    jobs.run_transaction_quarantine_stream(spark, f"{tmp_path}/src/*", f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    found = read_batches(spark, f"{tmp_path}/out/quarantine").drop("batch_id")
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 2, None, "{}", "missing_field"), (0, 3, "b", "?", "not_json")]
+    assert sum(plan.lower().replace("_", "").count("parsejson(") for plan in plans) == 1
+
+
 def test_every_transaction_publishes_the_balance_after_it(spark, tmp_path):
     run = (f"{tmp_path}/src/*", f"{tmp_path}/out", f"{tmp_path}/ckpt")
     paid = '{"balance": %s, "time": "2024-03-0%d 10:00:00.000"}'
