@@ -51,12 +51,15 @@ def _deliveries(spark: SparkSession, source: Source, log: str) -> DataFrame:
 
 def _run(spark: SparkSession, source: Source, log: str, ledger: str, checkpoint: str, every: str | None,
          take: Callable[[DataFrame, int], None]) -> StreamingQuery:
-    """Give ``take`` the new records of every batch, each once, with the batch's number."""
+    """Give ``take`` the new records of every batch, each once, with the batch's number.
+
+    They are read and compared with the ledger anew for every use of them.
+    """
     taken = Ledger(spark, ledger)
 
     def batch(deliveries: DataFrame, batch_id: int) -> None:
         with temporary_tables(spark):
-            take(materialize(taken.take(deliveries, batch_id)), batch_id)
+            take(taken.take(deliveries, batch_id), batch_id)
 
     return run_stream(_deliveries(spark, source, log).writeStream.foreachBatch(batch), checkpoint, every)
 
@@ -114,7 +117,7 @@ def _colour_moves(voters: SavedTable, votes: DataFrame, batch_id: int) -> DataFr
     Votes take effect in arrival order within a batch, and batch after batch:
     one that comes late counts from when it is read.
     """
-    votes = materialize(previous_colour(votes))
+    votes = materialize(previous_colour(materialize(votes)))
     saved = voters.read(batch_id, votes).withColumnRenamed("colour", "_saved")
     moves = materialize(votes.join(saved, "user", "left").select(
         *ARRIVAL, F.inline(F.array(F.struct(F.lit(0).alias("step"), F.coalesce("prev_colour", "_saved").alias("colour"),

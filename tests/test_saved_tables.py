@@ -76,3 +76,15 @@ def test_ledger_takes_each_record_once(spark, tmp_path):
             expected.append([p, o, o, copies[p, o] - 1])
     assert sorted(map(list, ledger.ranges().collect())) == expected
     assert ledger.table.read().agg(F.count("*")).first()[0] == len(expected)
+
+
+def test_only_copies_that_came_together_are_shuffled(spark, tmp_path):
+    """Records that came once are passed on where they were read; their texts are most of a log."""
+    ids = [*range(400), 7, 7, 350]
+    df = spark.createDataFrame([(0, o, at(o % 60), f"u{o}", "i") for o in ids], log_schema("user_purchases"))
+    df.write.parquet(f"{tmp_path}/log")
+    with temporary_tables(spark):
+        new = Ledger(spark, f"{tmp_path}/ledger").take(spark.read.parquet(f"{tmp_path}/log"), 0)
+        assert sorted(r.log_offset for r in new.collect()) == list(range(400))
+        plan = new._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and re.search(r"Aggregate .*\n\W*Join LeftSemi", plan)
