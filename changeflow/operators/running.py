@@ -59,7 +59,7 @@ def _combine(kind: str, carried: Column, within: Column) -> Column:
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
             measures: dict[str, tuple[str, Column]], bucket: Column | None = None,
             inclusive: bool = True, reuse_input: bool = True,
-            ranges: int | None = None) -> DataFrame:
+            ranges: int | None = None, start: DataFrame | None = None) -> DataFrame:
     """Add running aggregates over each key's rows in ``order``.
 
     ``measures`` maps an output column name to ``(kind, expression)``.  With
@@ -72,6 +72,10 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     partition size (merged ranges stay contiguous, so the bucket still rises
     with ``order``).  Keys must not be null.
 
+    ``start`` holds values from before these rows, one row for each key that
+    has any, with the keys and a column for each measure.  They are carried in
+    like those of an earlier bucket, so they need no join of their own.
+
     The input feeds both the bucket totals and the rows.  With
     ``reuse_input`` it is written once to the checkpoint folder and both
     branches read it, instead of computing it twice; range buckets are always
@@ -94,12 +98,15 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
 
     totals = base.groupBy(*keys, "_bucket").agg(
         *[_AGG[kind](expr).alias(carry[n]) for n, (kind, expr) in measures.items()])
+    if start is not None:
+        totals = start.select(*keys, F.lit(None).alias("_bucket"), *[F.col(n).alias(carry[n]) for n in measures]) \
+            .union(totals)
     before = (Window.partitionBy(*keys).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
     carried = totals.select(
-        *keys, "_bucket", F.max("_bucket").over(before).alias("_earlier"),
+        *keys, "_bucket", F.count("*").over(before).alias("_earlier"),
         *[_CARRY[kind](F.col(carry[n])).over(before).alias(carry[n]) for n, (kind, _) in measures.items()]) \
-        .where(F.col("_earlier").isNotNull()).drop("_earlier")
+        .where(F.col("_earlier") > 0).drop("_earlier")
 
     end = 0 if inclusive else -1
     inside = (Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)

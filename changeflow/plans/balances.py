@@ -81,13 +81,16 @@ def fold_balances(good: DataFrame) -> DataFrame:
         F.greatest(F.max("time"), seed_time()).alias("time"))
 
 
-def running_state(good: DataFrame, inclusive: bool = True) -> DataFrame:
-    """Add each account's ``count, balance, max_time`` after (or before) every record."""
+def running_state(good: DataFrame, inclusive: bool = True, start: DataFrame | None = None) -> DataFrame:
+    """Add each account's ``count, balance, max_time`` after (or before) every record.
+
+    ``start`` has the values that accounts go on from.
+    """
     return running(good, ["account"], ARRIVAL, {
         "count": ("count", F.lit(1)),
         "balance": ("sum", F.col("amount")),
         "max_time": ("max", F.col("time")),
-    }, inclusive=inclusive)
+    }, inclusive=inclusive, start=start)
 
 
 def merge_balances(saved: DataFrame, batch: DataFrame) -> DataFrame:

@@ -49,9 +49,11 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, log: str,
         F.col("key").cast("string").alias(key), F.col("value").cast("string").alias(value))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch to ``path/batch_id=N``; a re-run overwrites it."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+def write_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch to ``path/batch_id=N`` and return it as written; a re-run overwrites it."""
+    folder = f"{path.rstrip('/')}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

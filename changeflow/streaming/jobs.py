@@ -230,13 +230,13 @@ def run_transaction_quarantine_stream(spark: SparkSession, source: Source, out:
                 lambda records, batch_id: write_batch(_bad(records), f"{out}/quarantine", batch_id))
 
 
-def _with_saved(rows: DataFrame, accounts: SavedTable, batch_id: int, time: str) -> DataFrame:
-    """Rows with ``count, balance`` and a time inside a batch, continued from the accounts' saved state."""
+def _with_saved(rows: DataFrame, accounts: SavedTable, batch_id: int) -> DataFrame:
+    """Rows with ``count, balance, time`` inside a batch, continued from the accounts' saved state."""
     saved = accounts.read(batch_id, rows).toDF("account", "_count", "_balance", "_time")
     return rows.join(saved, "account", "left").withColumns({
         "count": (F.col("count") + F.coalesce("_count", F.lit(0))).cast("bigint"),
         "balance": F.col("balance") + F.coalesce("_balance", F.lit(0.0)),
-        "time": F.greatest(time, "_time", seed_time())}).drop("_count", "_balance", "_time")
+        "time": F.greatest("time", "_time", seed_time())}).drop("_count", "_balance", "_time")
 
 
 def run_bank_balance_stream(spark: SparkSession, source: Source, out: str, checkpoint: str,
@@ -247,7 +247,7 @@ def run_bank_balance_stream(spark: SparkSession, source: Source, out: str, check
     def take(records: DataFrame, batch_id: int) -> None:
         more = materialize(_good(records).groupBy("account").agg(
             F.count("*").alias("count"), F.sum("amount").alias("balance"), F.max("time").alias("time")))
-        changed = accounts.put(batch_id, _with_saved(more, accounts, batch_id, "time"))
+        changed = accounts.put(batch_id, _with_saved(more, accounts, batch_id))
         value = balance_json(F.col("count"), F.col("balance"), F.col("time"))
         write_batch(changed.select(F.col("account").alias("key"), value.alias("value")), f"{out}/balances", batch_id)
 
@@ -270,12 +270,13 @@ def run_running_balance_stream(spark: SparkSession, source: Source, out: str, ch
     accounts = account_table(spark, f"{out}/running")
 
     def take(records: DataFrame, batch_id: int) -> None:
-        state = running_state(_good(records)).drop("time")
-        rows = materialize(_with_saved(state, accounts, batch_id, "max_time").select(
-            *RECORD_ID, "account", "count", "balance", "time"))
+        good = _good(records)
+        saved = accounts.read(batch_id, good).withColumnRenamed("time", "max_time")
+        rows = write_batch(running_state(good, start=saved).select(
+            *RECORD_ID, "account", "count", "balance", F.greatest("max_time", seed_time()).alias("time")),
+            f"{out}/running_balance", batch_id)
         last = rows.groupBy("account").agg(F.max(F.struct("count", "balance", "time")).alias("_l"))
         accounts.put(batch_id, last.select("account", "_l.*"))
-        write_batch(rows, f"{out}/running_balance", batch_id)
         value = balance_json(F.col("count"), F.col("balance"), F.col("time"))
         ordered = rows.repartitionByRange("account", "count").sortWithinPartitions("account", "count")
         write_batch(ordered.select(*RECORD_ID, F.col("account").alias("key"), value.alias("value")),

@@ -65,3 +65,18 @@ def test_adaptive_ranges_match_brute_force(spark):
         total[k] = total.get(k, 0) + v
         expect[seq] = total[k]
     assert {r.seq: r.s for r in got} == expect
+
+
+def test_running_goes_on_from_earlier_values(spark):
+    rows = [("hot", i, i % 7) for i in range(200)] + [("new", i, 1) for i in range(4)]
+    df = spark.createDataFrame(rows, "k string, seq long, v long")
+    start = spark.createDataFrame([("hot", 10, 1000, 5), ("absent", 3, 3, 3)], "k string, n long, s long, mx long")
+    got = running(df, ["k"], ["seq"], {"n": ("count", F.lit(1)), "s": ("sum", F.col("v")), "mx": ("max", F.col("v"))},
+                  ranges=5, start=start).collect()
+    before = {"hot": (10, 1000, 5), "new": (0, 0, 0)}
+    expect = {}
+    for k, seq, _ in rows:
+        vals = [v for key, at, v in rows if key == k and at <= seq]
+        n, s, mx = before[k]
+        expect[k, seq] = (n + len(vals), s + sum(vals), max(mx, *vals))
+    assert {(r.k, r.seq): (r.n, r.s, r.mx) for r in got} == expect
