@@ -227,7 +227,7 @@ def run_transaction_quarantine_stream(spark: SparkSession, source: Source, out:
                                       every: str | None = None) -> StreamingQuery:
     """Write unreadable transaction payloads, with the reason, per batch."""
     return _run(spark, source, "account_txns", f"{out}/quarantine_ledger", checkpoint, every,
-                lambda records, batch_id: write_batch(_bad(records), f"{out}/quarantine", batch_id))
+                lambda records, batch_id: write_batch(_bad(materialize(records)), f"{out}/quarantine", batch_id))
 
 
 def _with_saved(rows: DataFrame, accounts: SavedTable, batch_id: int) -> DataFrame:
