@@ -7,6 +7,8 @@ takes.  Any stream of such rows will do.  Input topics have the names of the log
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,19 +32,22 @@ def log_records(records: DataFrame, log: str) -> DataFrame:
 
 def run_applications(spark: SparkSession, records: DataFrame, out: str, checkpoint: str,
                      every: str | None = None) -> list[StreamingQuery]:
-    """Start the four applications on a stream of broker records.
+    """Run the four applications side by side on a stream of broker records.
 
-    They take what is available, one after the other, and stop; with ``every``
-    they keep running side by side until they are stopped.
+    They take what is available and stop; with ``every`` they keep running
+    until they are stopped.
     """
     log = {name: log_records(records, name) for name in LOG_FIELDS}
-    return [
-        jobs.run_word_count_stream(spark, log["text_lines"], out, f"{checkpoint}/words", every),
-        jobs.run_favourite_colour_stream(spark, log["colour_votes"], out, f"{checkpoint}/colours", every),
-        jobs.run_running_balance_stream(spark, log["account_txns"], out, f"{checkpoint}/balances", every),
-        jobs.run_purchase_enrichment_stream(spark, log["user_changes"], log["user_purchases"], out,
-                                            f"{checkpoint}/purchases", every),
+    applications = [
+        (jobs.run_running_balance_stream, [log["account_txns"]], "balances"),
+        (jobs.run_purchase_enrichment_stream, [log["user_changes"], log["user_purchases"]], "purchases"),
+        (jobs.run_word_count_stream, [log["text_lines"]], "words"),
+        (jobs.run_favourite_colour_stream, [log["colour_votes"]], "colours"),
     ]
+    with ThreadPoolExecutor(len(applications)) as threads:
+        started = [threads.submit(run, spark, *sources, out, f"{checkpoint}/{name}", every)
+                   for run, sources, name in applications]
+    return [query.result() for query in started]
 
 
 def published(spark: SparkSession, out: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import struct
+import threading
 
+from changeflow.streaming import jobs
 from changeflow.streaming.broker import latest_results, published, run_applications
 from logs_fixture import at
 
@@ -44,3 +46,12 @@ def test_applications_publish_bytes_and_take_up_new_records(spark, tmp_path):
         ("user-purchase-enriched-inner-join", "u"): (None, None, "Item: tea, Lname: A"),
         ("user-purchase-enriched-left-join", "u"): (None, None, "Item: cup, Lname: null"),
         ("user-purchase-enriched-left-join", "v"): (None, None, "Item: tea, Lname: null")}
+
+
+def test_applications_run_side_by_side(spark, tmp_path, monkeypatch):
+    """Each one waits until all four are at work."""
+    together = threading.Barrier(4)
+    for name in ("word_count", "favourite_colour", "running_balance", "purchase_enrichment"):
+        monkeypatch.setattr(jobs, f"run_{name}_stream", lambda *_: together.wait(timeout=20))
+    records = spark.createDataFrame([], SCHEMA)
+    assert sorted(run_applications(spark, records, f"{tmp_path}/out", f"{tmp_path}/checkpoint")) == [0, 1, 2, 3]
